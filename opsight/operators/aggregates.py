@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.parsing import col_of
 
-_SHIFT = F.lit(10**18).cast("decimal(38,0)")
+_SHIFT = 10**18
 _TS_BIAS = 10**17  # makes micro-second instants of years 0000-9999 non-negative
 
 
@@ -24,7 +24,7 @@ def _seq_then_time(seq: Column, ts: Column, latest_first: bool) -> Column:
     # max_by keep a fixed-width buffer (a struct key would force a sort).
     micros = F.unix_micros(ts) + F.lit(_TS_BIAS)
     tiebreak = (F.lit(10**18 - 1) - micros) if latest_first else micros
-    return seq.cast("decimal(38,0)") * _SHIFT + tiebreak.cast("decimal(38,0)")
+    return seq.cast("decimal(38,0)") * F.lit(_SHIFT).cast("decimal(38,0)") + tiebreak.cast("decimal(38,0)")
 
 
 def first_in_last_out(

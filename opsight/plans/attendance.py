@@ -22,7 +22,7 @@ from opsight.functions.parsing import date_in_name, field, minutes_between, spli
 from opsight.operators.aggregates import first_in_last_out
 from opsight.operators.filters import drop_header, exclude_values
 from opsight.operators.joins import keep_members
-from opsight.session import use_utc
+from opsight.session import run_dir, use_utc
 from opsight.sources.batch import read_table
 
 # Roster values that make an employee ineligible for attendance.
@@ -83,6 +83,23 @@ def _reject_reason():
     )
 
 
+def swipe_rows(swipe_lines: DataFrame) -> DataFrame:
+    """Typed swipes of every valid line, repeats kept (a narrow step, no shuffle).
+
+    Attendance depends only on the set of swipes, so exact repeats do not
+    change it; the attendance jobs use these rows and skip de-duplication.
+    """
+    typed = _swipe_fields(swipe_lines).filter(_reject_reason().isNull())
+    return typed.select(
+        "line_id",
+        date_in_name("file_path").alias("file_date"),
+        "seq",
+        "emp_id",
+        "swipe_ts",
+        F.coalesce("is_entry", F.lit(False)).alias("is_entry"),
+    )
+
+
 def valid_swipes(swipe_lines: DataFrame) -> DataFrame:
     """Typed swipes of valid lines, identical lines counted once (lowest line_id kept).
 
@@ -182,7 +199,7 @@ def daily_attendance(swipe_lines: DataFrame, roster_lines: DataFrame, run_dates:
     for p in sorted(files):
         cond = cond | F.col("file_path").startswith(p)
     lines = swipe_lines.filter(cond)
-    swipes = valid_swipes(lines)
+    swipes = swipe_rows(lines)
     # A run date sees the previous day's swipes from files of that day or the next.
     targets = [run - dt.timedelta(days=1) for run in run_dates]
     day = F.to_date("swipe_ts")
@@ -282,7 +299,7 @@ def swipe_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     swipes, roster = _inputs(spark, data_dir)
-    return attendance(valid_swipes(swipes), eligible_employees(roster))
+    return attendance(swipe_rows(swipes), eligible_employees(roster))
 
 
 def attendance_daily(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
@@ -292,7 +309,7 @@ def attendance_daily(spark: SparkSession, data_dir: str, run_date: dt.date = dt.
 
 def attendance_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
     swipes, roster = _inputs(spark, data_dir)
-    return incomplete_days(employee_days(valid_swipes(swipes), eligible_employees(roster)))
+    return incomplete_days(employee_days(swipe_rows(swipes), eligible_employees(roster)))
 
 
 def attendance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +326,16 @@ def attendance_duration_quantiles_approx(spark: SparkSession, data_dir: str) ->
 
 def swipes_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes_missed_by_daily(swipe_ingest(spark, data_dir))
+
+
+def attendance_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance table after daily runs for 2024-03-02..2024-05-01 and reruns for 2024-03-10..2024-03-20.
+
+    The first pass appends every day; the reruns replace exactly their own
+    day partitions, so the table ends with one row per employee and day.
+    """
+    swipes, roster = _inputs(spark, data_dir)
+    table = f"{run_dir(spark, 'attendance')}/attendance"
+    run_daily(spark, swipes, roster, date_range(dt.date(2024, 3, 2), dt.date(2024, 5, 1)), table)
+    run_daily(spark, swipes, roster, date_range(dt.date(2024, 3, 10), dt.date(2024, 3, 20)), table, rerun=True)
+    return read_attendance(spark, table)

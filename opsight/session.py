@@ -22,10 +22,11 @@ def shared_dir(spark: SparkSession) -> str:
     Stream checkpoints, stored models and job tables live below it so that
     they survive the loss of any executor. Raises if the session has none.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
