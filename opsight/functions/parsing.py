@@ -6,7 +6,9 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer written with an optional sign and ASCII digits only.
@@ -92,3 +94,13 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     millis = F.unix_millis(col_of(end)) - F.unix_millis(col_of(start))
     whole = F.when(millis >= 0, F.floor(millis / 60000)).otherwise(F.ceil(millis / 60000))
     return whole.cast("double")
+
+
+def parse_once(df: DataFrame, keep: Sequence[str], fields: Sequence[Column]) -> DataFrame:
+    """Project parsed fields through a one-row generator.
+
+    Filters on parsed fields cannot be pushed below a generator, so each
+    line is parsed exactly once even when several predicates refer to the
+    parsed values, and code generation stays small.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -18,7 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.parsing import date_in_name, field, minutes_between, split_fields, strict_long, strict_millis_ts
+from opsight.functions.parsing import (
+    date_in_name,
+    field,
+    minutes_between,
+    parse_once,
+    split_fields,
+    strict_long,
+    strict_millis_ts,
+)
 from opsight.operators.aggregates import first_in_last_out
 from opsight.operators.filters import drop_header, exclude_values
 from opsight.operators.joins import keep_members
@@ -46,13 +54,17 @@ def eligible_employees(
     when its trimmed dept (field 10) or unit (field 9) is listed. An id with
     one excluded and one allowed line stays eligible.
     """
-    body = drop_header(roster_lines, "line_no", "line")
-    f = split_fields("line")
-    parsed = body.select(
-        strict_long(field(f, 1)).alias("emp_id"),
-        field(f, 9).alias("unit"),
-        field(f, 10).alias("dept"),
-        F.size(f).alias("_n"),
+    body = drop_header(roster_lines, "line_no", "line").select(split_fields("line").alias("_f"))
+    f = F.col("_f")
+    parsed = parse_once(
+        body,
+        [],
+        [
+            strict_long(field(f, 1)).alias("emp_id"),
+            field(f, 9).alias("unit"),
+            field(f, 10).alias("dept"),
+            F.size(f).alias("_n"),
+        ],
     ).filter((F.col("_n") >= 11) & F.col("emp_id").isNotNull())
     kept = exclude_values(parsed, {"dept": list(excluded_depts), "unit": list(excluded_units)})
     return kept.select("emp_id").distinct()
@@ -61,16 +73,18 @@ def eligible_employees(
 # --------------------------------------------------------------------------- swipes
 
 def _swipe_fields(lines: DataFrame) -> DataFrame:
-    f = split_fields("line")
-    return lines.select(
-        "line_id",
-        "file_path",
-        "line",
-        F.size(f).alias("_n"),
-        strict_long(field(f, 0)).alias("seq"),
-        strict_long(field(f, 3)).alias("emp_id"),
-        strict_millis_ts(field(f, 4)).alias("swipe_ts"),
-        (F.lower(field(f, 5)) == "in").alias("is_entry"),
+    split = lines.select("line_id", "file_path", "line", split_fields("line").alias("_f"))
+    f = F.col("_f")
+    return parse_once(
+        split,
+        ["line_id", "file_path", "line"],
+        [
+            F.size(f).alias("_n"),
+            strict_long(field(f, 0)).alias("seq"),
+            strict_long(field(f, 3)).alias("emp_id"),
+            strict_millis_ts(field(f, 4)).alias("swipe_ts"),
+            (F.lower(field(f, 5)) == "in").alias("is_entry"),
+        ],
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.parsing import field, split_fields, strict_long
+from opsight.functions.parsing import field, parse_once, split_fields, strict_long
 from opsight.operators.filters import drop_header, drop_missing_key
 from opsight.operators.topk import top_k
 from opsight.sources.batch import read_table
@@ -25,9 +25,8 @@ MEASURE_NAMES = [m for m, _ in MEASURES]
 
 def _kept_lines(lines: DataFrame) -> DataFrame:
     body = drop_header(lines, "line_no", "line")
-    f = split_fields("line")
     return (
-        body.select("line_no", f.alias("_f"))
+        parse_once(body, ["line_no"], [split_fields("line").alias("_f")])
         .filter(F.size("_f") >= 29)
         .withColumn("flight_num", field(F.col("_f"), 9))
         .transform(lambda d: drop_missing_key(d, "flight_num", "NA"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.parsing import field, split_fields, strict_seconds_ts
+from opsight.functions.parsing import field, parse_once, split_fields, strict_seconds_ts
 from opsight.operators.filters import keyword_match, level_match
 from opsight.operators.topk import top_k
 from opsight.session import use_utc
@@ -66,14 +66,19 @@ def tail(lines: DataFrame, keyword: str = "info") -> DataFrame:
 
 def parsed_levels(lines: DataFrame) -> DataFrame:
     """Lines with at least three tab-separated fields, their event time and upper-cased level."""
-    f = split_fields("line", "\t")
-    return lines.select(
-        "*",
-        strict_seconds_ts(field(f, 0)).alias("event_ts"),
-        F.upper(F.regexp_replace(field(f, 1), _SPACE_EDGES, "")).alias("level"),
-        field(f, 2).alias("message"),
-        F.size(f).alias("_fields"),
-    ).filter(F.col("_fields") >= 3)
+    split = lines.select("*", split_fields("line", "\t").alias("_f"))
+    f = F.col("_f")
+    parsed = parse_once(
+        split,
+        lines.columns,
+        [
+            strict_seconds_ts(field(f, 0)).alias("event_ts"),
+            F.upper(F.regexp_replace(field(f, 1), _SPACE_EDGES, "")).alias("level"),
+            field(f, 2).alias("message"),
+            F.size(f).alias("_fields"),
+        ],
+    )
+    return parsed.filter(F.col("_fields") >= 3)
 
 
 def in_time(lines: DataFrame) -> DataFrame:

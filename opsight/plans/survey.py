@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.parsing import field, lenient_long, split_fields
+from opsight.functions.parsing import field, lenient_long, parse_once, split_fields
 from opsight.functions.render import to_delimited
 from opsight.operators.filters import drop_header, filter_cohort
 from opsight.operators.topk import global_positions, top_k
@@ -41,14 +41,11 @@ def parse_survey(lines: DataFrame) -> DataFrame:
     or null; ``fail_pos`` is where parsing stopped (null when all parsed).
     Fields past position 22 are ignored.
     """
-    body = drop_header(lines, "line_no", "line")
-    f = split_fields("line")
+    body = drop_header(lines, "line_no", "line").select("line_no", split_fields("line").alias("_f"))
+    f = F.col("_f")
     n = len(SURVEY_FIELDS)
-    # Stage 1: parse each field once. Stage 2 only refers to the parsed
-    # columns, so the optimizer keeps the stages apart instead of copying
-    # the parsing expressions into every later reference.
     values = [lenient_long(field(f, i)) if is_int else field(f, i) for i, (_, is_int) in enumerate(SURVEY_FIELDS)]
-    staged = body.select("line_no", *[v.alias(f"_v{i}") for i, v in enumerate(values)])
+    staged = parse_once(body, ["line_no"], [v.alias(f"_v{i}") for i, v in enumerate(values)])
     first_bad = F.array_position(F.array(*[F.col(f"_v{i}").isNull() for i in range(n)]), True)
     staged = staged.withColumn("fail_pos", F.when(first_bad > 0, (first_bad - 1).cast("int")))
     out = [F.col("line_no")]
