@@ -77,12 +77,15 @@ def upsert_partitions(
     if not touched:
         updates.unpersist()
         return
-    merged = updates
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    if not path_exists(spark, table):
+        updates.repartition(partition_col).write.partitionBy(partition_col).parquet(table)
+        updates.unpersist()
+        return
+    current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
+    kept = current.join(updates.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(updates.select(*current.columns))
+    # Clustering by partition value writes one file per touched partition.
+    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*merged.columns)
