@@ -43,4 +43,4 @@ def scratch():
 def rows(df, *cols):
     """Collected rows as sorted tuples, for order-insensitive comparison."""
     sel = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in sel.collect())
+    return sorted((tuple(r) for r in sel.collect()), key=lambda t: tuple((v is not None, v) for v in t))
