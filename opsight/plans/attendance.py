@@ -151,6 +151,16 @@ def quarantined_swipes(swipe_lines: DataFrame) -> DataFrame:
     )
 
 
+def file_quality(swipe_lines: DataFrame) -> DataFrame:
+    """Per upload day (from the file name): lines, valid lines and rejects by first failed check."""
+    checked = _swipe_fields(swipe_lines).select(date_in_name("file_path").alias("file_date"), _reject_reason().alias("r"))
+    return checked.groupBy("file_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("r").isNull()).alias("valid"),
+        *[F.count_if(F.col("r") == reason).alias(f"bad_{reason}") for reason in ("fields", "seq", "emp_id", "time")],
+    )
+
+
 def swipes_missed_by_daily(swipes: DataFrame) -> DataFrame:
     """Valid swipes filed neither on their own UTC day nor the next.
 
@@ -338,6 +348,10 @@ def attendance_duration_quantiles_approx(spark: SparkSession, data_dir: str) ->
     return duration_quantiles(attendance_backfill(spark, data_dir))
 
 
+def swipe_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_quality(read_table(spark, data_dir, "swipe_lines"))
+
+
 def swipes_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return swipes_missed_by_daily(swipe_ingest(spark, data_dir))
 

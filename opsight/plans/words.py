@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.render import pair_line
@@ -50,22 +50,27 @@ def heavy_hitters(
     slack: float = 0.0005,
     candidates: int = 256,
     tracked: int = 16384,
+    buckets: int = 64,
     text_col: str = "line",
 ) -> DataFrame:
     """Words making up at least ``share`` of all non-empty occurrences, with estimated counts.
 
-    A frequent-items sketch of ``tracked`` counters (``approx_top_k``) is
-    built per task and merged, so memory stays bounded whatever the
-    vocabulary; its count error is a few ten-thousandths of all
-    occurrences. Words whose estimate reaches ``share - slack`` of the
-    total are reported.
+    Words are split into ``buckets`` disjoint groups by a hash of the word;
+    each group keeps a frequent-items sketch of ``tracked`` counters
+    (``approx_top_k``), built per task and merged, so memory stays bounded
+    whatever the vocabulary and the merges run in parallel. A sketch's
+    count error is a few ten-thousandths of its group's occurrences, hence
+    of all occurrences. Words whose estimate reaches ``share - slack`` of
+    the total are reported.
     """
     words = tokens(lines, text_col).filter(F.col("word") != "")
-    summary = words.agg(
-        F.count(F.lit(1)).alias("_total"),
+    per_bucket = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("_top"),
     )
-    items = summary.select("_total", F.explode("_top").alias("_item"))
+    # The total is summed over the bucket rows (one per bucket) before any explode.
+    with_total = per_bucket.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    items = with_total.select("_total", F.explode("_top").alias("_item"))
     return items.filter(F.col("_item.count") >= F.col("_total") * (share - slack)).select(
         F.col("_item.item").alias("word"), F.col("_item.count").cast("double").alias("approx_count")
     )
