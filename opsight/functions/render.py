@@ -32,3 +32,13 @@ def bracket_line(text: Column | str) -> Column:
 def text_value_line(text: Column | str, value: Column | str) -> Column:
     """``text,value``, the layout of scored and labelled exports."""
     return F.format_string("%s,%s", col_of(text), col_of(value))
+
+
+# Output layouts of event times: the attendance export and Java's Date.toString().
+MILLIS_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
+DATE_TOSTRING_LAYOUT = "EEE MMM dd HH:mm:ss zzz yyyy"
+
+
+def format_event_time(ts: Column | str, layout: str = MILLIS_LAYOUT) -> Column:
+    """Render a timestamp as text in the session time zone, for exports only."""
+    return F.date_format(col_of(ts), layout)

@@ -64,6 +64,12 @@ def any_keyword(text: Column | str, keywords: Sequence[str], ignore_case: bool =
     return cond
 
 
+def mask_unmatched(line: Column | str, keyword: str = "info") -> Column:
+    """The line when it holds the keyword ignoring case, otherwise null."""
+    c = col_of(line)
+    return F.when(keyword_match(c, keyword, ignore_case=True), c)
+
+
 def filter_cohort(
     df: DataFrame,
     gender: str = "male",

@@ -121,7 +121,8 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_batches(spark, f"{_search(spark, data_dir)}/batch_counts")
+    counts = read_batches(spark, f"{_search(spark, data_dir)}/batch_counts")
+    return counts.select(BATCH_COL, "level_lines", "matched", "rejected")
 
 
 def log_tail(spark: SparkSession, data_dir: str, keyword: str = "info") -> DataFrame:
