@@ -113,14 +113,19 @@ def run_classify(model: PipelineModel, posts: DataFrame, out_path: str) -> DataF
     return labelled
 
 
-def run_classify_report(model: PipelineModel, posts: DataFrame, out_path: str, show=print) -> DataFrame:
+def _print_labels(rows) -> None:
+    for row in rows:
+        print(f"{row['line_id']}\t{row['label']}")
+
+
+def run_classify_report(model: PipelineModel, posts: DataFrame, out_path: str) -> DataFrame:
     """Label English posts, print each label and save only the texts to a text folder.
 
-    Labels are printed from a stream of partitions, never collected at once.
+    Labels are printed by the tasks that compute them (to each executor's
+    output), so no label passes through the driver.
     """
     labelled = classify_posts(model, posts)
-    for row in labelled.select("line_id", "label").toLocalIterator():
-        show(f"{row['line_id']}\t{row['label']}")
+    labelled.select("line_id", "label").foreachPartition(_print_labels)
     labelled.select(F.col("text").alias("value")).write.mode("errorifexists").text(out_path)
     return labelled
 
