@@ -57,6 +57,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception as err:  # the marker is absent
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -69,32 +80,36 @@ def upsert_partitions(
 
     The touched partitions are rebuilt (existing rows minus updated keys,
     plus the updates) into ``staging`` and then swapped in with a dynamic
-    partition overwrite. Running the same update twice gives the same
-    table, so a retried micro-batch is harmless.
+    partition overwrite. ``staging`` must be unique to the micro-batch: if
+    a retry finds it committed, the swap is redone from it rather than from
+    a table the failed attempt may have half replaced. Running the same
+    update twice therefore gives the same table.
     """
-    updates = updates.persist()
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]  # one row per partition value
-    if not touched:
-        updates.unpersist()
-        return
-    if not path_exists(spark, table):
-        updates.repartition(partition_col).write.partitionBy(partition_col).parquet(table)
+    if not committed(spark, staging):
+        updates = updates.persist()
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]  # one row per partition value
+        if not touched:
+            updates.unpersist()
+            return
+        if not path_exists(spark, table):
+            updates.repartition(partition_col).write.partitionBy(partition_col).parquet(table)
+            updates.unpersist()
+            return
+        current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
+        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
+        # Clustering by partition value writes one file per touched partition.
+        merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         updates.unpersist()
-        return
-    current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
-    kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    # Clustering by partition value writes one file per touched partition.
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    columns = spark.read.parquet(table).columns
     (
         spark.read.parquet(staging)
-        .select(*merged.columns)
+        .select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table)
     )
-    updates.unpersist()
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:

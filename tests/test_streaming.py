@@ -128,3 +128,18 @@ def test_hashtag_ingest_table_exactly_once(spark, sf001, scratch):
     parsed = P.parse_posts(lines)
     want = parsed.filter(P.english(parsed)).select("line_id", F.posexplode(P.entity_hashtags()).alias("tag_pos", "hashtag"))
     assert rows(got, "line_id", "tag_pos", "hashtag") == rows(want, "line_id", "tag_pos", "hashtag")
+
+
+def test_upsert_is_idempotent_and_reuses_committed_staging(spark, scratch):
+    import datetime as dt
+
+    from opsight.sinks.streams import upsert_partitions
+
+    table = f"{scratch}/t"
+    first = spark.createDataFrame([(dt.date(2024, 3, 1), 1, 1.0), (dt.date(2024, 3, 2), 1, 2.0)], "d date, k long, v double")
+    upsert_partitions(spark, first, table, ["d", "k"], "d", f"{scratch}/stage/0")
+    change = spark.createDataFrame([(dt.date(2024, 3, 2), 1, 5.0), (dt.date(2024, 3, 2), 2, 6.0)], "d date, k long, v double")
+    upsert_partitions(spark, change, table, ["d", "k"], "d", f"{scratch}/stage/1")
+    upsert_partitions(spark, change, table, ["d", "k"], "d", f"{scratch}/stage/1")  # a retried batch
+    want = [(dt.date(2024, 3, 1), 1, 1.0), (dt.date(2024, 3, 2), 1, 5.0), (dt.date(2024, 3, 2), 2, 6.0)]
+    assert rows(spark.read.parquet(table), "d", "k", "v") == want
