@@ -99,7 +99,8 @@ def classify_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Store the model; fails if ``path`` exists, so nothing is overwritten."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

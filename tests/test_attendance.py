@@ -9,6 +9,7 @@ HEADER = "display_name,emp_id,email,title,grade,location,join_date,manager_id,co
 
 
 def roster_line(emp, unit="Core", dept="Research", name="Ann Lee"):
+    # Made-up roster export line for the test; no real person.
     return f"{name},{emp},x@corp.example,Eng,G1,hq,2020-01-01,,CC1,{unit},{dept},active"
 
 
