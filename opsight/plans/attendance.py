@@ -297,6 +297,18 @@ def run_daily(
     write_attendance(daily_attendance(swipe_lines, roster_lines, run_dates), table, replace_days=rerun)
 
 
+def run_ingest(swipe_lines: DataFrame, typed_table: str, quarantine_table: str) -> None:
+    """Write valid swipes to a typed table and invalid lines, with their reason, to a quarantine table."""
+    valid_swipes(swipe_lines).write.mode("errorifexists").parquet(typed_table)
+    quarantined_swipes(swipe_lines).write.mode("errorifexists").parquet(quarantine_table)
+
+
+def run_backfill(spark: SparkSession, swipe_lines: DataFrame, roster_lines: DataFrame, table: str) -> None:
+    """Append attendance for every eligible employee and day to the day-partitioned table."""
+    use_utc(spark)
+    write_attendance(attendance(swipe_rows(swipe_lines), eligible_employees(roster_lines)), table)
+
+
 def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -313,6 +325,15 @@ def roster_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swipe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed swipes, after writing the typed and quarantine tables of one ingest run."""
+    use_utc(spark)
+    lines = read_table(spark, data_dir, "swipe_lines")
+    base = run_dir(spark, "swipe_ingest")
+    run_ingest(lines, f"{base}/swipes", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/swipes")
+
+
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return valid_swipes(read_table(spark, data_dir, "swipe_lines"))
 
@@ -321,14 +342,25 @@ def swipe_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_swipes(read_table(spark, data_dir, "swipe_lines"))
 
 
-def attendance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def _backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     swipes, roster = _inputs(spark, data_dir)
     return attendance(swipe_rows(swipes), eligible_employees(roster))
 
 
+def attendance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance table after appending every employee-day of all swipe files."""
+    swipes, roster = _inputs(spark, data_dir)
+    table = f"{run_dir(spark, 'attendance_backfill')}/attendance"
+    run_backfill(spark, swipes, roster, table)
+    return read_attendance(spark, table)
+
+
 def attendance_daily(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
+    """The attendance table after one daily run for ``run_date``."""
     swipes, roster = _inputs(spark, data_dir)
-    return daily_attendance(swipes, roster, [run_date])
+    table = f"{run_dir(spark, 'attendance_daily')}/attendance"
+    run_daily(spark, swipes, roster, [run_date], table)
+    return read_attendance(spark, table)
 
 
 def attendance_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,15 +369,15 @@ def attendance_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_summary(attendance_backfill(spark, data_dir))
+    return monthly_summary(_backfill(spark, data_dir))
 
 
 def attendance_distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_employees_per_day(swipe_ingest(spark, data_dir))
+    return distinct_employees_per_day(_valid(spark, data_dir))
 
 
 def attendance_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_quantiles(attendance_backfill(spark, data_dir))
+    return duration_quantiles(_backfill(spark, data_dir))
 
 
 def swipe_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +385,7 @@ def swipe_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swipes_missed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return swipes_missed_by_daily(swipe_ingest(spark, data_dir))
+    return swipes_missed_by_daily(_valid(spark, data_dir))
 
 
 def attendance_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

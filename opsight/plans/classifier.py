@@ -155,11 +155,15 @@ def classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_posts(train(_samples(spark, data_dir)), read_posts(spark, data_dir))
+    """Labelled English posts, after training on the samples and exporting ``text,label`` lines."""
+    model = train(_samples(spark, data_dir))
+    return run_classify(model, read_posts(spark, data_dir), f"{run_dir(spark, 'post_classify')}/labels")
 
 
 def post_classify_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_classify(spark, data_dir)
+    """Labelled English posts, after printing each label and saving only the texts."""
+    model = train(_samples(spark, data_dir))
+    return run_classify_report(model, read_posts(spark, data_dir), f"{run_dir(spark, 'post_classify_report')}/texts")
 
 
 def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,16 +145,21 @@ def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(_lines(spark, data_dir))
 
 
-def flight_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_totals(flight_records(spark, data_dir))
 
 
+def flight_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per flight number, after reporting the key count and ten rows."""
+    return run_delay_totals(flight_records(spark, data_dir))
+
+
 def flight_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_count(flight_records(spark, data_dir))
 
 
 def flight_totals_first_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_rows(flight_delay_totals(spark, data_dir))
+    return first_rows(_totals(spark, data_dir))
 
 
 def flight_route_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +167,7 @@ def flight_route_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_top_delayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_delayed(flight_delay_totals(spark, data_dir))
+    return top_delayed(_totals(spark, data_dir))
 
 
 def flight_key_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from opsight.functions.render import bracket_line
 from opsight.functions.text import hashtags_in_text
 from opsight.operators.aggregates import funnel_counts
 from opsight.operators.filters import keyword_match
-from opsight.session import use_utc
+from opsight.session import run_dir, use_utc
 from opsight.sources.batch import read_table
 
 _CORRUPT = "_corrupt"
@@ -235,7 +235,9 @@ def post_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_search(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
-    return search_matches(read_posts(spark, data_dir), keyword)
+    """Matching texts, after exporting them and printing the funnel and per-language counts."""
+    out = f"{run_dir(spark, 'post_search')}/texts"
+    return run_post_search(spark, read_posts(spark, data_dir), out, keyword)
 
 
 def post_search_funnel(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:

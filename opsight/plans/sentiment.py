@@ -14,6 +14,7 @@ from opsight.functions.render import text_value_line
 from opsight.functions.text import letter_words, longest, sentences
 from opsight.operators.filters import keyword_match, label_polarity
 from opsight.plans.posts import english_posts, read_posts
+from opsight.session import run_dir
 from opsight.sources.batch import read_table
 
 # Lexicons up to this many entries are shipped to the tasks inside the
@@ -146,12 +147,17 @@ def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return post_scores(read_posts(spark, data_dir), _lexicon(spark, data_dir))
+    """Scores of English posts, after reporting their number and exporting ``text,score`` lines."""
+    out = f"{run_dir(spark, 'post_sentiment')}/scores"
+    return run_post_sentiment(read_posts(spark, data_dir), _lexicon(spark, data_dir), out)
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
-    return keyword_scores(post_sentiment(spark, data_dir), keyword)
+    """Scored keyword posts, after printing the polarity counts and exporting the texts."""
+    out = f"{run_dir(spark, 'keyword_sentiment')}/scores"
+    return run_keyword_sentiment(read_posts(spark, data_dir), _lexicon(spark, data_dir), out, keyword)
 
 
 def keyword_polarity_counts(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
-    return polarity_counts(keyword_sentiment(spark, data_dir, keyword))
+    scored = post_scores(read_posts(spark, data_dir), _lexicon(spark, data_dir))
+    return polarity_counts(keyword_scores(scored, keyword))

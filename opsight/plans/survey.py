@@ -15,6 +15,7 @@ from opsight.functions.parsing import field, lenient_long, parse_once, split_fie
 from opsight.functions.render import to_delimited
 from opsight.operators.filters import drop_header, filter_cohort
 from opsight.operators.topk import global_positions, top_k
+from opsight.session import run_dir
 from opsight.sources.batch import read_table
 
 # Field names in file order; True marks an integer field.
@@ -150,11 +151,15 @@ def survey_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_cohort_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_top(survey_cohort(spark, data_dir))
+    """The cohort's top five, after printing them and exporting the whole cohort."""
+    return run_cohort_top(survey_parse(spark, data_dir), f"{run_dir(spark, 'survey_cohort_top')}/cohort")
 
 
 def survey_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_records(survey_cohort(spark, data_dir))
+    """The cohort as delimited records, written to and read back from a parquet file set."""
+    path = f"{run_dir(spark, 'survey_cohort_export')}/records"
+    cohort_records(survey_cohort(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def survey_cohort_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +173,10 @@ DEFAULT_SURVEY_SQL = (
 
 
 def survey_sql(spark: SparkSession, data_dir: str, statement: str = DEFAULT_SURVEY_SQL) -> DataFrame:
-    return run_sql(spark, survey_parse(spark, data_dir), statement)
+    """The statement's result, after previewing it and saving it as parquet."""
+    path = f"{run_dir(spark, 'survey_sql')}/result"
+    run_survey_sql(spark, survey_parse(spark, data_dir), statement, path)
+    return spark.read.parquet(path)
 
 
 def survey_activity_averages(spark: SparkSession, data_dir: str) -> DataFrame:

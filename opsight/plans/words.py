@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opsight.functions.render import pair_line
 from opsight.functions.text import space_tokens
 from opsight.operators.topk import top_k
+from opsight.session import run_dir
 from opsight.sources.batch import read_compressed, read_table
 
 
@@ -95,7 +96,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_counts(_lines(spark, data_dir))
+    """Word counts, after writing them as ``(word,count)`` lines."""
+    return run_word_count(_lines(spark, data_dir), f"{run_dir(spark, 'word_count')}/counts")
 
 
 def compressed_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def compressed_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_words(word_count(spark, data_dir))
+    return top_words(word_counts(_lines(spark, data_dir)))
 
 
 def word_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
