@@ -16,13 +16,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to its own ``batch_id=N`` partition, replacing any earlier attempt."""
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Write one micro-batch to its own ``batch_id=N`` partitions, replacing any earlier attempt.
+
+    ``partition_by`` adds leading partition columns (for example the day of
+    a window) so that readers can prune to the part of the log they need.
+    """
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*partition_by, BATCH_COL)
         .format(fmt)
         .save(path)
     )

@@ -36,6 +36,8 @@ from opsight.sources.streams import stream_table
 # watermark this far behind the newest event time never drops an accepted
 # row, while windows older than it are closed and their state released.
 WATERMARK = "65 minutes"
+# The change log is partitioned by the window's day so lookups prune to it.
+DAY_COL = "window_day"
 TUMBLING = "60 seconds"
 TREND_K = 20
 
@@ -69,12 +71,15 @@ def top_tags(counts: DataFrame, k: int = TREND_K) -> DataFrame:
 
 def _trend_handler(changes: str, k: int, show):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
+        batch = batch.withColumn(DAY_COL, F.to_date("window_start"))
+        write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
         if show is None:
             return
         spark = batch.sparkSession
         touched = [r[0] for r in batch.select("window_start").distinct().collect()]  # windows open in this batch
-        current = latest_by_key(read_batches(spark, changes).filter(F.col("window_start").isin(touched)), ["window_start", "tag"])
+        days = sorted({t.date() for t in touched})
+        log = read_batches(spark, changes).filter(F.col(DAY_COL).isin(days) & F.col("window_start").isin(touched))
+        current = latest_by_key(log, ["window_start", "tag"]).drop(DAY_COL)
         for row in top_tags(current, k).orderBy("window_start", "rank").collect():  # k rows per touched window
             show(row)
         for row in current.groupBy("window_start").agg(F.count(F.lit(1)).alias("tags")).collect():
@@ -104,7 +109,8 @@ def run_trending(
 
 
 def current_counts(spark: SparkSession, changes: str) -> DataFrame:
-    return latest_by_key(read_batches(spark, changes), ["window_start", "tag"])
+    """The current count of every (window, tag) in a trend change log."""
+    return latest_by_key(read_batches(spark, changes), ["window_start", "tag"]).drop(DAY_COL)
 
 
 def run_trending_sketch(
