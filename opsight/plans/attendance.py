@@ -380,6 +380,32 @@ def attendance_duration_quantiles_approx(spark: SparkSession, data_dir: str) ->
     return duration_quantiles(_backfill(spark, data_dir))
 
 
+def daily_gaps(swipe_lines: DataFrame, roster_lines: DataFrame) -> DataFrame:
+    """Employee-days where the daily job's row differs from the backfill's.
+
+    The daily job for a day sees only swipes filed that day or the next, so
+    late uploads can remove a day, or change its entry, exit or minutes.
+    Both sides are computed in one pass each and compared with a full outer
+    join on (entrydate, empid); rows present and equal on both sides drop out.
+    """
+    rows_ = swipe_rows(swipe_lines)
+    eligible = eligible_employees(roster_lines)
+    full = attendance(rows_, eligible)
+    day = F.to_date("swipe_ts")
+    timely = rows_.filter((F.col("file_date") == day) | (F.col("file_date") == F.date_add(day, 1)))
+    daily = attendance(timely, eligible)
+    b = full.select("entrydate", "empid", F.col("indate").alias("b_in"), F.col("outdate").alias("b_out"), F.col("duration").alias("backfill_duration"))
+    d = daily.select("entrydate", "empid", F.col("indate").alias("d_in"), F.col("outdate").alias("d_out"), F.col("duration").alias("daily_duration"))
+    both = b.join(d, ["entrydate", "empid"], "full_outer")
+    same = F.coalesce((F.col("b_in") == F.col("d_in")) & (F.col("b_out") == F.col("d_out")), F.lit(False))
+    return both.filter(~same).select("entrydate", "empid", "backfill_duration", "daily_duration")
+
+
+def attendance_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    swipes, roster = _inputs(spark, data_dir)
+    return daily_gaps(swipes, roster)
+
+
 def swipe_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_quality(read_table(spark, data_dir, "swipe_lines"))
 

@@ -165,3 +165,18 @@ def test_duration_quantiles_rank_bound(spark, sf001):
             v = q[month][col]
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - qq * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_daily_gaps_show_late_uploads(spark):
+    items = [
+        ("2024-03-14", 1, 10, "2024-03-14 09:00:00.000", "in"),
+        ("2024-03-15", 2, 10, "2024-03-14 17:00:00.000", "out"),
+        ("2024-03-14", 3, 11, "2024-03-14 09:00:00.000", "in"),
+        ("2024-03-17", 4, 11, "2024-03-14 17:00:00.000", "out"),
+        ("2024-03-14", 5, 12, "2024-03-14 09:00:00.000", "in"),
+        ("2024-03-14", 6, 12, "2024-03-14 10:00:00.000", "out"),
+        ("2024-03-18", 7, 12, "2024-03-14 12:00:00.000", "out"),
+    ]
+    ros = roster(spark, [HEADER] + [roster_line(e) for e in (10, 11, 12)])
+    got = rows(A.daily_gaps(swipes(spark, items), ros))
+    assert got == [(dt.date(2024, 3, 14), 11, 480.0, None), (dt.date(2024, 3, 14), 12, 180.0, 60.0)]
