@@ -31,7 +31,7 @@ from opsight.operators.aggregates import first_in_last_out
 from opsight.operators.filters import drop_header, exclude_values
 from opsight.operators.joins import keep_members
 from opsight.session import run_dir, use_utc
-from opsight.sources.batch import read_table
+from opsight.sources.batch import read_dated_files, read_table
 
 # Roster values that make an employee ineligible for attendance.
 EXCLUDED_DEPTS = ("Inside Sales", "Agency Staff")
@@ -208,28 +208,46 @@ def attendance(swipes: DataFrame, eligible: DataFrame) -> DataFrame:
     return complete_days(employee_days(swipes, eligible))
 
 
-def daily_attendance(swipe_lines: DataFrame, roster_lines: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
+def _timely_day(swipes: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
+    # A run date sees the previous day's swipes from files of that day or the next.
+    targets = [run - dt.timedelta(days=1) for run in run_dates]
+    day = F.to_date("swipe_ts")
+    return swipes.filter(
+        day.isin(targets) & ((F.col("file_date") == day) | (F.col("file_date") == F.date_add(day, 1)))
+    )
+
+
+def daily_attendance(
+    swipe_lines: DataFrame, roster_lines: DataFrame, run_dates: Sequence[dt.date], prefix: str = "gate"
+) -> DataFrame:
     """Attendance of the day before each run date, from that day's and the run date's files.
 
-    Only lines whose file name carries one of those dates are read; the
-    filter is a prefix test on ``file_path`` that parquet row-group
+    Only lines of files ``yyyy/MM/<prefix>-<date>*`` for those dates are
+    read; the test is a prefix match on ``file_path`` that parquet
     statistics can prune. Several run dates are computed in one pass.
     """
     files = set()
     for run in run_dates:
         for day in (run - dt.timedelta(days=1), run):
-            files.add(f"{day:%Y}/{day:%m}/gate-{day:%Y-%m-%d}")
+            files.add(f"{day:%Y}/{day:%m}/{prefix}-{day:%Y-%m-%d}")
     cond = F.lit(False)
     for p in sorted(files):
         cond = cond | F.col("file_path").startswith(p)
-    lines = swipe_lines.filter(cond)
-    swipes = swipe_rows(lines)
-    # A run date sees the previous day's swipes from files of that day or the next.
-    targets = [run - dt.timedelta(days=1) for run in run_dates]
-    day = F.to_date("swipe_ts")
-    swipes = swipes.filter(
-        day.isin(targets) & ((F.col("file_date") == day) | (F.col("file_date") == F.date_add(day, 1)))
-    )
+    swipes = _timely_day(swipe_rows(swipe_lines.filter(cond)), run_dates)
+    return attendance(swipes, eligible_employees(roster_lines))
+
+
+def daily_attendance_from_files(
+    spark: SparkSession, root: str, roster_lines: DataFrame, run_date: dt.date, prefix: str = "gate"
+) -> DataFrame:
+    """The daily job over badge-reader text files under ``root/yyyy/MM/``.
+
+    Only the two dated file groups are listed and read; a day without files
+    contributes nothing.
+    """
+    files = read_dated_files(spark, root, prefix, run_date)
+    lines = files.select(F.monotonically_increasing_id().alias("line_id"), "file_path", F.col("value").alias("line"))
+    swipes = _timely_day(swipe_rows(lines), [run_date])
     return attendance(swipes, eligible_employees(roster_lines))
 
 
@@ -288,13 +306,14 @@ def run_daily(
     run_dates: Sequence[dt.date],
     table: str,
     rerun: bool = False,
+    prefix: str = "gate",
 ) -> None:
     """Compute the daily attendance for the run dates and store it in ``table``.
 
     A first run appends; a rerun replaces exactly its own days.
     """
     use_utc(spark)
-    write_attendance(daily_attendance(swipe_lines, roster_lines, run_dates), table, replace_days=rerun)
+    write_attendance(daily_attendance(swipe_lines, roster_lines, run_dates, prefix), table, replace_days=rerun)
 
 
 def run_ingest(swipe_lines: DataFrame, typed_table: str, quarantine_table: str) -> None:

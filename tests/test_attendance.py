@@ -180,3 +180,20 @@ def test_daily_gaps_show_late_uploads(spark):
     ros = roster(spark, [HEADER] + [roster_line(e) for e in (10, 11, 12)])
     got = rows(A.daily_gaps(swipes(spark, items), ros))
     assert got == [(dt.date(2024, 3, 14), 11, 480.0, None), (dt.date(2024, 3, 14), 12, 180.0, 60.0)]
+
+
+def test_daily_job_over_dated_text_files(spark, scratch):
+    import os
+
+    def put(rel, text):
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    put("2024/03/gate-2024-03-31-0.csv", "1,R,g,10,2024-03-31 09:00:00.000,in\n2,R,g,10,2024-03-31 12:00:00.000,OUT\n")
+    put("2024/04/gate-2024-04-01-0.csv", "3,R,g,10,2024-03-31 17:00:00.000,out\n")
+    put("2024/04/gate-2024-04-03-0.csv", "4,R,g,10,2024-03-31 18:00:00.000,out\n")  # too late for this run
+    ros = roster(spark, [HEADER, roster_line(10)])
+    got = rows(A.daily_attendance_from_files(spark, scratch, ros, dt.date(2024, 4, 1)), "entrydate", "empid", "duration")
+    assert got == [(dt.date(2024, 3, 31), 10, 480.0)]
