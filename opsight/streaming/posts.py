@@ -177,7 +177,8 @@ def run_post_ingest(
     """Keep a posts table with one row per post id, the first delivery winning.
 
     Each micro-batch keeps its earliest delivery per id, drops ids already
-    stored by earlier batches, and writes the rest as its own partition;
+    stored by earlier batches (looking only at stored ids inside the
+    batch's id range), and writes the rest as its own partition;
     bad lines go to the quarantine folder. A retried batch replaces its own
     partition and looks only at earlier ones, so it never duplicates an id.
     """
@@ -186,8 +187,15 @@ def run_post_ingest(
         spark = batch.sparkSession
         parsed = parse_posts(batch).persist()
         fresh = first_deliveries(typed_posts(parsed))
-        if path_exists(spark, table):
-            seen = read_batches(spark, table).filter(F.col(BATCH_COL) < batch_id).select("post_id")
+        lo, hi = fresh.agg(F.min("post_id"), F.max("post_id")).first()
+        if lo is not None and path_exists(spark, table):
+            # Only stored ids inside this batch's id range can repeat one of
+            # its ids; the range lets parquet statistics skip older files.
+            seen = (
+                read_batches(spark, table)
+                .filter((F.col(BATCH_COL) < batch_id) & F.col("post_id").between(lo, hi))
+                .select("post_id")
+            )
             fresh = fresh.join(seen, "post_id", "left_anti")
         write_batch(fresh, table, batch_id)
         write_batch(malformed(parsed), quarantine, batch_id)
