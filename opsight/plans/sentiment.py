@@ -34,8 +34,13 @@ def score_class(total: Column) -> Column:
     )
 
 
+def _summed(lexicon: DataFrame) -> DataFrame:
+    # A word listed twice counts with the sum of its weights on both paths.
+    return lexicon.groupBy("word").agg(F.sum("weight").alias("weight"))
+
+
 def _inline_scorer(lexicon: DataFrame):
-    rows = lexicon.select("word", "weight").collect()  # bounded by INLINE_LEXICON_LIMIT
+    rows = _summed(lexicon).collect()  # bounded by INLINE_LEXICON_LIMIT
     if not rows:
         return lambda words: F.lit(0.0)
     table = F.create_map(*[x for r in rows for x in (F.lit(r["word"]), F.lit(float(r["weight"])))])
@@ -56,7 +61,7 @@ def score_texts(df: DataFrame, text_col: str, key_cols: list[str], lexicon: Data
         total = _inline_scorer(lexicon)(letter_words(text_col))
         return df.withColumn(out, score_class(total))
     words = df.select(*key_cols, F.explode(letter_words(text_col)).alias("word"))
-    sums = words.join(lexicon.select("word", "weight"), "word").groupBy(*key_cols).agg(F.sum("weight").alias("_s"))
+    sums = words.join(_summed(lexicon), "word").groupBy(*key_cols).agg(F.sum("weight").alias("_s"))
     return (
         df.join(sums, key_cols, "left")
         .withColumn(out, score_class(F.coalesce(F.col("_s"), F.lit(0.0))))

@@ -107,3 +107,12 @@ def test_large_lexicon_path_matches_inline(spark, sf001, monkeypatch):
     monkeypatch.setattr(SE, "INLINE_LEXICON_LIMIT", 1)
     joined = rows(SE.sentence_scores(parsed, lex))
     assert inline == joined
+
+
+def test_repeated_lexicon_words_add_up_on_both_paths(spark, monkeypatch):
+    parsed = P.parse_posts(feed(spark, [post(0, "good"), post(1, "meh")]))
+    lex = spark.createDataFrame([("good", 0.5), ("good", 0.5)], "word string, weight double")
+    inline = dict(rows(SE.post_scores(parsed, lex), "line_id", "score"))
+    monkeypatch.setattr(SE, "INLINE_LEXICON_LIMIT", 0)
+    joined = dict(rows(SE.post_scores(parsed, lex), "line_id", "score"))
+    assert inline == joined == {0: 3, 1: 2}
