@@ -24,6 +24,8 @@ def write_batch(
     ``partition_by`` adds leading partition columns (for example the day of
     a window) so that readers can prune to the part of the log they need.
     """
+    if partition_by:
+        df = df.repartition(*partition_by)  # one file per partition value, not one per task
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
