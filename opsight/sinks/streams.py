@@ -120,6 +120,12 @@ def upsert_partitions(
     )
 
 
+def preview_stream(stream: DataFrame, checkpoint: str, rows: int = 20, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Print each micro-batch of a stream to the console."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    return run(writer, checkpoint, trigger_seconds)
+
+
 def run(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
     """Start a stream with a checkpoint.
 

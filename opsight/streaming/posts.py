@@ -49,6 +49,14 @@ def trend_tags(lines: DataFrame) -> DataFrame:
     return counted.select("created_at", F.explode(hashtags_in_text("text")).alias("tag"))
 
 
+def post_stream(spark: SparkSession, path: str, keywords: Sequence[str] = (), max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parsed posts from JSON-line files landing under ``path``, keeping objects
+    whose text holds any keyword ignoring case (all objects for no keyword)."""
+    lines = stream_table(spark, path, max_files_per_trigger)
+    posts = parse_posts(lines)
+    return posts.filter(F.col("is_object") & any_keyword("text", list(keywords)))
+
+
 def _window(size: str, slide: str | None):
     return F.window("created_at", size, slide) if slide else F.window("created_at", size)
 

@@ -55,3 +55,13 @@ def test_mask_and_time_layouts(spark):
     ts = spark.createDataFrame([(dt.datetime(2024, 3, 1, 7, 33, 14, 569000),)], "t timestamp")
     assert ts.select(format_event_time("t")).first()[0] == "2024-03-01 07:33:14.569"
     assert ts.select(format_event_time("t", DATE_TOSTRING_LAYOUT)).first()[0] == "Fri Mar 01 07:33:14 UTC 2024"
+
+
+def test_socket_and_post_streams_build_without_running(spark, sf001):
+    from opsight.sources.streams import stream_socket
+    from opsight.streaming.posts import post_stream
+
+    lines = stream_socket(spark, "localhost", 9)  # the plan only; no query starts, no port opens
+    assert lines.isStreaming and lines.columns == ["value"]
+    posts = post_stream(spark, os.path.join(sf001, "post_lines.parquet"), ["delay", "Gate"])
+    assert posts.isStreaming and {"line_id", "text", "lang"} <= set(posts.columns)
