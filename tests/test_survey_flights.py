@@ -129,3 +129,19 @@ def test_flight_approximations(spark, sf001):
         for qq, col in ((0.5, "p50"), (0.95, "p95")):
             positions = [i + 1 for i, x in enumerate(vs) if x == q[origin][col]]
             assert positions and min(abs(p - qq * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_survey_medians_rank_bound(spark, sf001):
+    parsed = S.survey_parse(spark, sf001)
+    q = {r["year"]: r for r in S.minutes_medians(parsed).collect()}
+    values = {}
+    for r in parsed.filter("fail_pos IS NULL").select("year", "sleeping", "television").collect():
+        values.setdefault(r["year"], []).append(r)
+    assert set(values) == set(q)
+    for year, rs in values.items():
+        n = len(rs)
+        assert q[year]["n"] == n
+        for col in ("sleeping", "television"):
+            vs = sorted(r[col] for r in rs)
+            positions = [i + 1 for i, x in enumerate(vs) if x == q[year][f"{col}_p50"]]
+            assert positions and min(abs(p - n / 2) for p in positions) <= 0.01 * n + 1
