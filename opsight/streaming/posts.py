@@ -12,7 +12,6 @@ from opsight.functions.text import hashtags_in_text
 from opsight.operators.filters import any_keyword
 from opsight.operators.topk import top_k_per_group
 from opsight.plans.posts import (
-    LATENESS,
     english,
     entity_hashtags,
     first_deliveries,

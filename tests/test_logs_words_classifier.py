@@ -4,7 +4,6 @@ import os
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from opsight.plans import classifier as C
 from opsight.plans import logs as L

@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from opsight.plans import posts as P
 from opsight.plans import sentiment as SE
