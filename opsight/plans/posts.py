@@ -92,7 +92,7 @@ def parse_posts(lines: DataFrame, json_col: str = "json") -> DataFrame:
     )
 
 
-def english(posts: DataFrame, exact: bool = False, language: str = "en") -> Column:
+def english(exact: bool = False, language: str = "en") -> Column:
     """JSON objects in the language, exactly or ignoring case."""
     lang = F.col("lang") == language if exact else F.lower("lang") == language.lower()
     return F.col("is_object") & F.coalesce(lang, F.lit(False))
@@ -100,7 +100,7 @@ def english(posts: DataFrame, exact: bool = False, language: str = "en") -> Colu
 
 def english_posts(posts: DataFrame, with_text: bool = True) -> DataFrame:
     """Objects whose lang is 'en' in any case; with ``with_text`` also non-null text."""
-    cond = english(posts)
+    cond = english()
     if with_text:
         cond = cond & F.col("text").isNotNull()
     return posts.filter(cond)
@@ -154,14 +154,14 @@ def malformed(posts: DataFrame) -> DataFrame:
 
 def search_matches(posts: DataFrame, keyword: str = "delay", language: str = "en") -> DataFrame:
     """Objects whose lang equals the language exactly and whose text holds the keyword (case-sensitive)."""
-    return posts.filter(english(posts, exact=True, language=language) & keyword_match("text", keyword, ignore_case=False)).select(
+    return posts.filter(english(exact=True, language=language) & keyword_match("text", keyword, ignore_case=False)).select(
         "line_id", "text"
     )
 
 
 def search_funnel(posts: DataFrame, keyword: str = "delay", language: str = "en") -> DataFrame:
     """All lines, objects in the language, and those also holding the keyword, in one pass."""
-    eng = english(posts, exact=True, language=language)
+    eng = english(exact=True, language=language)
     return funnel_counts(
         posts,
         [

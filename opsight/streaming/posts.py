@@ -44,7 +44,7 @@ TREND_K = 20
 def trend_tags(lines: DataFrame) -> DataFrame:
     """``created_at`` and ``tag`` for every tag written in English posts within the lateness rule."""
     posts = parse_posts(lines)
-    counted = posts.filter(english(posts) & F.col("text").isNotNull() & F.coalesce(within_lateness(), F.lit(False)))
+    counted = posts.filter(english() & F.col("text").isNotNull() & F.coalesce(within_lateness(), F.lit(False)))
     return counted.select("created_at", F.explode(hashtags_in_text("text")).alias("tag"))
 
 
@@ -148,7 +148,7 @@ def run_hashtag_ingest(
     checkpoint, so a restart neither loses nor repeats rows.
     """
     posts = parse_posts(lines)
-    rows = posts.filter(english(posts)).select(
+    rows = posts.filter(english()).select(
         "line_id",
         F.posexplode(entity_hashtags()).alias("tag_pos", "hashtag"),
         "created_at",

@@ -126,7 +126,7 @@ def test_hashtag_ingest_table_exactly_once(spark, sf001, scratch):
     replay(spark, lines, scratch, lambda s: SP.run_hashtag_ingest(spark, s, table, ck, trigger_seconds=None))
     got = spark.table(table)
     parsed = P.parse_posts(lines)
-    want = parsed.filter(P.english(parsed)).select("line_id", F.posexplode(P.entity_hashtags()).alias("tag_pos", "hashtag"))
+    want = parsed.filter(P.english()).select("line_id", F.posexplode(P.entity_hashtags()).alias("tag_pos", "hashtag"))
     assert rows(got, "line_id", "tag_pos", "hashtag") == rows(want, "line_id", "tag_pos", "hashtag")
 
 
