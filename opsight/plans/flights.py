@@ -126,6 +126,38 @@ def arrival_delay_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+# Delay cause columns and their 0-based field positions, in report order.
+CAUSES = [("carrier", 24), ("weather", 25), ("nas", 26), ("security", 27), ("late_aircraft", 28)]
+
+
+def carrier_delay_causes(lines: DataFrame) -> DataFrame:
+    """Per carrier: flights, delayed flights (ArrDelay of 15 or more) and delay minutes by cause.
+
+    Cause values that are not integers count as 0. ``top_cause`` names the
+    cause with the most minutes (ties to the earlier cause in report
+    order), null when a carrier has no cause minutes.
+    """
+    kept = _kept_lines(lines)
+    f = F.col("_f")
+    arr = strict_long(field(f, 14))
+    minutes = [
+        F.coalesce(strict_long(field(f, pos)), F.lit(0).cast("bigint")).alias(f"{name}_minutes") for name, pos in CAUSES
+    ]
+    per = kept.select(field(f, 8).alias("carrier"), (F.coalesce(arr, F.lit(0)) >= 15).alias("_late"), *minutes)
+    sums = per.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if("_late").alias("delayed"),
+        *[F.sum(f"{name}_minutes").cast("bigint").alias(f"{name}_minutes") for name, _ in CAUSES],
+    )
+    best = F.lit(None).cast("string")
+    best_val = F.lit(0).cast("bigint")
+    for name, _ in CAUSES:
+        c = F.col(f"{name}_minutes")
+        best = F.when(c > best_val, F.lit(name)).otherwise(best)
+        best_val = F.greatest(best_val, c)
+    return sums.withColumn("top_cause", best)
+
+
 def run_delay_totals(records: DataFrame, show=print) -> DataFrame:
     """Report the distinct key count and ten rows of the totals; return the totals."""
     totals = delay_totals(records)
@@ -174,5 +206,9 @@ def flight_key_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_count_approx(flight_records(spark, data_dir))
 
 
+def flight_carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_delay_causes(_lines(spark, data_dir))
+
+
 def flight_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delay_quantiles(_lines(spark, data_dir))

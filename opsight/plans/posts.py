@@ -16,6 +16,7 @@ from opsight.functions.render import bracket_line
 from opsight.functions.text import hashtags_in_text
 from opsight.operators.aggregates import funnel_counts
 from opsight.operators.filters import keyword_match
+from opsight.operators.topk import top_k_per_group
 from opsight.session import run_dir, use_utc
 from opsight.sources.batch import read_table
 
@@ -212,6 +213,28 @@ def daily_hashtag_posts(first: DataFrame) -> DataFrame:
     return rows.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def user_activity_top(first: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day, the k accounts with the most English posts and their distinct hashtag texts.
+
+    Ranked by posts, ties by user id. Posts are one row per post id (first
+    deliveries); a very active account is combined per task before the
+    shuffle and only k rows per day and task reach the ranking.
+    """
+    eng = first.filter(
+        (F.lower("lang") == "en") & F.col("created_at").isNotNull() & F.col("user_id").isNotNull()
+    )
+    rows_ = eng.select(
+        F.to_date("created_at").alias("day"), "user_id", "post_id", F.explode_outer("hashtags").alias("tag")
+    )
+    # Distinct counts are planned as a two-level aggregation, so an account
+    # with a large share of all posts never gathers its rows in one list.
+    per_user = rows_.groupBy("day", "user_id").agg(
+        F.count_distinct("post_id").alias("posts"), F.count_distinct("tag").alias("hashtags")
+    )
+    best = top_k_per_group(per_user, ["day"], [F.desc("posts"), F.asc("user_id")], k)
+    return best.select("day", "rank", "user_id", "posts", "hashtags")
+
+
 def outside_lateness(posts: DataFrame) -> DataFrame:
     """English posts with text whose creation time is missing, bad, too old or too far ahead."""
     eng = english_posts(posts)
@@ -256,5 +279,9 @@ def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_hashtag_posts(post_ingest(spark, data_dir))
 
 
+def post_user_activity_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_activity_top(post_ingest(spark, data_dir))
+
+
 def posts_outside_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return outside_lateness(read_posts(spark, data_dir))
