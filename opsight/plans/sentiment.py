@@ -43,7 +43,10 @@ def _inline_scorer(lexicon: DataFrame):
     rows = _summed(lexicon).collect()  # bounded by INLINE_LEXICON_LIMIT
     if not rows:
         return lambda words: F.lit(0.0)
-    table = F.create_map(*[x for r in rows for x in (F.lit(r["word"]), F.lit(float(r["weight"])))])
+    # Two array literals make one compact map value in the plan, however many words.
+    words = F.lit([r["word"] for r in rows]).cast("array<string>")
+    weights = F.lit([float(r["weight"]) for r in rows]).cast("array<double>")
+    table = F.map_from_arrays(words, weights)
     return lambda words: F.aggregate(
         words, F.lit(0.0), lambda acc, w: acc + F.coalesce(F.element_at(table, w), F.lit(0.0))
     )
