@@ -18,8 +18,9 @@ from opsight.session import run_dir
 from opsight.sources.batch import read_table
 
 # Lexicons up to this many entries are shipped to the tasks inside the
-# query plan; larger ones are joined instead.
-INLINE_LEXICON_LIMIT = 50_000
+# query plan; larger ones are joined instead. A map value is searched key by
+# key, so inlining only pays off for small lexicons.
+INLINE_LEXICON_LIMIT = 256
 
 
 def score_class(total: Column) -> Column:
