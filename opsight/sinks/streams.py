@@ -126,16 +126,44 @@ def preview_stream(stream: DataFrame, checkpoint: str, rows: int = 20, trigger_s
     return run(writer, checkpoint, trigger_seconds)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start(start_fn, state_partitions: int | None = None):
+    """Call ``start_fn`` with ``state_partitions`` shuffle partitions in effect.
+
+    A stateful query keeps the partition count it first started with for
+    the life of its checkpoint; this sizes it for the job without changing
+    the session's setting for anything else.
+    """
+    if not state_partitions:
+        return start_fn()
+    spark = SparkSession.active()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return start_fn()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def run(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_seconds: int | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a stream with a checkpoint.
 
     With ``trigger_seconds`` it runs a micro-batch at that interval until
     stopped; without, it processes everything available in as many batches
     as the source limits allow and stops (a replay or catch-up run).
+    ``state_partitions`` sizes the state of a new stateful query (see
+    ``start``); a restarted query keeps the count in its checkpoint.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if trigger_seconds:
-        return w.trigger(processingTime=f"{trigger_seconds} seconds").start()
-    query = w.trigger(availableNow=True).start()
+        return start(lambda: w.trigger(processingTime=f"{trigger_seconds} seconds").start(), state_partitions)
+    query = start(lambda: w.trigger(availableNow=True).start(), state_partitions)
     query.awaitTermination()
     return query

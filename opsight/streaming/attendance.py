@@ -28,6 +28,7 @@ def run_attendance_stream(
     table: str,
     checkpoint: str,
     trigger_seconds: int | None = 60,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the attendance table current as swipe lines stream in.
 
@@ -51,7 +52,7 @@ def run_attendance_stream(
         upsert_partitions(batch.sparkSession, rows, table, ["entrydate", "empid"], "entrydate", f"{table}_staging/{batch_id}")
 
     writer = agg.writeStream.outputMode("update").foreachBatch(handle)
-    return run(writer, checkpoint, trigger_seconds)
+    return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def attendance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +60,8 @@ def attendance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "attendance_stream")
     source = stream_table(spark, table_path(data_dir, "swipe_lines"))
     roster = read_table(spark, data_dir, "roster_lines")
-    run_attendance_stream(spark, source, roster, f"{base}/attendance", f"{base}/checkpoint", trigger_seconds=None)
+    run_attendance_stream(
+        spark, source, roster, f"{base}/attendance", f"{base}/checkpoint", trigger_seconds=None,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
     return read_attendance(spark, f"{base}/attendance").select(*ATTENDANCE_COLUMNS)

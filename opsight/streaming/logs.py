@@ -91,7 +91,9 @@ def run_log_tail(
     return run(rows.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
 
 
-def run_level_counts(lines: DataFrame, changes: str, checkpoint: str, trigger_seconds: int | None = 60) -> StreamingQuery:
+def run_level_counts(
+    lines: DataFrame, changes: str, checkpoint: str, trigger_seconds: int | None = 60, state_partitions: int | None = None
+) -> StreamingQuery:
     """Lines per level in one-minute event-time windows, kept current in a change log."""
     rows = in_time(parsed_levels(lines)).withWatermark("event_ts", WATERMARK)
     counts = (
@@ -100,7 +102,7 @@ def run_level_counts(lines: DataFrame, changes: str, checkpoint: str, trigger_se
         .select(F.col("w.start").alias("window_start"), "level", "lines")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, i))
-    return run(writer, checkpoint, trigger_seconds)
+    return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
 # --------------------------------------------------------------------------- replay forms
@@ -133,5 +135,8 @@ def log_tail(spark: SparkSession, data_dir: str, keyword: str = "info") -> DataF
 
 def log_level_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "log_level_counts")
-    run_level_counts(_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None)
+    run_level_counts(
+        _source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
     return latest_by_key(read_batches(spark, f"{base}/changes"), ["window_start", "level"])

@@ -104,6 +104,7 @@ def run_trending(
     k: int = TREND_K,
     trigger_seconds: int | None = 60,
     show=print,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain per-window tag counts and print each touched window's top k and distinct tags.
 
@@ -112,7 +113,7 @@ def run_trending(
     """
     counts = windowed_tag_counts(trend_tags(lines), size, slide)
     writer = counts.writeStream.outputMode("update").foreachBatch(_trend_handler(changes, k, show))
-    return run(writer, checkpoint, trigger_seconds)
+    return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def current_counts(spark: SparkSession, changes: str) -> DataFrame:
@@ -122,7 +123,7 @@ def current_counts(spark: SparkSession, changes: str) -> DataFrame:
 
 def run_trending_sketch(
     lines: DataFrame, changes: str, checkpoint: str, k: int = TREND_K, tracked: int = 1024, rsd: float = 0.01,
-    trigger_seconds: int | None = 60,
+    trigger_seconds: int | None = 60, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-window heavy hitters and distinct tag estimates in bounded memory.
 
@@ -136,7 +137,7 @@ def run_trending_sketch(
     )
     rows = summary.select(F.col("w.start").alias("window_start"), "top", "tags")
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, i))
-    return run(writer, checkpoint, trigger_seconds)
+    return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
 def run_hashtag_ingest(
@@ -213,6 +214,12 @@ def run_post_ingest(
 
 # --------------------------------------------------------------------------- replay forms
 
+def _parallelism(spark: SparkSession) -> int:
+    # A replay sizes its state to the cluster's cores, not to the session's
+    # default shuffle width.
+    return spark.sparkContext.defaultParallelism
+
+
 def _replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return stream_table(spark, table_path(data_dir, "post_lines"))
@@ -220,13 +227,15 @@ def _replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_hashtags")
-    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None)
+    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None,
+                 state_partitions=_parallelism(spark))
     return top_tags(current_counts(spark, f"{base}/changes"))
 
 
 def trending_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_distinct_tags")
-    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None)
+    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None,
+                 state_partitions=_parallelism(spark))
     return current_counts(spark, f"{base}/changes").groupBy("window_start").agg(F.count(F.lit(1)).alias("tags"))
 
 
@@ -234,14 +243,15 @@ def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_hashtags_sliding")
     run_trending(
         _replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint",
-        size="10 minutes", slide="60 seconds", trigger_seconds=None, show=None,
+        size="10 minutes", slide="60 seconds", trigger_seconds=None, show=None, state_partitions=_parallelism(spark),
     )
     return top_tags(current_counts(spark, f"{base}/changes"))
 
 
 def _sketches(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     base = run_dir(spark, job)
-    run_trending_sketch(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None)
+    run_trending_sketch(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
+                        state_partitions=_parallelism(spark))
     return latest_by_key(read_batches(spark, f"{base}/changes"), ["window_start"])
 
 

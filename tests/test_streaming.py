@@ -143,3 +143,16 @@ def test_upsert_is_idempotent_and_reuses_committed_staging(spark, scratch):
     upsert_partitions(spark, change, table, ["d", "k"], "d", f"{scratch}/stage/1")  # a retried batch
     want = [(dt.date(2024, 3, 1), 1, 1.0), (dt.date(2024, 3, 2), 1, 5.0), (dt.date(2024, 3, 2), 2, 6.0)]
     assert rows(spark.read.parquet(table), "d", "k", "v") == want
+
+
+def test_state_partitions_are_scoped_to_the_query(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "log_lines")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    changes, ck = f"{scratch}/changes", f"{scratch}/ck"
+    src = os.path.join(scratch, "landing")
+    land(lines, src, 2, 0, 2)
+    SL.run_level_counts(stream_parquet(spark, src, lines.schema), changes, ck, trigger_seconds=None, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state_parts = [d for d in os.listdir(os.path.join(ck, "state", "0")) if d.isdigit()]
+    assert sorted(state_parts) == ["0", "1", "2"]
+    assert rows(latest_by_key(read_batches(spark, changes), ["window_start", "level"])) == rows(L.level_counts_per_minute(lines))
