@@ -159,9 +159,13 @@ def carrier_delay_causes(lines: DataFrame) -> DataFrame:
 
 
 def run_delay_totals(records: DataFrame, show=print) -> DataFrame:
-    """Report the distinct key count and ten rows of the totals; return the totals."""
-    totals = delay_totals(records)
-    show(f"distinct flight numbers: {key_count(records).first()['keys']}")
+    """Report the distinct key count and ten rows of the totals; return the totals.
+
+    The totals have one row per key, so they are computed once, kept, and
+    give both the key count and the ten rows.
+    """
+    totals = delay_totals(records).persist()
+    show(f"distinct flight numbers: {totals.count()}")
     for row in first_rows(totals).collect():  # ten rows
         show(row)
     return totals

@@ -7,7 +7,7 @@ words found in a word-weight lexicon.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions.render import text_value_line
@@ -120,12 +120,15 @@ def polarity_counts(labelled: DataFrame) -> DataFrame:
 
 
 def run_post_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, show=print) -> DataFrame:
-    """Report the number of English posts and export ``text,score`` lines (UTF-8)."""
+    """Export ``text,score`` lines (UTF-8) and report the number of English posts.
+
+    The count is observed while the export runs, so the posts are read once.
+    """
     scored = post_scores(posts, lexicon)
-    show(f"english posts: {english_posts(posts, with_text=False).count()}")
-    scored.select(text_value_line(F.coalesce("text", F.lit("")), "score").alias("value")).write.mode(
-        "errorifexists"
-    ).text(out_path)
+    seen = Observation("english_posts")
+    lines = scored.select(text_value_line(F.coalesce("text", F.lit("")), "score").alias("value"))
+    lines.observe(seen, F.count(F.lit(1)).alias("posts")).write.mode("errorifexists").text(out_path)
+    show(f"english posts: {seen.get['posts']}")
     return scored
 
 

@@ -123,12 +123,14 @@ def run_sql(spark: SparkSession, parsed: DataFrame, statement: str, table: str =
 
 def run_cohort_top(parsed: DataFrame, export_path: str, k: int = 5, show=print) -> DataFrame:
     """Print the cohort's top k and export the whole, unsorted cohort as delimited records."""
-    c = cohort(parsed)
+    c = cohort(parsed).persist()  # used by the report and the export
     best = cohort_top(c, k)
-    for row in best.collect():  # at most k rows
+    rows = best.collect()  # at most k rows
+    for row in rows:
         show(row)
     cohort_records(c).write.mode("errorifexists").parquet(export_path)
-    return best
+    c.unpersist()
+    return best.sparkSession.createDataFrame(rows, best.schema)
 
 
 def run_survey_sql(spark: SparkSession, parsed: DataFrame, statement: str, out_path: str) -> DataFrame:
