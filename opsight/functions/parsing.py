@@ -56,9 +56,18 @@ def strict_long(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
+# An integer surrounded by characters up to U+0020, captured without them.
+PADDED_INTEGER_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+
+
 def lenient_long(c: Column | str) -> Column:
-    """Integer after removing characters up to U+0020 at both ends, else null."""
-    return strict_long(java_trim(c))
+    """Integer after removing characters up to U+0020 at both ends, else null.
+
+    One anchored pattern both trims and validates, so each field is
+    scanned once.
+    """
+    digits = F.regexp_extract(col_of(c), PADDED_INTEGER_PATTERN, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def _strict_timestamp(c: Column, pattern: str, fmt: str) -> Column:
