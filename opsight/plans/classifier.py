@@ -114,11 +114,6 @@ def run_classify(model: PipelineModel, posts: DataFrame, out_path: str) -> DataF
     return labelled
 
 
-def _print_labels(rows) -> None:
-    for row in rows:
-        print(f"{row['line_id']}\t{row['label']}")
-
-
 def run_classify_report(model: PipelineModel, posts: DataFrame, out_path: str) -> DataFrame:
     """Label English posts, print each label and save only the texts to a text folder.
 
@@ -126,7 +121,12 @@ def run_classify_report(model: PipelineModel, posts: DataFrame, out_path: str) -
     output), so no label passes through the driver.
     """
     labelled = classify_posts(model, posts)
-    labelled.select("line_id", "label").foreachPartition(_print_labels)
+
+    def print_labels(rows) -> None:  # runs in the tasks; shipped with the job, no package needed there
+        for row in rows:
+            print(f"{row['line_id']}\t{row['label']}")
+
+    labelled.select("line_id", "label").foreachPartition(print_labels)
     labelled.select(F.col("text").alias("value")).write.mode("errorifexists").text(out_path)
     return labelled
 
