@@ -128,7 +128,7 @@ def test_classify_jobs_write_exports(spark, scratch):
     lines = [f"{'1' if i % 2 else '0'} " + ("good fine" if i % 2 else "bad awful") for i in range(40)]
     model = C.train(C.parse_samples(samples_df(spark, lines)))
     docs = spark.createDataFrame(
-        [(1, None, '{"lang":"en","text":"good day"}'), (2, None, '{"lang":"EN","text":"awful, day"}'), (3, None, '{"lang":"de","text":"good"}')],
+        [(1, None, '{"lang":"en","text":"good day"}'), (2, None, '{"lang":"EN","text":"so, awful day"}'), (3, None, '{"lang":"de","text":"good"}')],
         "line_id long, received_at timestamp, json string",
     )
     from opsight.plans.posts import parse_posts
@@ -136,6 +136,6 @@ def test_classify_jobs_write_exports(spark, scratch):
     posts = parse_posts(docs)
     labelled = C.run_classify(model, posts, f"{scratch}/labels")
     assert rows(labelled, "line_id", "label") == [(1, 1), (2, 0)]
-    assert sorted(r[0] for r in spark.read.text(f"{scratch}/labels").collect()) == ["awful, day,0", "good day,1"]
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/labels").collect()) == ["good day,1", "so, awful day,0"]
     C.run_classify_report(model, posts, f"{scratch}/texts")
-    assert sorted(r[0] for r in spark.read.text(f"{scratch}/texts").collect()) == ["awful, day", "good day"]
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/texts").collect()) == ["good day", "so, awful day"]
