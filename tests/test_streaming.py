@@ -156,3 +156,16 @@ def test_state_partitions_are_scoped_to_the_query(spark, sf001, scratch):
     state_parts = [d for d in os.listdir(os.path.join(ck, "state", "0")) if d.isdigit()]
     assert sorted(state_parts) == ["0", "1", "2"]
     assert rows(latest_by_key(read_batches(spark, changes), ["window_start", "level"])) == rows(L.level_counts_per_minute(lines))
+
+
+def test_trending_prints_top_rows_and_distinct_counts(spark, data_root, scratch):
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "post_lines")
+    shown = []
+    changes, ck = f"{scratch}/changes", f"{scratch}/ck"
+    SP.run_trending(stream_parquet(spark, os.path.join(data_root, "sf0.001", "post_lines.parquet"), lines.schema), changes, ck,
+                    trigger_seconds=None, show=shown.append)
+    tops = sorted((r["window_start"], r["rank"], r["count"]) for r in shown if "rank" in r.asDict())
+    want = sorted((r["window_start"], r["rank"], r["count"]) for r in SP.top_tags(SP.current_counts(spark, changes)).collect())
+    assert tops == want
+    distinct = {r["window_start"]: r["tags"] for r in shown if "tags" in r.asDict()}
+    assert distinct == {r["window_start"]: r["c"] for r in SP.current_counts(spark, changes).groupBy("window_start").agg(F.count("*").alias("c")).collect()}
