@@ -83,10 +83,12 @@ def run_log_tail(
     rows = lines.filter(keyword_match("line", keyword)).select("line_id", "file_name", "line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # printed and written twice
         if show:
             batch.show(20, truncate=False)
         write_batch_text(batch.select("line"), f"{out}/text", batch_id)
         write_batch(batch, f"{out}/rows", batch_id)
+        batch.unpersist()
 
     return run(rows.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
 

@@ -79,9 +79,11 @@ def top_tags(counts: DataFrame, k: int = TREND_K) -> DataFrame:
 def _trend_handler(changes: str, k: int, show):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(DAY_COL, F.to_date("window_start"))
-        write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
         if show is None:
+            write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
             return
+        batch = batch.persist()  # written, then read again for the report
+        write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
         spark = batch.sparkSession
         touched = [r[0] for r in batch.select("window_start").distinct().collect()]  # windows open in this batch
         days = sorted({t.date() for t in touched})
@@ -91,6 +93,7 @@ def _trend_handler(changes: str, k: int, show):
             show(row)
         for row in current.groupBy("window_start").agg(F.count(F.lit(1)).alias("tags")).collect():
             show(row)
+        batch.unpersist()
 
     return handle
 
@@ -173,8 +176,11 @@ def run_post_text(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if show:
+            batch = batch.persist()  # printed, then written
             batch.show(20, truncate=False)
         write_batch(batch, out, batch_id)
+        if show:
+            batch.unpersist()
 
     return run(rows.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
 
