@@ -127,24 +127,38 @@ def preview_stream(stream: DataFrame, checkpoint: str, rows: int = 20, trigger_s
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State kept in RocksDB on local disk (with changelog checkpoints) instead
+# of on the JVM heap; suited to large keyed state.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(start_fn, state_partitions: int | None = None):
-    """Call ``start_fn`` with ``state_partitions`` shuffle partitions in effect.
+def start(start_fn, state_partitions: int | None = None, state_provider: str | None = None):
+    """Call ``start_fn`` with the given state partition count and provider in effect.
 
-    A stateful query keeps the partition count it first started with for
-    the life of its checkpoint; this sizes it for the job without changing
-    the session's setting for anything else.
+    A stateful query keeps the partition count and provider it first
+    started with for the life of its checkpoint; this sets them for the job
+    without changing the session's settings for anything else.
     """
-    if not state_partitions:
+    wanted = {}
+    if state_partitions:
+        wanted[SHUFFLE_PARTITIONS] = str(state_partitions)
+    if state_provider:
+        wanted[STATE_PROVIDER] = state_provider
+    if not wanted:
         return start_fn()
     spark = SparkSession.active()
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         return start_fn()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def run(
@@ -152,18 +166,22 @@ def run(
     checkpoint: str,
     trigger_seconds: int | None = None,
     state_partitions: int | None = None,
+    state_provider: str | None = None,
 ) -> StreamingQuery:
     """Start a stream with a checkpoint.
 
     With ``trigger_seconds`` it runs a micro-batch at that interval until
     stopped; without, it processes everything available in as many batches
     as the source limits allow and stops (a replay or catch-up run).
-    ``state_partitions`` sizes the state of a new stateful query (see
-    ``start``); a restarted query keeps the count in its checkpoint.
+    ``state_partitions`` and ``state_provider`` configure the state of a new
+    stateful query (see ``start``); a restarted query keeps what its
+    checkpoint records.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if trigger_seconds:
-        return start(lambda: w.trigger(processingTime=f"{trigger_seconds} seconds").start(), state_partitions)
-    query = start(lambda: w.trigger(availableNow=True).start(), state_partitions)
+        return start(
+            lambda: w.trigger(processingTime=f"{trigger_seconds} seconds").start(), state_partitions, state_provider
+        )
+    query = start(lambda: w.trigger(availableNow=True).start(), state_partitions, state_provider)
     query.awaitTermination()
     return query

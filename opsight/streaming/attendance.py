@@ -16,7 +16,7 @@ from opsight.plans.attendance import (
     read_attendance,
 )
 from opsight.session import run_dir, table_path, use_utc
-from opsight.sinks.streams import run, upsert_partitions
+from opsight.sinks.streams import ROCKSDB_PROVIDER, run, upsert_partitions
 from opsight.sources.batch import read_table
 from opsight.sources.streams import stream_table
 
@@ -29,6 +29,7 @@ def run_attendance_stream(
     checkpoint: str,
     trigger_seconds: int | None = 60,
     state_partitions: int | None = None,
+    state_provider: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
     """Keep the attendance table current as swipe lines stream in.
 
@@ -36,8 +37,8 @@ def run_attendance_stream(
     re-read each micro-batch) update a running first-entry/last-exit
     aggregate per employee and day held in the state store. Swipes may
     arrive weeks late, so no watermark drops them; the state holds one
-    small entry per employee-day, the size of the table itself, and should
-    use the RocksDB state store provider on large deployments. Each
+    small entry per employee-day, the size of the table itself, so it is
+    kept in the RocksDB state store by default rather than on the heap. Each
     micro-batch upserts the changed employee-days into the day-partitioned
     table, rewriting only the touched days, so a late swipe changes its
     row instead of adding one.
@@ -52,7 +53,7 @@ def run_attendance_stream(
         upsert_partitions(batch.sparkSession, rows, table, ["entrydate", "empid"], "entrydate", f"{table}_staging/{batch_id}")
 
     writer = agg.writeStream.outputMode("update").foreachBatch(handle)
-    return run(writer, checkpoint, trigger_seconds, state_partitions)
+    return run(writer, checkpoint, trigger_seconds, state_partitions, state_provider)
 
 
 def attendance_stream(spark: SparkSession, data_dir: str) -> DataFrame:

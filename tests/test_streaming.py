@@ -84,6 +84,8 @@ def test_attendance_stream_equals_backfill(spark, sf001, scratch):
     want = rows(A.attendance(A.swipe_rows(swipe_lines), A.eligible_employees(roster)))
     assert got == want
     assert A.read_attendance(spark, table).groupBy("entrydate", "empid").count().filter("count > 1").count() == 0
+    with open(os.path.join(ck, "offsets", "0"), encoding="utf-8") as fh:
+        assert "RocksDBStateStoreProvider" in fh.read()  # the state store the checkpoint was started with
 
 
 def test_post_ingest_stream_keeps_first_delivery(spark, sf001, scratch):
