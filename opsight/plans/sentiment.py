@@ -7,7 +7,7 @@ words found in a word-weight lexicon.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions.render import text_value_line
@@ -120,15 +120,16 @@ def polarity_counts(labelled: DataFrame) -> DataFrame:
 
 
 def run_post_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, show=print) -> DataFrame:
-    """Export ``text,score`` lines (UTF-8) and report the number of English posts.
+    """Report the number of English posts and export ``text,score`` lines (UTF-8).
 
-    The count is observed while the export runs, so the posts are read once.
+    The count is a separate small aggregate; an ``Observation`` on the export
+    would save that pass, but in this Spark version it leaves the session
+    unable to ship fitted MLlib models to tasks afterwards.
     """
     scored = post_scores(posts, lexicon)
-    seen = Observation("english_posts")
+    show(f"english posts: {english_posts(posts, with_text=False).count()}")
     lines = scored.select(text_value_line(F.coalesce("text", F.lit("")), "score").alias("value"))
-    lines.observe(seen, F.count(F.lit(1)).alias("posts")).write.mode("errorifexists").text(out_path)
-    show(f"english posts: {seen.get['posts']}")
+    lines.write.mode("errorifexists").text(out_path)
     return scored
 
 
