@@ -41,8 +41,14 @@ def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").text(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows written by ``write_batch`` (with their ``batch_id``)."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows written by ``write_batch`` (with their ``batch_id``).
+
+    With a ``schema`` (DDL, ``batch_id`` included) a log that no batch has
+    written to yet reads as empty instead of failing.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

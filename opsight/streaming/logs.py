@@ -25,6 +25,11 @@ from opsight.sources.streams import stream_table
 
 WATERMARK = "65 minutes"
 SEARCH_METRICS = "log_search"
+# Layouts of the batch-keyed outputs, so empty outputs read as empty tables.
+LINES_SCHEMA = "line_id bigint, line string, batch_id bigint"
+COUNTS_SCHEMA = "level_lines bigint, matched bigint, rejected bigint, batch_id bigint"
+TAIL_SCHEMA = "line_id bigint, file_name string, line string, batch_id bigint"
+LEVEL_SCHEMA = "window_start timestamp, level string, lines bigint, batch_id bigint"
 
 
 def run_log_search(
@@ -121,18 +126,18 @@ def _search(spark: SparkSession, data_dir: str) -> str:
 
 
 def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_batches(spark, f"{_search(spark, data_dir)}/matches").drop(BATCH_COL)
+    return read_batches(spark, f"{_search(spark, data_dir)}/matches", LINES_SCHEMA).drop(BATCH_COL)
 
 
 def log_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = read_batches(spark, f"{_search(spark, data_dir)}/batch_counts")
+    counts = read_batches(spark, f"{_search(spark, data_dir)}/batch_counts", COUNTS_SCHEMA)
     return counts.select(BATCH_COL, "level_lines", "matched", "rejected")
 
 
 def log_tail(spark: SparkSession, data_dir: str, keyword: str = "info") -> DataFrame:
     base = run_dir(spark, "log_tail")
     run_log_tail(_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", keyword, trigger_seconds=None, show=False)
-    return read_batches(spark, f"{base}/out/rows").drop(BATCH_COL)
+    return read_batches(spark, f"{base}/out/rows", TAIL_SCHEMA).drop(BATCH_COL)
 
 
 def log_level_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +146,4 @@ def log_level_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
         _source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
         state_partitions=spark.sparkContext.defaultParallelism,
     )
-    return latest_by_key(read_batches(spark, f"{base}/changes"), ["window_start", "level"])
+    return latest_by_key(read_batches(spark, f"{base}/changes", LEVEL_SCHEMA), ["window_start", "level"])

@@ -39,6 +39,14 @@ WATERMARK = "65 minutes"
 DAY_COL = "window_day"
 TUMBLING = "60 seconds"
 TREND_K = 20
+# Layouts of the batch-keyed outputs, so empty outputs read as empty tables.
+TREND_SCHEMA = "window_start timestamp, tag string, count bigint, window_day date, batch_id bigint"
+SKETCH_SCHEMA = "window_start timestamp, top array<struct<item: string, count: bigint>>, tags bigint, batch_id bigint"
+TEXT_SCHEMA = "line_id bigint, text string, batch_id bigint"
+POSTS_SCHEMA = (
+    "post_id bigint, created_at timestamp, lang string, text string, user_id bigint, "
+    "hashtags array<string>, received_at timestamp, line_id bigint, batch_id bigint"
+)
 
 
 def trend_tags(lines: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def run_trending(
 
 def current_counts(spark: SparkSession, changes: str) -> DataFrame:
     """The current count of every (window, tag) in a trend change log."""
-    return latest_by_key(read_batches(spark, changes), ["window_start", "tag"]).drop(DAY_COL)
+    return latest_by_key(read_batches(spark, changes, TREND_SCHEMA), ["window_start", "tag"]).drop(DAY_COL)
 
 
 def run_trending_sketch(
@@ -258,7 +266,7 @@ def _sketches(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     base = run_dir(spark, job)
     run_trending_sketch(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
                         state_partitions=_parallelism(spark))
-    return latest_by_key(read_batches(spark, f"{base}/changes"), ["window_start"])
+    return latest_by_key(read_batches(spark, f"{base}/changes", SKETCH_SCHEMA), ["window_start"])
 
 
 def trending_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,10 +292,10 @@ def hashtag_ingest(spark: SparkSession, data_dir: str, database: str = "social")
 def post_stream_text(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ()) -> DataFrame:
     base = run_dir(spark, "post_stream_text")
     run_post_text(_replay_source(spark, data_dir), keywords, f"{base}/out", f"{base}/checkpoint", trigger_seconds=None, show=False)
-    return read_batches(spark, f"{base}/out").drop(BATCH_COL)
+    return read_batches(spark, f"{base}/out", TEXT_SCHEMA).drop(BATCH_COL)
 
 
 def post_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "post_ingest")
     run_post_ingest(_replay_source(spark, data_dir), f"{base}/posts", f"{base}/quarantine", f"{base}/checkpoint", trigger_seconds=None)
-    return read_batches(spark, f"{base}/posts").drop(BATCH_COL)
+    return read_batches(spark, f"{base}/posts", POSTS_SCHEMA).drop(BATCH_COL)

@@ -171,3 +171,11 @@ def test_trending_prints_top_rows_and_distinct_counts(spark, data_root, scratch)
     assert tops == want
     distinct = {r["window_start"]: r["tags"] for r in shown if "tags" in r.asDict()}
     assert distinct == {r["window_start"]: r["c"] for r in SP.current_counts(spark, changes).groupBy("window_start").agg(F.count("*").alias("c")).collect()}
+
+
+def test_empty_outputs_read_as_empty_tables(spark, scratch):
+    from opsight.sinks.streams import read_batches as rb
+    from opsight.streaming.logs import LINES_SCHEMA
+
+    df = rb(spark, f"{scratch}/never_written", LINES_SCHEMA)
+    assert df.count() == 0 and df.columns == ["line_id", "line", "batch_id"]
