@@ -295,6 +295,25 @@ def write_attendance(att: DataFrame, path: str, replace_days: bool = False) -> N
     writer.parquet(path)
 
 
+def write_attendance_table(spark: SparkSession, att: DataFrame, table: str, replace_days: bool = False) -> None:
+    """Write attendance rows to a catalog table partitioned by day.
+
+    The table is created on first use with the day as its last column, as
+    ``INSERT INTO`` matches columns by position. Later writes append, or with
+    ``replace_days`` overwrite only the days present in ``att``.
+    """
+    ordered = att.select("empid", "indate", "outdate", "duration", "entrydate")
+    if not spark.catalog.tableExists(table):
+        ordered.write.format("parquet").partitionBy("entrydate").saveAsTable(table)
+        return
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=replace_days)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def read_attendance(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ATTENDANCE_COLUMNS)
 

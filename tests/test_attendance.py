@@ -197,3 +197,19 @@ def test_daily_job_over_dated_text_files(spark, scratch):
     ros = roster(spark, [HEADER, roster_line(10)])
     got = rows(A.daily_attendance_from_files(spark, scratch, ros, dt.date(2024, 4, 1)), "entrydate", "empid", "duration")
     assert got == [(dt.date(2024, 3, 31), 10, 480.0)]
+
+
+def test_catalog_table_append_and_day_rerun(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS test_hr LOCATION '{scratch}/test_hr.db'")
+    table = "test_hr.attendance"
+    day1 = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), 10, dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 1, 10), 60.0)],
+        "entrydate date, empid long, indate timestamp, outdate timestamp, duration double",
+    )
+    day2 = day1.withColumn("entrydate", F.lit(dt.date(2024, 3, 2)))
+    A.write_attendance_table(spark, day1, table)
+    A.write_attendance_table(spark, day2, table)
+    A.write_attendance_table(spark, day2.withColumn("duration", F.lit(5.0)), table, replace_days=True)
+    got = rows(spark.table(table), "entrydate", "empid", "duration")
+    assert got == [(dt.date(2024, 3, 1), 10, 60.0), (dt.date(2024, 3, 2), 10, 5.0)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
