@@ -31,7 +31,7 @@ from opsight.operators.aggregates import first_in_last_out
 from opsight.operators.filters import drop_header, exclude_values
 from opsight.operators.joins import keep_members
 from opsight.session import run_dir, use_utc
-from opsight.sources.batch import read_dated_files, read_table
+from opsight.sources.batch import read_dated_files, read_numbered_lines, read_table
 
 # Roster values that make an employee ineligible for attendance.
 EXCLUDED_DEPTS = ("Inside Sales", "Agency Staff")
@@ -295,6 +295,17 @@ def write_attendance(att: DataFrame, path: str, replace_days: bool = False) -> N
     writer.parquet(path)
 
 
+def run_daily_from_files(
+    spark: SparkSession, swipe_root: str, roster_path: str, run_date: dt.date, table: str, rerun: bool = False,
+    prefix: str = "gate",
+) -> None:
+    """The daily job over files: swipes under ``swipe_root/yyyy/MM/``, the roster CSV, a catalog table."""
+    use_utc(spark)
+    roster_lines = read_numbered_lines(spark, roster_path)
+    att = daily_attendance_from_files(spark, swipe_root, roster_lines, run_date, prefix)
+    write_attendance_table(spark, att, table, replace_days=rerun)
+
+
 def write_attendance_table(spark: SparkSession, att: DataFrame, table: str, replace_days: bool = False) -> None:
     """Write attendance rows to a catalog table partitioned by day.
 

@@ -31,6 +31,15 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths))
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines with an increasing ``line_no`` in file order (column ``line``).
+
+    The numbers are not consecutive, but they grow along each file and from
+    one file split to the next, so the first line has the lowest number.
+    """
+    return read_lines(spark, paths).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
 def read_compressed(spark: SparkSession, paths: str | Sequence[str], partitions: int | None = None) -> DataFrame:
     """Lines of gzip-compressed text, optionally spread over ``partitions`` tasks.
 

@@ -213,3 +213,22 @@ def test_catalog_table_append_and_day_rerun(spark, scratch):
     got = rows(spark.table(table), "entrydate", "empid", "duration")
     assert got == [(dt.date(2024, 3, 1), 10, 60.0), (dt.date(2024, 3, 2), 10, 5.0)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_daily_job_from_files_into_a_catalog_table(spark, scratch):
+    import os
+
+    def put(rel, text):
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    # Made-up roster export and badge-reader files for the test.
+    put("roster.csv", "\n".join([HEADER, roster_line(10), HEADER.upper(), roster_line(11, dept="Agency Staff")]) + "\n")
+    put("swipes/2024/03/gate-2024-03-14-0.csv", "1,R,g,10,2024-03-14 08:00:00.000,in\n2,R,g,11,2024-03-14 08:00:00.000,in\n")
+    put("swipes/2024/03/gate-2024-03-15-0.csv", "3,R,g,10,2024-03-14 16:30:00.000,out\n4,R,g,11,2024-03-14 16:00:00.000,out\n")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS test_files LOCATION '{scratch}/test_files.db'")
+    A.run_daily_from_files(spark, f"{scratch}/swipes", f"{scratch}/roster.csv", dt.date(2024, 3, 15), "test_files.attendance")
+    got = rows(spark.table("test_files.attendance"), "entrydate", "empid", "duration")
+    assert got == [(dt.date(2024, 3, 14), 10, 510.0)]
