@@ -161,14 +161,14 @@ def carrier_delay_causes(lines: DataFrame) -> DataFrame:
 def run_delay_totals(records: DataFrame, show=print) -> DataFrame:
     """Report the distinct key count and ten rows of the totals; return the totals.
 
-    The totals have one row per key, so they are computed once and kept
-    while they give both the key count and the ten rows.
+    The totals have one row per key, so they are computed once and cached;
+    they give the key count and the ten rows, and the returned frame is
+    still cached (call ``unpersist`` when done with it).
     """
     totals = delay_totals(records).persist()
     show(f"distinct flight numbers: {totals.count()}")
     for row in first_rows(totals).collect():  # ten rows
         show(row)
-    totals.unpersist()
     return totals
 
 
