@@ -17,10 +17,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for stream checkpoints, stored models and job tables.
 
-    Stream checkpoints, stored models and job tables live below it so that
-    they survive the loss of any executor. Raises if the session has none.
+    It is the folder named by ``spark.checkpoint.dir`` (or the streaming
+    checkpoint location). Without either, jobs fall back to a folder in the
+    session's warehouse directory, the storage every executor already
+    shares for tables.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -28,9 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_opsight_work"
     return root.rstrip("/")
 
 
