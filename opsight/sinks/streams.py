@@ -61,6 +61,48 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", BATCH_COL)
 
 
+UPTO_COL = "upto"
+
+
+def compact(spark: SparkSession, changes: str, keys: Sequence[str], base: str, schema: str | None = None) -> int | None:
+    """Fold a change log into a snapshot of the newest row per key.
+
+    The snapshot is written to ``base/upto=N`` where N is the last batch it
+    covers; nothing is deleted. Readers then combine the newest snapshot
+    with the batches after it (``read_current``), so their cost no longer
+    grows with the whole history. Returns N, or None for an empty log.
+    """
+    log = read_batches(spark, changes, schema)
+    last = log.agg(F.max(BATCH_COL)).first()[0]
+    if last is None:
+        return None
+    if path_exists(spark, base):
+        log = read_current(spark, changes, keys, base, schema, keep_batch=True)
+    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
+    newest = log.filter(F.col(BATCH_COL) <= last).withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    newest.write.mode("errorifexists").parquet(f"{base}/{UPTO_COL}={last}")
+    return last
+
+
+def read_current(
+    spark: SparkSession,
+    changes: str,
+    keys: Sequence[str],
+    base: str | None = None,
+    schema: str | None = None,
+    keep_batch: bool = False,
+) -> DataFrame:
+    """The newest row per key: the latest snapshot (if any) plus later batches of the log."""
+    log = read_batches(spark, changes, schema)
+    if base is not None and path_exists(spark, base):
+        upto = spark.read.parquet(base).agg(F.max(UPTO_COL)).first()[0]
+        snapshot = spark.read.parquet(f"{base}/{UPTO_COL}={upto}")
+        log = snapshot.unionByName(log.filter(F.col(BATCH_COL) > upto))
+    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
+    newest = log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    return newest if keep_batch else newest.drop(BATCH_COL)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("parquet").load(path).schema

@@ -179,3 +179,17 @@ def test_empty_outputs_read_as_empty_tables(spark, scratch):
 
     df = rb(spark, f"{scratch}/never_written", LINES_SCHEMA)
     assert df.count() == 0 and df.columns == ["line_id", "line", "batch_id"]
+
+
+def test_compacted_log_reads_like_the_full_log(spark, scratch):
+    from opsight.sinks.streams import compact, read_current, write_batch
+
+    log, base = f"{scratch}/log", f"{scratch}/base"
+    schema = "k string, v long, batch_id bigint"
+    for batch, data in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)]]):
+        write_batch(spark.createDataFrame(data, "k string, v long"), log, batch)
+        if batch == 1:
+            assert compact(spark, log, ["k"], base, schema) == 1
+    assert rows(read_current(spark, log, ["k"], base, schema)) == [("a", 2), ("b", 7), ("c", 5)]
+    assert compact(spark, log, ["k"], base, schema) == 3
+    assert rows(read_current(spark, log, ["k"], base, schema)) == rows(latest_by_key(read_batches(spark, log), ["k"]))
