@@ -7,7 +7,7 @@ same post may be delivered twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,9 +188,21 @@ def run_post_search(
         args={"kw": keyword},
     )
     matches.select(bracket_line("text").alias("value")).write.mode("errorifexists").text(out_path)
-    show(search_funnel(posts, keyword).first())
-    for row in texts_by_lang(posts).collect():  # one row per language value
-        show(row)
+    # One pass gives the per-language counts and, summed over them, the funnel.
+    eng = english(exact=True)
+    per_lang = posts.groupBy("lang").agg(
+        F.count("text").alias("texts"),
+        F.count(F.lit(1)).alias("_total"),
+        F.count_if(eng).alias("_english"),
+        F.count_if(eng & keyword_match("text", keyword, ignore_case=False)).alias("_matching"),
+    ).collect()  # one row per language value
+    show(Row(
+        total=sum(r["_total"] for r in per_lang),
+        english=sum(r["_english"] for r in per_lang),
+        matching=sum(r["_matching"] for r in per_lang),
+    ))
+    for r in per_lang:
+        show(Row(lang=r["lang"], texts=r["texts"]))
     return matches
 
 

@@ -52,3 +52,13 @@ def test_post_exports(spark, scratch):
     assert sorted(r[0] for r in spark.read.text(f"{scratch}/scores").collect()) == ["Great delay, great crew.,4", "bad delay,0"]
     labelled = SE.run_keyword_sentiment(posts, lex, f"{scratch}/kw", "DELAY", show=shown.append)
     assert rows(labelled, "line_id", "polarity") == [(0, "positive"), (1, "negative")]
+
+
+def test_post_search_report_counts(spark, scratch):
+    # Invented feed lines for the test.
+    items = [json.dumps({"id": 1, "lang": "en", "text": "a delay"}), json.dumps({"id": 2, "lang": "EN", "text": "delay"}), "junk"]
+    feed = spark.createDataFrame([(i, None, j) for i, j in enumerate(items)], "line_id long, received_at timestamp, json string")
+    shown = []
+    P.run_post_search(spark, P.parse_posts(feed), f"{scratch}/s", "delay", show=shown.append)
+    assert shown[0].asDict() == {"total": 3, "english": 1, "matching": 1}
+    assert {r["lang"]: r["texts"] for r in shown[1:]} == {"en": 1, "EN": 1, None: 0}
