@@ -134,8 +134,12 @@ def run_post_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, show
 
 
 def run_keyword_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, keyword: str = "delay", show=print) -> DataFrame:
-    """Print the count of each polarity and export the scored texts."""
-    labelled = keyword_scores(post_scores(posts, lexicon), keyword)
+    """Print the count of each polarity and export the scored texts.
+
+    Only keyword matches remain, so they are cached once for the counts,
+    the export and the returned frame (call ``unpersist`` when done).
+    """
+    labelled = keyword_scores(post_scores(posts, lexicon), keyword).persist()
     show(polarity_counts(labelled).first())
     labelled.select(text_value_line("text", "score").alias("value")).write.mode("errorifexists").text(out_path)
     return labelled
