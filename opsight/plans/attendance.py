@@ -287,7 +287,9 @@ def write_attendance(att: DataFrame, path: str, replace_days: bool = False) -> N
     overwrite), so rerunning a day never duplicates its rows and leaves
     every other day untouched.
     """
-    writer = att.select(*ATTENDANCE_COLUMNS).repartition("entrydate").write.partitionBy("entrydate")
+    # Rebalancing by day lets adaptive execution merge small days into one
+    # file and split a very busy day over several writers.
+    writer = att.select(*ATTENDANCE_COLUMNS).hint("rebalance", "entrydate").write.partitionBy("entrydate")
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

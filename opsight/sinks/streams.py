@@ -25,7 +25,7 @@ def write_batch(
     a window) so that readers can prune to the part of the log they need.
     """
     if partition_by:
-        df = df.repartition(*partition_by)  # one file per partition value, not one per task
+        df = df.hint("rebalance", *partition_by)  # few files per partition value; busy values are split
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -148,14 +148,15 @@ def upsert_partitions(
             updates.unpersist()
             return
         if not path_exists(spark, table):
-            updates.repartition(partition_col).write.partitionBy(partition_col).parquet(table)
+            updates.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(table)
             updates.unpersist()
             return
         current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-        # Clustering by partition value writes one file per touched partition.
-        merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        # Rebalancing by partition value writes few files per touched partition
+        # and splits a partition that holds a large share of the rows.
+        merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         updates.unpersist()
     columns = spark.read.parquet(table).columns
     (
