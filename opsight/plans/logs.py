@@ -112,6 +112,19 @@ def top_error_patterns(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("lines"), F.asc("pattern")], k).select("rank", "pattern", "lines")
 
 
+def error_rate_by_node(lines: DataFrame) -> DataFrame:
+    """Per node (``nodeN`` in the file name) and hour of event time: lines, ERROR lines and their share.
+
+    Lines need at least three tab-separated fields and a readable time.
+    """
+    rows_ = parsed_levels(lines).filter(F.col("event_ts").isNotNull())
+    per = rows_.groupBy(
+        F.regexp_extract("file_name", r"(node[0-9]+)", 1).alias("node"),
+        F.date_trunc("hour", "event_ts").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "ERROR").alias("errors"))
+    return per.withColumn("error_share", F.col("errors") / F.col("lines"))
+
+
 # (spark, data_dir) forms
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +148,9 @@ def log_level_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_counts_per_minute(_lines(spark, data_dir))
 
 
+def log_error_rate_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_rate_by_node(_lines(spark, data_dir))
+
+
 def log_error_messages_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_error_patterns(_lines(spark, data_dir))
