@@ -115,6 +115,30 @@ def fail_positions(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("fail_pos").isNotNull()).groupBy("fail_pos").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Daily activity columns (minutes per day), in file order.
+ACTIVITIES = FIELD_NAMES[9:]
+
+
+def cohort_vs_rest(parsed: DataFrame, gender: str = "male", ages=(20, 25), years: Sequence[int] = (2007, 2008)) -> DataFrame:
+    """Per activity, the cohort's average minutes next to all other fully parsed respondents'.
+
+    One aggregate over the parsed rows computes both sides; the result is
+    then unpivoted to one row per activity.
+    """
+    full = parsed.filter(F.col("fail_pos").isNull())
+    in_cohort = F.coalesce(
+        (F.lower("gender") == gender.lower()) & F.col("age").between(ages[0], ages[1]) & F.col("year").isin(list(years)),
+        F.lit(False),
+    )
+    aggs = []
+    for a in ACTIVITIES:
+        aggs.append(F.avg(F.when(in_cohort, F.col(a))).alias(f"c_{a}"))
+        aggs.append(F.avg(F.when(~in_cohort, F.col(a))).alias(f"r_{a}"))
+    wide = full.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(a).alias("activity"), F.col(f"c_{a}").alias("cohort_avg"), F.col(f"r_{a}").alias("rest_avg")) for a in ACTIVITIES])
+    return wide.select(F.inline(pairs))
+
+
 def run_sql(spark: SparkSession, parsed: DataFrame, statement: str, table: str = SURVEY_TABLE) -> DataFrame:
     """Run a caller's SQL statement against the parsed survey registered as ``table``."""
     parsed.createOrReplaceTempView(table)
@@ -189,5 +213,9 @@ def survey_minutes_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
     return minutes_medians(survey_parse(spark, data_dir))
 
 
+def survey_cohort_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_vs_rest(survey_parse(spark, data_dir))
+
+
 def survey_fail_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fail_positions(survey_parse(spark, data_dir))
