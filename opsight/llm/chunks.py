@@ -9,16 +9,18 @@ that texts are split only where it never joins characters into one token.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 # White space by Unicode's property and by Python's ``\s``, which adds 1C-1F.
 _SPACE = "\\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACE_THEN_BLANK = re.compile(f"[{_SPACE}] ")
 _BLANK_AFTER_TEXT = re.compile(f"(?<=[^{_SPACE}])(?= )")
+LONG_TEXT = 200_000  # characters encoded at once
 
 
 def split_between_words(text: str) -> list[str]:
@@ -26,26 +28,15 @@ def split_between_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-def split_before_blanks(text: str) -> list[str]:
-    """Words with the blank before them, for encoders that keep white space.
-
-    A cut comes before a blank whose left neighbour is not white space:
-    there a token always ends, whatever follows.
-    """
-    if "\0" in text or _SPACE_THEN_BLANK.search(text):
-        return _BLANK_AFTER_TEXT.split(text)
-    return text.replace(" ", "\0 ").split("\0")
-
-
 class ChunkEncoder:
     """Token ids of whole texts, with a bounded memory of distinct chunks.
 
-    ``encode`` maps a list of chunks to their ids; ``split`` cuts a text
-    into chunks. When more than ``most`` characters are remembered, the
+    ``encode`` maps a list of chunks to all their ids in one array and the
+    number of each chunk's; ``split`` cuts a text into chunks. When more than ``most`` characters are remembered, the
     memory starts afresh with the next batch, which costs time only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], split: Callable[[str], list[str]], most: int = 16_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Callable[[str], list[str]], most: int = 24_000_000):
         self._encode, self._split, self._most = encode, split, most
         self._forget()
 
@@ -57,9 +48,7 @@ class ChunkEncoder:
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        found = self._encode(chunks)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        flat, lengths = self._encode(chunks)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, flat])
@@ -95,22 +84,99 @@ class ChunkEncoder:
         return self.ids[at], sums[ends]
 
 
-def _from_library(vocabulary: bytes, split: Callable[[str], list[str]]) -> ChunkEncoder:
-    from tokenizers import Tokenizer
+def flat_ids(found: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+
+# How the word vocabulary cuts a chunk, for lower-case characters up to U+00FF.
+_LETTER, _NUMBER, _BLANKS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+_WORD_PART = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^{_BLANKS}{_LETTER}{_NUMBER}]+")
+
+
+class _WordVocabulary:
+    """Encodes chunks with a vocabulary file whose tokens never hold white space.
+
+    Chunks of characters up to U+00FF are cut here and encoded in one call,
+    by a library that is several times as fast for many short words. It
+    knows no word ends, so a zero byte stands for them. All other chunks,
+    those with a zero byte and those that may hold a special token go to
+    the vocabulary's own library.
+    """
 
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return ChunkEncoder(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], split)
+    END = "</w>"
+
+    def __init__(self, vocabulary: bytes):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self._own = Tokenizer.from_buffer(vocabulary)
+        special = set(self._own.get_added_tokens_decoder())
+        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [b for b in range(256) if b not in shown]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {}
+        for token, i in self._own.get_vocab().items():
+            if i not in special:
+                text = token.removesuffix(self.END)
+                ranks[bytes(byte_of[c] for c in text) + b"\0" * (text != token)] = i
+        self._fast = tiktoken.Encoding("words", pat_str="[^\\x00]+\\x00", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(max(ranks.values()) + 1, bool)
+        self._ends[[i for b, i in ranks.items() if len(b) > 1 and b.endswith(b"\0")]] = True
+
+    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        easy = [max(c, default="") <= "\xff" and "\0" not in c and "<|" not in c for c in chunks]
+        parts = [_WORD_PART.findall(c.lower()) if e else () for c, e in zip(chunks, easy)]
+        ids = np.array(self._fast.encode_ordinary("".join(w + "\0" for part in parts for w in part)), np.uint32)
+        ends = np.concatenate([[0], np.flatnonzero(self._ends[ids]) + 1])  # after each part of a word
+        lengths = np.diff(ends[np.cumsum([0, *map(len, parts)])])
+        if all(easy):
+            return ids, lengths
+        hard = [i for i, e in enumerate(easy) if not e]
+        other, other_lengths = flat_ids([e.ids for e in self._own.encode_batch_fast([chunks[i] for i in hard], add_special_tokens=False)])
+        before = np.cumsum(lengths)[hard]
+        lengths[hard] = other_lengths
+        return np.insert(ids, np.repeat(before, other_lengths), other), lengths
 
 
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: bytes) -> ChunkEncoder:
     """Encoder for a vocabulary file whose tokens never hold white space."""
-    return _from_library(vocabulary, split_between_words)
+    return ChunkEncoder(_WordVocabulary(vocabulary), split_between_words)
+
+
+# How the byte-level vocabulary cuts a text before it joins bytes into tokens.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+
+class ByteEncoder:
+    """Token ids of whole texts by a file of byte-level ranks, the end-of-text string as one token."""
+
+    def __init__(self, ranks: bytes):
+        import tiktoken
+
+        own = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self._library = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=own, special_tokens={END_OF_TEXT: len(own)})
+
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and for each text the place after its last id, from 0."""
+        ids, lengths = flat_ids([self._encode(t) for t in texts])
+        return ids, np.concatenate([[0], np.cumsum(lengths)])
+
+    def _encode(self, text: str) -> list[int]:
+        if len(text) <= LONG_TEXT:
+            return self._library.encode(text, allowed_special="all")
+        ids: list[int] = []
+        start = 0
+        while start < len(text):  # cut where a token ends in any case
+            cut = _BLANK_AFTER_TEXT.search(text, start + LONG_TEXT)
+            end = cut.start() if cut else len(text)
+            ids += self._library.encode(text[start:end], allowed_special="all")
+            start = end
+        return ids
 
 
 @lru_cache(maxsize=1)
-def byte_encoder(vocabulary: bytes) -> ChunkEncoder:
-    """Encoder for a byte-level vocabulary file whose words start with their blank."""
-    return _from_library(vocabulary, split_before_blanks)
+def byte_encoder(ranks: bytes) -> ByteEncoder:
+    return ByteEncoder(ranks)

@@ -29,7 +29,7 @@ from opsight.llm.texts import by_bytes, ids_and_texts, read_documents
 from opsight.llm.token_counts import vocabulary_file
 from opsight.session import run_dir
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 _NUMBER_BITS = 40  # pieces of one length are numbered below 2 ** 40
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 

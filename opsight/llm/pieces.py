@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from opsight.llm.chunks import ChunkEncoder
+from opsight.llm.chunks import ChunkEncoder, flat_ids
 from opsight.llm.texts import by_bytes, ids_and_texts, read_documents
 from opsight.llm.token_counts import vocabulary_file
 
@@ -79,7 +79,7 @@ class PieceEncoder:
         split = (lambda text: [text]) if whole or marked or not spec.escape_whitespaces or proto.trainer_spec.model_type != 2 else self._words
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces = b"", False, False, False
         plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.chunks = ChunkEncoder(lambda chunks: plain.encode(chunks, num_threads=1), split)
+        self.chunks = ChunkEncoder(lambda chunks: flat_ids(plain.encode(chunks, num_threads=1)), split)
         self._plain, self._sizes = plain, {}
 
     @staticmethod
