@@ -26,8 +26,7 @@ RATES = {
     "symbols": F.try_divide("n_symbols", "word_chars"),
     "repeated lines": F.try_divide("n_dup_lines", "n_lines"),
     "repeated words": F.try_divide("n_repeat_words", "n_words"),
-    "capitals": F.try_divide("n_capitals", "word_chars"),
-    "exclamations": F.try_divide("n_exclamations", "n_words"),
+    "stuttered words": F.try_divide("n_stuttered", "n_words"),
 }
 CUTOFFS = [0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03]
 
@@ -65,34 +64,33 @@ def text_counts(text: Column) -> Column:
     """A struct of the counts that the rules use. Null and empty texts have zeros.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line;
-    ``word_chars`` counts the characters of all words.
+    ``word_chars`` counts the characters of all words, ``n_stuttered`` the
+    words that equal the one before.
     """
     text = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(text, F.lit(_BLANKS))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != "")
 
-    def found(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
-
     from_words = _let(
         words,
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
+            F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).cast("long").alias("n_stuttered"),
         ),
     )
     from_lines = _let(
         lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     )
-    others = F.struct(found("#*$%&|<>").alias("n_symbols"), found("\\\\p{Lu}").alias("n_capitals"), found("!").alias("n_exclamations"))
-    return F.struct(from_words.alias("w"), from_lines.alias("l"), others.alias("o"))
+    symbols = F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long")
+    return F.struct(from_words.alias("w"), from_lines.alias("l"), symbols.alias("n_symbols"))
 
 
 def with_counts(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the counts of ``text_counts`` as columns."""
-    return docs.select(*keep, text_counts(F.col("text")).alias("counts")).select(*keep, "counts.w.*", "counts.l.*", "counts.o.*")
+    return docs.select(*keep, text_counts(F.col("text")).alias("counts")).select(*keep, "counts.w.*", "counts.l.*", "counts.n_symbols")
 
 
 def base_failed() -> Column:
@@ -160,7 +158,7 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = spark.read.parquet(stored)
     cutoffs = safe_cutoffs(counted, spark.read.parquet(table_path(data_dir, "labels")))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judge(counted, cutoffs).select(*base, "n_lines", "n_capitals", "n_exclamations")
+    return judge(counted, cutoffs).select(*base, "n_lines", "n_stuttered")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
