@@ -15,16 +15,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from opsight.llm.chunks import ChunkEncoder
 from opsight.llm.components import connected_components
 from opsight.llm.texts import by_bytes, ids_and_texts, read_documents, run_count
 from opsight.session import run_dir
@@ -33,30 +31,50 @@ WORDS = 5
 LIKENESS = 80  # per cent
 _RARITY_BITS = 17  # n-grams are counted in 2 ** 17 slots by hash; the counts only order them
 _PARTS = 32
+_BATCH = 1 << 20  # bytes of text hashed at once
 HOT = 20_000  # sets with an n-gram that one task looks after
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WORDS)], np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _words() -> ChunkEncoder:
-    """Two 32-bit halves of a hash for each word; words part at ASCII white space, A-Z in lower case."""
-
-    def hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        joined = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in words)
-        return np.frombuffer(joined, np.uint32), np.full(len(words), 2)
-
-    return ChunkEncoder(hashes, lambda text: text.encode().lower().split())
-
-
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ h >> np.uint64(32)
 
 
-def shingles(texts: list[str]) -> list[np.ndarray]:
-    """The distinct word n-grams of each text as ascending 64-bit hashes; shorter texts are one n-gram, blank ones none."""
-    halves, ends = _words().encode(texts)
-    words, ends, out = np.ascontiguousarray(halves).view(np.uint64), ends // 2, []
+# A random number for each byte, the same for A-Z as for a-z, and the bytes that part words.
+_BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of the texts in turn, and for each text the place after its last word, from 0."""
+    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    solid = ~_BLANK[data]
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    heads = offsets[:-1][np.diff(offsets) > 0]
+    first[heads] = solid[heads]
+    ends = np.concatenate([[0], np.cumsum(first)])[offsets]
+    starts = np.flatnonzero(first[solid])
+    if not len(starts):
+        return np.zeros(0, np.uint64), ends
+    size = int(solid.sum())
+    within = np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
+    powers = np.multiply.accumulate(np.full(int(within.max()) + 1, _FACTORS[0]))
+    return _mix(np.add.reduceat(_BYTES[data[solid]] * powers[within], starts)), ends
+
+
+def shingles(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct word n-grams of each text as ascending 64-bit hashes; shorter texts are one n-gram, blank ones none.
+
+    Words part at ASCII white space, and A-Z count as a-z.
+    """
+    words, ends = _words(texts)
+    out = []
     if len(words) >= WORDS:
         grams = _mix(sum(words[i : len(words) - WORDS + 1 + i] * _FACTORS[i] for i in range(WORDS)))
     for a, b in zip(ends.tolist(), ends[1:].tolist()):
@@ -67,6 +85,11 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays or [np.zeros(0, kind)]).view(kind)))
+
+
 def _node(grams: np.ndarray) -> int:
     """A number for a set of n-grams; equal sets have equal ones."""
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -86,8 +109,8 @@ def describe(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, slots = ["doc_id", "node", "size", "parts", "slot", "times"], np.zeros(1 << _RARITY_BITS, np.int64)
-        for batch in by_bytes(batches):
-            sets = shingles(batch.column("text").to_pylist())
+        for batch in by_bytes(batches, _BATCH):
+            sets = shingles(batch.column("text"))
             slots += np.bincount(_rarity_slot(np.concatenate(sets)), minlength=len(slots))
             parts = [np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=_PARTS).astype("<u4").tobytes() for g in sets]
             none = pa.nulls(len(sets), pa.int64())
@@ -111,11 +134,11 @@ def prefixes(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, deals = shared.value
-        for batch in by_bytes(batches):
-            sets = [g for g in shingles(batch.column("text").to_pylist()) if len(g)]
+        for batch in by_bytes(batches, _BATCH):
+            sets = [g for g in shingles(batch.column("text")) if len(g)]
             first = [g[np.argsort(rarity[_rarity_slot(g)], kind="stable")[: len(g) - -(-len(g) * LIKENESS // 100) + 1]] for g in sets]
             columns = [pa.array([_node(g) for g in sets], pa.int64()), pa.array([len(g) for g in sets], pa.int64())]
-            lists = [pa.array([f.view(np.int64) for f in first], pa.list_(pa.int64())), pa.array([deals[_rarity_slot(f)] for f in first], pa.list_(pa.int64()))]
+            lists = [_lists(first, np.int64), _lists([deals[_rarity_slot(f)] for f in first], np.int64)]
             yield pa.RecordBatch.from_arrays([*columns, *lists], ["node", "size", "grams", "deals"])
 
     found = ids_and_texts(docs).mapInArrow(rows, "node long, size long, grams array<long>, deals array<long>")
@@ -194,9 +217,9 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, left = None, None
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, _BATCH):
             found = []
-            for a, b, grams in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), shingles(batch.column("text").to_pylist())):
+            for a, b, grams in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), shingles(batch.column("text"))):
                 if b is None:
                     if _node(grams) == a:
                         key, left = a, grams
@@ -238,9 +261,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     grouped = shared.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most").select("gram")
-    rest = stored(grouped.join(apart, "gram"), "apart")
-    left, right = (rest.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "root"))) for side in "ab")
-    between = left.join(right, "gram").filter("node_a < node_b and root_a <> root_b")
+    # Where two sets also share the n-gram before, the pair has been found there.
+    before = F.lag("gram").over(Window.partitionBy("node").orderBy("place"))
+    rest = stored(grouped.join(apart, "gram").withColumn("before", before), "apart")
+    left, right = (rest.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "root", "before"))) for side in "ab")
+    between = left.join(right, "gram").filter("node_a < node_b and root_a <> root_b and (before_a <> before_b or before_a is null or before_b is null)")
     between = between.filter(_possible(*(F.col(f"{c}_{side}") for side in "ab" for c in ("size", "place")))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     tried = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = stored(_verified(_alike_parts(between.join(tried, ["a", "b"], "left_anti"), nodes), docs), "second_links")
