@@ -36,7 +36,7 @@ class ChunkEncoder:
     memory starts afresh with the next batch, which costs time only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Callable[[str], list[str]], most: int = 24_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Callable[[str], list[str]], most: int = 8_000_000):
         self._encode, self._split, self._most = encode, split, most
         self._forget()
 
@@ -139,6 +139,13 @@ class _WordVocabulary:
         return np.insert(ids, np.repeat(before, other_lengths), other), lengths
 
 
+def vocabulary_size(vocabulary: bytes) -> int:
+    """How many ids a file of the tokenizers library has."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_buffer(vocabulary).get_vocab_size()
+
+
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: bytes) -> ChunkEncoder:
     """Encoder for a vocabulary file whose tokens never hold white space."""

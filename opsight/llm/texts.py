@@ -26,15 +26,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, cut so that a batch holds about ``most`` bytes of ``text``.
+def by_bytes(batches: Iterable[pa.RecordBatch], most: int = 2 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that a batch holds about ``most`` bytes of ``column``.
 
-    A single longer text makes a batch of its own.
+    A single longer value makes a batch of its own.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch.column("text")).to_pylist()])
+        sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch.column(column)).to_pylist()])
         group = np.cumsum(sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):

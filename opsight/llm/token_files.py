@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.llm.chunks import word_encoder
+from opsight.llm.chunks import vocabulary_size, word_encoder
 from opsight.llm.texts import LAST_KEY, by_bytes, ids_and_texts, read_documents, run_count, run_cuts, run_of
 from opsight.llm.token_counts import WORD_VOCABULARY, vocabulary_file
 from opsight.session import run_dir
@@ -46,22 +46,31 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def token_frequencies(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """How often each ``id`` occurs in the corpus (``n``), the end id after each document included."""
+def encode_and_count(docs: DataFrame, vocabulary: str, end_id: int, width: str = "<u4") -> DataFrame:
+    """The ids of every document, ``end_id`` after each, and rows that count them.
+
+    ``tokens`` holds a document's ids as integers of the type ``width``.
+    ``id`` and ``n`` say how often an id occurs in one task; they are null in
+    documents' rows.
+    """
     words = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_bytes())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = word_encoder(words.value), np.zeros(end_id + 1, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, total, names = word_encoder(words.value), np.zeros(1 << 16, np.int64), ["doc_id", "tokens", "id", "n"]
         for batch in by_bytes(batches):
             ids, ends = encoder.encode(batch.column("text").to_pylist())
+            ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
             total = found
-            total[end_id] += len(ends) - 1
+            ids = ids.astype(width)
+            tokens = pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+            none = pa.nulls(batch.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, none, none], names)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array(total[seen])], names)
 
-    return ids_and_texts(docs).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return ids_and_texts(docs).mapInArrow(encode, "doc_id long, tokens binary, id long, n long")
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 1) -> None:
@@ -75,20 +84,22 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     shorter ones first. Null texts are written as empty ones.
     """
     spark = docs.sparkSession
-    order = [r["id"] for r in token_frequencies(docs, vocabulary, end_id).orderBy(F.desc("n"), "id").collect()]
+    width = "<u2" if vocabulary_size(Path(vocabulary).read_bytes()) <= 1 << 16 else "<u4"
+    encode_and_count(docs, vocabulary, end_id, width).write.option("compression", "zstd").parquet(f"{folder}/unranked")
+    unranked = spark.read.parquet(f"{folder}/unranked")
+    counts = unranked.filter("id is not null").groupBy("id").agg(F.sum("n").alias("n"))
+    order = [r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()]  # at most the vocabulary
     ranks = np.zeros(max(order, default=0) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
     spark.createDataFrame(pa.table({"rank": pa.array(range(len(order)), pa.int64()), "id": pa.array(order, pa.int64())})).write.parquet(f"{folder}/ranks")
-    shared = spark.sparkContext.broadcast((Path(vocabulary).read_bytes(), ranks))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ranks = shared.value
-        encoder, end = word_encoder(words), ranks[end_id : end_id + 1]
-        for batch in by_bytes(batches):
-            ids, ends = encoder.encode(batch.column("text").to_pylist())
-            ids = ranks[ids]
-            packed = [pack_numbers(np.concatenate([ids[a:b], end])) for a, b in zip(ends, ends[1:])]
-            columns = [pa.array(np.diff(ends) + 1), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = shared.value
+        for batch in by_bytes(batches, column="tokens"):
+            ids = [np.frombuffer(t, width) for t in batch.column("tokens").to_pylist()]
+            packed = [pack_numbers(ranks[i]) for i in ids]
+            columns = [pa.array(list(map(len, ids)), pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "control", "data"])
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_KEY))
@@ -96,12 +107,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     cuts = run_cuts(docs.select(key.alias("key")), "key", runs)
     before = Window.partitionBy("run").orderBy(F.asc_nulls_last("doc_id"), "n_tokens", "data").rowsBetween(Window.unboundedPreceding, -1)
     (
-        ids_and_texts(docs)
-        .mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
+        unranked.filter("id is null")
+        .select("doc_id", "tokens")
+        .mapInArrow(rank, "doc_id long, n_tokens long, control binary, data binary")
         .withColumn("run", run_of(cuts)(key))
         .repartition(runs, "run")
         .withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-        .write.parquet(f"{folder}/tokens")
+        .write.option("compression", "zstd")
+        .parquet(f"{folder}/tokens")
     )
 
 
@@ -119,7 +132,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, before = shared.value
-        for batch in batches:
+        for batch in by_bytes(batches, column="data"):
             control, data, counts = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
             tokens = [order[unpack_numbers(*x)].tobytes() for x in zip(control, data, counts)]
             starts = [before[r] + s for r, s in zip(batch.column("run").to_pylist(), batch.column("start").to_pylist())]
