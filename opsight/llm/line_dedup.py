@@ -58,8 +58,9 @@ def remove_widespread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     kept = F.filter(F.split("doc.text", "\n"), lambda line: ~F.coalesce(F.array_contains("drop", _line_key(line)), F.lit(False)))
     changed = F.when(F.col("drop").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("drop").isNull() | F.col("doc.text").isNull(), 0).otherwise(F.size(F.split("doc.text", "\n")) - F.size(kept))
-    own = [changed.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c != "removed_lines"]
-    return found.select(*own, removed.alias("removed_lines"))
+    cleaned = found.select("doc", F.struct(changed.alias("text"), removed.alias("lines")).alias("cleaned"))
+    own = [F.col("cleaned.text" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
+    return cleaned.select(*own, F.col("cleaned.lines").alias("removed_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

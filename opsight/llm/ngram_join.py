@@ -288,4 +288,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that repeat an id stay together. Rows without ``doc_id`` are kept.
     """
     surplus = near_duplicates(docs).filter("component_id <> doc_id").select(F.col("doc_id").alias("surplus")).distinct()
-    return docs.join(surplus, F.col("doc_id") == F.col("surplus"), "left_anti")
+    return docs.join(surplus, docs["doc_id"] == surplus["surplus"], "left_anti")

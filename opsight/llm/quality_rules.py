@@ -21,12 +21,12 @@ from opsight.session import run_dir, table_path
 _BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WINDOW = 8
 
-# Rates that a cutoff applies to, and the cutoffs tried, from the most lenient to the strictest.
+# Rates that a cutoff applies to, each as a count and the count it is a share of, and the cutoffs tried, from the most lenient to the strictest.
 RATES = {
-    "symbols": F.try_divide("n_symbols", "word_chars"),
-    "repeated lines": F.try_divide("n_dup_lines", "n_lines"),
-    "repeated words": F.try_divide("n_repeat_words", "n_words"),
-    "stuttered words": F.try_divide("n_stuttered", "n_words"),
+    "symbols": ("n_symbols", "word_chars"),
+    "repeated lines": ("n_dup_lines", "n_lines"),
+    "repeated words": ("n_repeat_words", "n_words"),
+    "stuttered words": ("n_stuttered", "n_words"),
 }
 CUTOFFS = [0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03]
 
@@ -129,7 +129,7 @@ def safe_cutoffs(counted: DataFrame, labels: DataFrame, allowed: float = 0.05, r
     """
     share = allowed / len(RATES)
     marked = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("most")).filter("good = most")
-    rated = F.explode(F.array(*(F.struct(F.lit(name).alias("rate"), F.coalesce(value, F.lit(0.0)).alias("value")) for name, value in RATES.items())))
+    rated = F.explode(F.array(*(F.struct(F.lit(name).alias("rate"), F.coalesce(F.try_divide(*of), F.lit(0.0)).alias("value")) for name, of in RATES.items())))
     known = counted.filter(~base_failed()).join(marked, "doc_id").select("lang", "good", rated.alias("r"))
     over = [F.count(F.when((F.col("r.value") > c) & (F.col("good") == g), 1)).alias(f"k{g}_{i}") for i, c in enumerate(CUTOFFS) for g in (0, 1)]
     totals = known.groupBy("lang", F.col("r.rate").alias("rate")).agg(F.sum("good").alias("n1"), F.sum(1 - F.col("good")).alias("n0"), *over)
@@ -146,7 +146,7 @@ def safe_cutoffs(counted: DataFrame, labels: DataFrame, allowed: float = 0.05, r
 def judge(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their counts (and ``lang``)."""
     by_lang = cutoffs.groupBy(F.col("lang").alias("of_lang")).agg(F.map_from_entries(F.collect_list(F.struct("rate", "cutoff"))).alias("cutoffs"))
-    over = reduce(lambda a, b: a | b, (F.coalesce(value > F.col("cutoffs")[name], F.lit(False)) for name, value in RATES.items()))
+    over = reduce(lambda a, b: a | b, (F.coalesce(F.try_divide(*of) > F.col("cutoffs")[name], F.lit(False)) for name, of in RATES.items()))
     judged = counted.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").withColumn("base_failed", base_failed())
     return judged.withColumn("kept", ~F.col("base_failed") & ~over).drop("of_lang", "cutoffs")
 
