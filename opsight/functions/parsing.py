@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer written with an optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters Java's String.trim removes: every code point up to U+0020.
 JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Zero-padded millisecond timestamp, e.g. 2024-03-01 07:33:14.569.

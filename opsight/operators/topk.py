@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsight.session import run_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The k first rows in ``order``, numbered 1..k.
@@ -34,13 +36,16 @@ def top_k_per_group(
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
     """Number every row 1..n in one global order without a single-task window.
 
-    The rows are range-partitioned and sorted by the order; each partition
+    The rows are range-partitioned, sorted by the order and stored once in
+    the shared folder, so that counts and rows are of the same sort. Each partition
     counts its rows, a running total over those counts (one row per
     partition) gives its offset, and each row adds its place within the
     partition. Work stays spread over all tasks whatever the size.
     """
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_in_part", F.monotonically_increasing_id())
+    stored = run_dir(df.sparkSession, "global_positions")
+    sorted_df.withColumn("_in_part", F.monotonically_increasing_id()).write.parquet(stored)
+    sorted_df = df.sparkSession.read.parquet(stored)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_in_part").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

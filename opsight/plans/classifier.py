@@ -24,9 +24,6 @@ from opsight.sources.batch import read_table
 CUTOFF = 2
 ITERATIONS = 30
 POSITIVE = "1"
-# The fitted model holds one weight per vocabulary term and class on the
-# driver; refuse vocabularies that would not fit rather than truncate them.
-MAX_VOCABULARY = 1 << 22
 WHITESPACE = r"\s+"
 
 
@@ -57,9 +54,6 @@ def train(parsed: DataFrame, cutoff: int = CUTOFF, iterations: int = ITERATIONS)
     ``predicted_category``.
     """
     vocab_df = vocabulary(parsed, cutoff)
-    size = vocab_df.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} terms exceeds {MAX_VOCABULARY}; raise the cutoff")
     terms = [r["token"] for r in vocab_df.orderBy(F.desc("occurrences"), "token").collect()]
     tokenizer = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=WHITESPACE, gaps=True, toLowercase=False)
     vectorizer = CountVectorizerModel.from_vocabulary(terms or [""], inputCol="_tokens", outputCol="_features")
@@ -103,8 +97,10 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """A stored classifier, read in the given session (by default the active one)."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def run_classify(model: PipelineModel, posts: DataFrame, out_path: str) -> DataFrame:
@@ -171,7 +167,7 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "classifier")
     save(train(_samples(spark, data_dir)), path)
     other = spark.newSession()
-    model = load(path)
+    model = load(path, other)
     return classify_posts(model, read_posts(other, data_dir)).select("line_id", "label")
 
 

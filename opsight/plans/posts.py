@@ -179,17 +179,17 @@ def texts_by_lang(posts: DataFrame) -> DataFrame:
 
 
 def run_post_search(
-    spark: SparkSession, posts: DataFrame, out_path: str, keyword: str = "delay", view: str = "posts", show=print
+    spark: SparkSession, posts: DataFrame, out_path: str, keyword: str = "delay", view: str = "posts", show=print, lang: str = "en"
 ) -> DataFrame:
     """Register the posts as a SQL view, export matching texts as ``[text]`` lines, print the counts."""
     posts.createOrReplaceTempView(view)
     matches = spark.sql(
-        f"SELECT line_id, text FROM {view} WHERE is_object AND lang = 'en' AND contains(text, :kw)",
-        args={"kw": keyword},
+        f"SELECT line_id, text FROM {view} WHERE is_object AND lang = :lang AND contains(text, :kw)",
+        args={"kw": keyword, "lang": lang},
     )
     matches.select(bracket_line("text").alias("value")).write.mode("errorifexists").text(out_path)
     # One pass gives the per-language counts and, summed over them, the funnel.
-    eng = english(exact=True)
+    eng = english(exact=True, language=lang)
     per_lang = posts.groupBy("lang").agg(
         F.count("text").alias("texts"),
         F.count(F.lit(1)).alias("_total"),
@@ -269,10 +269,10 @@ def post_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed(read_posts(spark, data_dir))
 
 
-def post_search(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
+def post_search(spark: SparkSession, data_dir: str, keyword: str = "delay", lang: str = "en") -> DataFrame:
     """Matching texts, after exporting them and printing the funnel and per-language counts."""
     out = f"{run_dir(spark, 'post_search')}/texts"
-    return run_post_search(spark, read_posts(spark, data_dir), out, keyword)
+    return run_post_search(spark, read_posts(spark, data_dir), out, keyword, lang=lang)
 
 
 def post_search_funnel(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:

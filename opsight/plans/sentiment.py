@@ -17,12 +17,6 @@ from opsight.plans.posts import english_posts, read_posts
 from opsight.session import run_dir
 from opsight.sources.batch import read_table
 
-# Lexicons up to this many entries are shipped to the tasks inside the
-# query plan; larger ones are joined instead. A map value is searched key by
-# key, so inlining only pays off for small lexicons.
-INLINE_LEXICON_LIMIT = 256
-
-
 def score_class(total: Column) -> Column:
     """Map a weight sum to a class: <=-3 -> 0, <=-1 -> 1, <1 -> 2, <3 -> 3, else 4."""
     return (
@@ -36,34 +30,17 @@ def score_class(total: Column) -> Column:
 
 
 def _summed(lexicon: DataFrame) -> DataFrame:
-    # A word listed twice counts with the sum of its weights on both paths.
+    # A word listed twice counts with the sum of its weights.
     return lexicon.groupBy("word").agg(F.sum("weight").alias("weight"))
 
 
-def _inline_scorer(lexicon: DataFrame):
-    rows = _summed(lexicon).collect()  # bounded by INLINE_LEXICON_LIMIT
-    if not rows:
-        return lambda words: F.lit(0.0)
-    # Two array literals make one compact map value in the plan, however many words.
-    words = F.lit([r["word"] for r in rows]).cast("array<string>")
-    weights = F.lit([float(r["weight"]) for r in rows]).cast("array<double>")
-    table = F.map_from_arrays(words, weights)
-    return lambda words: F.aggregate(
-        words, F.lit(0.0), lambda acc, w: acc + F.coalesce(F.element_at(table, w), F.lit(0.0))
-    )
-
-
 def score_texts(df: DataFrame, text_col: str, key_cols: list[str], lexicon: DataFrame, out: str = "score") -> DataFrame:
     """Add the sentiment class of ``text_col`` to every row.
 
-    The lexicon's size is checked first: a small one becomes a map literal
-    evaluated inside each task with no shuffle; a large one is joined to
-    the exploded words and the weights summed back per row key.
+    The words are joined with the lexicon and their weights summed per row;
+    ``key_cols`` tell the rows apart. Null texts and texts without a listed
+    word have a sum of 0.
     """
-    size = lexicon.limit(INLINE_LEXICON_LIMIT + 1).count()
-    if size <= INLINE_LEXICON_LIMIT:
-        total = _inline_scorer(lexicon)(letter_words(text_col))
-        return df.withColumn(out, score_class(total))
     words = df.select(*key_cols, F.explode(letter_words(text_col)).alias("word"))
     sums = words.join(_summed(lexicon), "word").groupBy(*key_cols).agg(F.sum("weight").alias("_s"))
     return (

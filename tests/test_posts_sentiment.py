@@ -99,19 +99,16 @@ def test_sentence_scores_and_longest(spark):
     assert (empty["positive"], empty["negative"]) == (0, 0)
 
 
-def test_large_lexicon_path_matches_inline(spark, sf001, monkeypatch):
-    parsed = P.parse_posts(P.read_table(spark, sf001, "post_lines"))
-    lex = SE.read_table(spark, sf001, "word_weights")
-    inline = rows(SE.sentence_scores(parsed, lex))
-    monkeypatch.setattr(SE, "INLINE_LEXICON_LIMIT", 1)
-    joined = rows(SE.sentence_scores(parsed, lex))
-    assert inline == joined
+def test_scores_do_not_depend_on_the_lexicon_size(spark):
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, "good good"), (4, "good bad bad")], "id long, text string")
+    few = [("good", 2.0), ("bad", -2.0)]
+    for more in ([], [(f"filler{i}", 9.0) for i in range(300)]):
+        lexicon = spark.createDataFrame(few + more, "word string, weight double")
+        got = {r.id: r.score for r in SE.score_texts(texts, "text", ["id"], lexicon).collect()}
+        assert got == {1: 2, 2: 2, 3: 4, 4: 1}
 
 
-def test_repeated_lexicon_words_add_up_on_both_paths(spark, monkeypatch):
+def test_repeated_lexicon_words_add_up(spark):
     parsed = P.parse_posts(feed(spark, [post(0, "good"), post(1, "meh")]))
     lex = spark.createDataFrame([("good", 0.5), ("good", 0.5)], "word string, weight double")
-    inline = dict(rows(SE.post_scores(parsed, lex), "line_id", "score"))
-    monkeypatch.setattr(SE, "INLINE_LEXICON_LIMIT", 0)
-    joined = dict(rows(SE.post_scores(parsed, lex), "line_id", "score"))
-    assert inline == joined == {0: 3, 1: 2}
+    assert dict(rows(SE.post_scores(parsed, lex), "line_id", "score")) == {0: 3, 1: 2}

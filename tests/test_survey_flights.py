@@ -145,3 +145,11 @@ def test_survey_medians_rank_bound(spark, sf001):
             vs = sorted(r[col] for r in rs)
             positions = [i + 1 for i, x in enumerate(vs) if x == q[year][f"{col}_p50"]]
             assert positions and min(abs(p - n / 2) for p in positions) <= 0.01 * n + 1
+
+
+def test_global_positions_with_columns_outside_the_order(spark):
+    from opsight.operators.topk import global_positions
+
+    rows = spark.range(2_000_000).selectExpr("id", "id % 1000 as k", "uuid() as other")
+    got = global_positions(rows, [F.desc("k"), F.asc("id")]).agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"), F.countDistinct("id")).first()
+    assert tuple(got) == (2_000_000, 2_000_000, 1, 2_000_000, 2_000_000)
