@@ -89,8 +89,12 @@ def text_counts(text: Column) -> Column:
 
 
 def with_counts(docs: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and the counts of ``text_counts`` as columns."""
-    return docs.select(*keep, text_counts(F.col("text")).alias("counts")).select(*keep, "counts.w.*", "counts.l.*", "counts.n_symbols")
+    """The columns ``keep`` of ``docs`` and the counts of ``text_counts`` as columns.
+
+    The counts come from a generator of one row: filters on them stay above
+    it, so each text is counted once and not once for every filter.
+    """
+    return docs.select(*keep, F.explode(F.array(text_counts(F.col("text")))).alias("counts")).select(*keep, "counts.w.*", "counts.l.*", "counts.n_symbols")
 
 
 def base_failed() -> Column:
@@ -163,8 +167,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns; texts are read twice and never shuffled."""
-    stored = f"{run_dir(docs.sparkSession, 'quality_rules')}/cutoffs"
-    safe_cutoffs(with_counts(docs, "doc_id", "lang"), labels).write.parquet(stored)
-    cutoffs = docs.sparkSession.read.parquet(stored)
+    spark, stored = docs.sparkSession, run_dir(docs.sparkSession, "quality_rules")
+    with_counts(docs, "doc_id", "lang").write.parquet(f"{stored}/counts")
+    safe_cutoffs(spark.read.parquet(f"{stored}/counts"), labels).write.parquet(f"{stored}/cutoffs")
+    cutoffs = spark.read.parquet(f"{stored}/cutoffs")
     whole = docs.select(F.struct("*").alias("doc"), "text", "lang")
     return judge(with_counts(whole, "doc", "lang"), cutoffs).filter("kept").select("doc.*")
