@@ -3,15 +3,18 @@
 ``foreachBatch`` gives at-least-once delivery: after a failure the last
 batch runs again with the same id. Every writer here keys its output by
 that id or by the rows' own keys, so a retry rewrites rather than adds.
+A stream that starts again with a new checkpoint counts its batches from 0;
+``first_batch`` lets it go on after the batches that are stored already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.errors import AnalysisException
 
 BATCH_COL = "batch_id"
 
@@ -41,6 +44,61 @@ def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").text(f"{path}/{BATCH_COL}={batch_id}")
 
 
+def _exists(spark: SparkSession, path: str, fmt: str = "text") -> bool:
+    try:
+        spark.read.format(fmt).load(path)
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The highest batch number stored below ``path``, in any format; -1 if there is none."""
+    if not _exists(spark, path, "binaryFile"):
+        return -1
+    files = spark.read.format("binaryFile").load(path)  # one row a file; contents are not read
+    last = files.agg(F.max(BATCH_COL)).first()[0] if BATCH_COL in files.columns else None
+    return -1 if last is None else last
+
+
+def first_batch(spark: SparkSession, checkpoint: str, *outputs: str) -> int:
+    """The number under which a stream stores its first micro-batch in ``outputs``.
+
+    It is 0 for new outputs. With a new checkpoint on outputs that another
+    stream has written to, it follows that stream's last batch, so nothing
+    stored is overwritten. It is kept in the checkpoint folder for restarts.
+    One stream at a time may write to an output.
+    """
+    kept = f"{checkpoint}/first_batch"
+    if path_exists(spark, kept):
+        return spark.read.parquet(kept).first()[0]
+    if _exists(spark, f"{checkpoint}/metadata"):  # started before such numbers were kept
+        return 0
+    first = 1 + max(last_batch(spark, path) for path in outputs)
+    spark.range(first, first + 1, 1, 1).write.mode("overwrite").parquet(kept)
+    return first
+
+
+def not_stored(batch: DataFrame, path: str, first: int, key: str = "line_id") -> DataFrame:
+    """The rows of ``batch`` that no earlier stream (batches below ``first``) has stored in ``path``."""
+    if not first or not path_exists(batch.sparkSession, path):
+        return batch
+    stored = read_batches(batch.sparkSession, path).filter(F.col(BATCH_COL) < first)
+    return batch.join(stored.select(key), key, "left_anti").select(*batch.columns)
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row, in the tasks that hold them, so that nothing is collected."""
+
+    def show(rows) -> None:  # shipped with the job
+        for row in rows:
+            print(*row, sep="\t", flush=True)
+
+    df.foreachPartition(show)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by ``write_batch`` (with their ``batch_id``).
 
@@ -131,6 +189,7 @@ def upsert_partitions(
     keys: Sequence[str],
     partition_col: str,
     staging: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace rows of ``table`` by key with ``updates``, rewriting only touched partitions.
 
@@ -139,7 +198,8 @@ def upsert_partitions(
     partition overwrite. ``staging`` must be unique to the micro-batch: if
     a retry finds it committed, the swap is redone from it rather than from
     a table the failed attempt may have half replaced. Running the same
-    update twice therefore gives the same table.
+    update twice therefore gives the same table. ``merge`` combines stored
+    rows and updates in another way than replacing by key.
     """
     if not committed(spark, staging):
         updates = updates.persist()
@@ -148,12 +208,17 @@ def upsert_partitions(
             updates.unpersist()
             return
         if not path_exists(spark, table):
-            updates.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(table)
+            # The folder may be left from an interrupted attempt, so it may exist without data.
+            first = updates.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            first.partitionBy(partition_col).parquet(table)
             updates.unpersist()
             return
         current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
+        if merge:
+            merged = merge(current, updates.select(*current.columns))
+        else:
+            kept = current.join(updates.select(*keys), list(keys), "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
         # Rebalancing by partition value writes few files per touched partition
         # and splits a partition that holds a large share of the rows.
         merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)

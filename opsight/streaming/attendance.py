@@ -50,7 +50,7 @@ def run_attendance_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = complete_days(batch)
-        upsert_partitions(batch.sparkSession, rows, table, ["entrydate", "empid"], "entrydate", f"{table}_staging/{batch_id}")
+        upsert_partitions(batch.sparkSession, rows, table, ["entrydate", "empid"], "entrydate", f"{checkpoint}/staging/{batch_id}")
 
     writer = agg.writeStream.outputMode("update").foreachBatch(handle)
     return run(writer, checkpoint, trigger_seconds, state_partitions, state_provider)

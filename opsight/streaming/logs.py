@@ -20,7 +20,7 @@ from opsight.plans.logs import (
     parsed_levels,
 )
 from opsight.session import run_dir, table_path, use_utc
-from opsight.sinks.streams import BATCH_COL, latest_by_key, read_batches, run, write_batch, write_batch_text
+from opsight.sinks.streams import BATCH_COL, first_batch, latest_by_key, not_stored, print_rows, read_batches, run, write_batch, write_batch_text
 from opsight.sources.streams import stream_table
 
 WATERMARK = "65 minutes"
@@ -50,8 +50,10 @@ def run_log_search(
     one row of counts (``out/batch_counts``). The same counts are also
     published as observed metrics named ``log_search`` in the query
     progress. Every write is keyed by the batch id, so a restart from the
-    checkpoint neither loses nor repeats lines.
+    checkpoint neither loses nor repeats lines. A new checkpoint adds only
+    lines that are not stored yet.
     """
+    first = first_batch(lines.sparkSession, checkpoint, f"{out}/text", f"{out}/batch_counts")
     ts = line_time()
     leveled = lines.filter(level_match("line", level)).withColumn("_ts", ts)
     in_range = (F.col("_ts") > _ts_literal(start)) & (F.col("_ts") < _ts_literal(end))
@@ -65,11 +67,12 @@ def run_log_search(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        matches = batch.filter("_match").select("line_id", "line")
+        batch, batch_id = batch.persist(), first + batch_id
+        matches = not_stored(batch.filter("_match").select("line_id", "line"), f"{out}/matches", first)
         write_batch_text(matches.select("line"), f"{out}/text", batch_id)
         write_batch(matches, f"{out}/matches", batch_id)
-        write_batch(batch.filter("_reject").select("line_id", "line"), f"{out}/rejects", batch_id)
+        rejects = not_stored(batch.filter("_reject").select("line_id", "line"), f"{out}/rejects", first)
+        write_batch(rejects, f"{out}/rejects", batch_id)
         counts = batch.agg(
             F.count(F.lit(1)).alias("level_lines"),
             F.count_if("_match").alias("matched"),
@@ -82,15 +85,19 @@ def run_log_search(
 
 
 def run_log_tail(
-    lines: DataFrame, out: str, checkpoint: str, keyword: str = "info", trigger_seconds: int | None = 60, show=True
+    lines: DataFrame, out: str, checkpoint: str, keyword: str = "info", trigger_seconds: int | None = 60, show=print_rows
 ) -> StreamingQuery:
-    """Print and write the lines of newly arrived log files that mention the keyword."""
+    """Print and write the lines of newly arrived log files that mention the keyword.
+
+    ``show`` gets each micro-batch; None prints nothing.
+    """
+    first = first_batch(lines.sparkSession, checkpoint, f"{out}/text")
     rows = lines.filter(keyword_match("line", keyword)).select("line_id", "file_name", "line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # printed and written twice
+        batch, batch_id = not_stored(batch, f"{out}/rows", first).persist(), first + batch_id  # printed and written twice
         if show:
-            batch.show(20, truncate=False)
+            show(batch)
         write_batch_text(batch.select("line"), f"{out}/text", batch_id)
         write_batch(batch, f"{out}/rows", batch_id)
         batch.unpersist()
@@ -108,7 +115,8 @@ def run_level_counts(
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(F.col("w.start").alias("window_start"), "level", "lines")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, i))
+    first = first_batch(lines.sparkSession, checkpoint, changes)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, first + i))
     return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -136,7 +144,7 @@ def log_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_tail(spark: SparkSession, data_dir: str, keyword: str = "info") -> DataFrame:
     base = run_dir(spark, "log_tail")
-    run_log_tail(_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", keyword, trigger_seconds=None, show=False)
+    run_log_tail(_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", keyword, trigger_seconds=None)
     return read_batches(spark, f"{base}/out/rows", TAIL_SCHEMA).drop(BATCH_COL)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +23,14 @@ from opsight.plans.posts import (
 from opsight.session import run_dir, table_path, use_utc
 from opsight.sinks.streams import (
     BATCH_COL,
+    first_batch,
     latest_by_key,
+    not_stored,
     path_exists,
+    print_rows,
     read_batches,
     run,
+    upsert_partitions,
     write_batch,
 )
 from opsight.sources.streams import stream_table
@@ -45,8 +49,9 @@ SKETCH_SCHEMA = "window_start timestamp, top array<struct<item: string, count: b
 TEXT_SCHEMA = "line_id bigint, text string, batch_id bigint"
 POSTS_SCHEMA = (
     "post_id bigint, created_at timestamp, lang string, text string, user_id bigint, "
-    "hashtags array<string>, received_at timestamp, line_id bigint, batch_id bigint"
+    "hashtags array<string>, received_at timestamp, line_id bigint, id_range int"
 )
+RANGE_COL = "id_range"
 
 
 def trend_tags(lines: DataFrame) -> DataFrame:
@@ -64,43 +69,57 @@ def post_stream(spark: SparkSession, path: str, keywords: Sequence[str] = (), ma
     return posts.filter(F.col("is_object") & any_keyword("text", list(keywords)))
 
 
-def _window(size: str, slide: str | None):
-    return F.window("created_at", size, slide) if slide else F.window("created_at", size)
-
-
-def windowed_tag_counts(tags: DataFrame, size: str = TUMBLING, slide: str | None = None) -> DataFrame:
-    """Running count per window and tag (event time, watermarked)."""
+def windowed_tag_counts(tags: DataFrame) -> DataFrame:
+    """Running count per minute and tag (event time, watermarked)."""
     return (
         tags.withWatermark("created_at", WATERMARK)
-        .groupBy(_window(size, slide).alias("w"), "tag")
+        .groupBy(F.window("created_at", TUMBLING).alias("w"), "tag")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), "tag", "count")
     )
 
 
+def _starts(minutes: int) -> Column:
+    """Starts of all windows of so many minutes, one beginning each minute, that hold the minute ``window_start``."""
+    at = F.col("window_start")
+    return F.explode(F.sequence(at - F.expr(f"INTERVAL {minutes - 1} MINUTES"), at, F.expr("INTERVAL 1 MINUTE")))
+
+
+def sliding_counts(counts: DataFrame, minutes: int) -> DataFrame:
+    """Counts per window of ``minutes`` minutes, one beginning each minute, from counts per minute."""
+    if minutes == 1:
+        return counts
+    spread = counts.select(_starts(minutes).alias("window_start"), "tag", "count")
+    return spread.groupBy("window_start", "tag").agg(F.sum("count").alias("count"))
+
+
 def top_tags(counts: DataFrame, k: int = TREND_K) -> DataFrame:
     """The k tags with the highest counts per window, ranked 1..k (ties by tag)."""
     best = top_k_per_group(counts, ["window_start"], [F.desc("count"), F.asc("tag")], k)
     return best.select("window_start", "rank", "tag", "count")
 
 
-def _trend_handler(changes: str, k: int, show):
+def _trend_handler(changes: str, k: int, show, first: int, minutes: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(DAY_COL, F.to_date("window_start"))
         if show is None:
-            write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
+            write_batch(batch, changes, first + batch_id, partition_by=[DAY_COL])
             return
         batch = batch.persist()  # written, then read again for the report
-        write_batch(batch, changes, batch_id, partition_by=[DAY_COL])
+        write_batch(batch, changes, first + batch_id, partition_by=[DAY_COL])
         spark = batch.sparkSession
-        touched = [r[0] for r in batch.select("window_start").distinct().collect()]  # windows open in this batch
-        days = sorted({t.date() for t in touched})
-        log = read_batches(spark, changes).filter(F.col(DAY_COL).isin(days) & F.col("window_start").isin(touched))
-        current = latest_by_key(log, ["window_start", "tag"]).drop(DAY_COL)
-        for row in top_tags(current, k).orderBy("window_start", "rank").collect():  # k rows per touched window
-            show(row)
-        for row in current.groupBy("window_start").agg(F.count(F.lit(1)).alias("tags")).collect():
-            show(row)
+        touched = batch.select(_starts(minutes).alias("window_start")).distinct()
+        near = F.explode(F.array(*(F.to_date(F.col("window_start") + F.expr(f"INTERVAL {m} MINUTES")) for m in (0, minutes - 1))))
+        days = [r[0] for r in touched.select(near).distinct().collect()]  # days with a touched window
+        # Only the folders of those days are listed and read.
+        folders = [f for f in (f"{changes}/{DAY_COL}={day}" for day in days) if path_exists(spark, f)]
+        if folders:
+            log = spark.read.schema(TREND_SCHEMA).option("basePath", changes).parquet(*folders)
+            counts = latest_by_key(log, ["window_start", "tag"]).drop(DAY_COL)
+            current = sliding_counts(counts, minutes).join(touched, "window_start", "left_semi").persist()
+            show(top_tags(current, k))
+            show(current.groupBy("window_start").agg(F.count(F.lit(1)).alias("tags")))
+            current.unpersist()
         batch.unpersist()
 
     return handle
@@ -110,20 +129,24 @@ def run_trending(
     lines: DataFrame,
     changes: str,
     checkpoint: str,
-    size: str = TUMBLING,
-    slide: str | None = None,
+    minutes: int = 1,
     k: int = TREND_K,
     trigger_seconds: int | None = 60,
-    show=print,
+    show=print_rows,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Maintain per-window tag counts and print each touched window's top k and distinct tags.
+    """Maintain tag counts per minute and print each touched window's top k and distinct tags.
 
     Counts are emitted in update mode and kept in a change log keyed by
-    micro-batch; the current count of a (window, tag) is its newest entry.
+    micro-batch; the current count of a (minute, tag) is its newest entry.
+    Windows of several ``minutes`` begin each minute and are summed from
+    these counts. ``show`` gets the report as DataFrames; None reports
+    nothing. With a new checkpoint the stream must read its source from the
+    start, as its counts replace the stored ones.
     """
-    counts = windowed_tag_counts(trend_tags(lines), size, slide)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_trend_handler(changes, k, show))
+    first = first_batch(lines.sparkSession, checkpoint, changes)
+    counts = windowed_tag_counts(trend_tags(lines))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_trend_handler(changes, k, show, first, minutes))
     return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -141,13 +164,14 @@ def run_trending_sketch(
     Each window keeps a frequent-items sketch of ``tracked`` counters and a
     HyperLogLog++ register set instead of one counter per tag.
     """
+    first = first_batch(lines.sparkSession, checkpoint, changes)
     tags = trend_tags(lines).withWatermark("created_at", WATERMARK)
     summary = tags.groupBy(F.window("created_at", TUMBLING).alias("w")).agg(
         F.expr(f"approx_top_k(tag, {k}, {tracked})").alias("top"),
         F.approx_count_distinct("tag", rsd).alias("tags"),
     )
     rows = summary.select(F.col("w.start").alias("window_start"), "top", "tags")
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, i))
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, changes, first + i))
     return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
@@ -176,51 +200,49 @@ def run_hashtag_ingest(
 
 
 def run_post_text(
-    lines: DataFrame, keywords: Sequence[str], out: str, checkpoint: str, trigger_seconds: int | None = 30, show=True
+    lines: DataFrame, keywords: Sequence[str], out: str, checkpoint: str, trigger_seconds: int | None = 30, show=print_rows
 ) -> StreamingQuery:
-    """Print and store the text of posts holding any keyword (ignoring case); no keyword matches all."""
+    """Print and store the text of posts holding any keyword (ignoring case); no keyword matches all.
+
+    ``show`` gets each micro-batch; None prints nothing.
+    """
     posts = parse_posts(lines)
     rows = posts.filter(F.col("is_object") & any_keyword("text", list(keywords))).select("line_id", "text")
 
+    first = first_batch(lines.sparkSession, checkpoint, out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = not_stored(batch, out, first).persist()  # printed, then written
         if show:
-            batch = batch.persist()  # printed, then written
-            batch.show(20, truncate=False)
-        write_batch(batch, out, batch_id)
-        if show:
-            batch.unpersist()
+            show(batch)
+        write_batch(batch, out, first + batch_id)
+        batch.unpersist()
 
     return run(rows.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
 
 
 def run_post_ingest(
-    lines: DataFrame, table: str, quarantine: str, checkpoint: str, trigger_seconds: int | None = 60
+    lines: DataFrame, table: str, quarantine: str, checkpoint: str, trigger_seconds: int | None = 60, range_width: int = 1 << 46
 ) -> StreamingQuery:
     """Keep a posts table with one row per post id, the first delivery winning.
 
-    Each micro-batch keeps its earliest delivery per id, drops ids already
-    stored by earlier batches (looking only at stored ids inside the
-    batch's id range), and writes the rest as its own partition;
-    bad lines go to the quarantine folder. A retried batch replaces its own
-    partition and looks only at earlier ones, so it never duplicates an id.
+    The table is partitioned by ranges of ``range_width`` ids. Each
+    micro-batch rewrites only the ranges that it has ids of, keeping of
+    stored and new deliveries the earliest, in whatever order they come. The
+    default suits ids that grow with time in steps of 2 ** 22 a millisecond
+    (five ranges a day). Bad lines go to the quarantine folder. Neither a
+    retry nor a new checkpoint stores an id or a bad line twice.
     """
+    first = first_batch(lines.sparkSession, checkpoint, quarantine)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_posts(batch).persist()
-        fresh = first_deliveries(typed_posts(parsed))
-        lo, hi = fresh.agg(F.min("post_id"), F.max("post_id")).first()
-        if lo is not None and path_exists(spark, table):
-            # Only stored ids inside this batch's id range can repeat one of
-            # its ids; the range lets parquet statistics skip older files.
-            seen = (
-                read_batches(spark, table)
-                .filter((F.col(BATCH_COL) < batch_id) & F.col("post_id").between(lo, hi))
-                .select("post_id")
-            )
-            fresh = fresh.join(seen, "post_id", "left_anti")
-        write_batch(fresh, table, batch_id)
-        write_batch(malformed(parsed), quarantine, batch_id)
+        fresh = first_deliveries(typed_posts(parsed)).withColumn(RANGE_COL, F.floor(F.col("post_id") / range_width).cast("int"))
+        upsert_partitions(
+            batch.sparkSession, fresh, table, ["post_id"], RANGE_COL, f"{checkpoint}/staging/{batch_id}",
+            merge=lambda stored, new: first_deliveries(stored.unionByName(new)),
+        )
+        write_batch(not_stored(malformed(parsed), quarantine, first), quarantine, first + batch_id)
         parsed.unpersist()
 
     return run(lines.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
@@ -241,14 +263,14 @@ def _replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_hashtags")
-    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None,
+    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
                  state_partitions=_parallelism(spark))
     return top_tags(current_counts(spark, f"{base}/changes"))
 
 
 def trending_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_distinct_tags")
-    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None, show=None,
+    run_trending(_replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint", trigger_seconds=None,
                  state_partitions=_parallelism(spark))
     return current_counts(spark, f"{base}/changes").groupBy("window_start").agg(F.count(F.lit(1)).alias("tags"))
 
@@ -257,9 +279,9 @@ def trending_hashtags_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "trending_hashtags_sliding")
     run_trending(
         _replay_source(spark, data_dir), f"{base}/changes", f"{base}/checkpoint",
-        size="10 minutes", slide="60 seconds", trigger_seconds=None, show=None, state_partitions=_parallelism(spark),
+        minutes=10, trigger_seconds=None, state_partitions=_parallelism(spark),
     )
-    return top_tags(current_counts(spark, f"{base}/changes"))
+    return top_tags(sliding_counts(current_counts(spark, f"{base}/changes"), 10))
 
 
 def _sketches(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -291,11 +313,11 @@ def hashtag_ingest(spark: SparkSession, data_dir: str, database: str = "social")
 
 def post_stream_text(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ()) -> DataFrame:
     base = run_dir(spark, "post_stream_text")
-    run_post_text(_replay_source(spark, data_dir), keywords, f"{base}/out", f"{base}/checkpoint", trigger_seconds=None, show=False)
+    run_post_text(_replay_source(spark, data_dir), keywords, f"{base}/out", f"{base}/checkpoint", trigger_seconds=None)
     return read_batches(spark, f"{base}/out", TEXT_SCHEMA).drop(BATCH_COL)
 
 
 def post_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "post_ingest")
     run_post_ingest(_replay_source(spark, data_dir), f"{base}/posts", f"{base}/quarantine", f"{base}/checkpoint", trigger_seconds=None)
-    return read_batches(spark, f"{base}/posts", POSTS_SCHEMA).drop(BATCH_COL)
+    return read_batches(spark, f"{base}/posts", POSTS_SCHEMA).drop(RANGE_COL)

@@ -92,7 +92,7 @@ def test_post_ingest_stream_keeps_first_delivery(spark, sf001, scratch):
     lines = read_table(spark, sf001, "post_lines")
     table, quarantine, ck = f"{scratch}/posts", f"{scratch}/quarantine", f"{scratch}/ck"
     replay(spark, lines, scratch, lambda s: SP.run_post_ingest(s, table, quarantine, ck, trigger_seconds=None))
-    got = read_batches(spark, table).drop(BATCH_COL)
+    got = spark.read.parquet(table)
     assert got.count() == got.select("post_id").distinct().count()
     want = P.first_deliveries(P.typed_posts(P.parse_posts(lines)))
     assert rows(got, "post_id", "line_id", "text") == rows(want, "post_id", "line_id", "text")
@@ -165,7 +165,7 @@ def test_trending_prints_top_rows_and_distinct_counts(spark, data_root, scratch)
     shown = []
     changes, ck = f"{scratch}/changes", f"{scratch}/ck"
     SP.run_trending(stream_parquet(spark, os.path.join(data_root, "sf0.001", "post_lines.parquet"), lines.schema), changes, ck,
-                    trigger_seconds=None, show=shown.append)
+                    trigger_seconds=None, show=lambda report: shown.extend(report.collect()))
     tops = sorted((r["window_start"], r["rank"], r["count"]) for r in shown if "rank" in r.asDict())
     want = sorted((r["window_start"], r["rank"], r["count"]) for r in SP.top_tags(SP.current_counts(spark, changes)).collect())
     assert tops == want
@@ -193,3 +193,40 @@ def test_compacted_log_reads_like_the_full_log(spark, scratch):
     assert rows(read_current(spark, log, ["k"], base, schema)) == [("a", 2), ("b", 7), ("c", 5)]
     assert compact(spark, log, ["k"], base, schema) == 3
     assert rows(read_current(spark, log, ["k"], base, schema)) == rows(latest_by_key(read_batches(spark, log), ["k"]))
+
+
+def test_new_checkpoint_on_old_outputs_loses_and_doubles_nothing(spark, sf001, scratch):
+    """The second run reads the same lines in other batches; the order of delivery is reversed for posts."""
+    posts, logs, swipes = (read_table(spark, sf001, t) for t in ("post_lines", "log_lines", "swipe_lines"))
+    roster = read_table(spark, sf001, "roster_lines")
+    land(posts, f"{scratch}/posts_a", 2, 1, 2)  # later deliveries come first
+    land(posts, f"{scratch}/posts_b", 3, 0, 3)
+    land(logs, f"{scratch}/logs_a", 2, 0, 2)
+    land(logs, f"{scratch}/logs_b", 3, 0, 3)
+    land(swipes, f"{scratch}/swipes_a", 2, 0, 1)
+    land(swipes, f"{scratch}/swipes_b", 3, 0, 3)
+    os.makedirs(f"{scratch}/attendance")  # as an interrupted first batch leaves it
+    for run in "ab":
+        source = lambda name, like: stream_parquet(spark, f"{scratch}/{name}_{run}", like.schema, max_files_per_trigger=1)
+        SP.run_post_ingest(source("posts", posts), f"{scratch}/posts", f"{scratch}/bad", f"{scratch}/ck_posts_{run}", trigger_seconds=None)
+        SL.run_log_search(source("logs", logs), f"{scratch}/search", f"{scratch}/ck_logs_{run}", trigger_seconds=None)
+        SA.run_attendance_stream(spark, source("swipes", swipes), roster, f"{scratch}/attendance", f"{scratch}/ck_swipes_{run}", trigger_seconds=None)
+    parsed = P.parse_posts(posts)
+    assert rows(spark.read.parquet(f"{scratch}/posts"), "post_id", "line_id") == rows(P.first_deliveries(P.typed_posts(parsed)), "post_id", "line_id")
+    assert rows(read_batches(spark, f"{scratch}/bad"), "line_id") == rows(P.malformed(parsed), "line_id")
+    found = L.search(logs)
+    assert rows(read_batches(spark, f"{scratch}/search/matches"), "line_id") == rows(found, "line_id")
+    assert spark.read.text(f"{scratch}/search/text").count() == found.count()
+    want = A.attendance(A.swipe_rows(swipes), A.eligible_employees(roster))
+    assert rows(A.read_attendance(spark, f"{scratch}/attendance")) == rows(want.select(*A.ATTENDANCE_COLUMNS))
+
+
+def test_sliding_trends_sum_ten_minutes(spark, sf001, scratch):
+    lines, shown = read_table(spark, sf001, "post_lines"), []
+    land(lines, f"{scratch}/landing", 2, 0, 2)
+    source = stream_parquet(spark, f"{scratch}/landing", lines.schema)
+    SP.run_trending(source, f"{scratch}/changes", f"{scratch}/ck", minutes=10, trigger_seconds=None, show=lambda report: shown.extend(report.collect()))
+    slide = F.window("created_at", "10 minutes", "1 minute").getField("start").alias("window_start")
+    want = rows(SP.top_tags(SP.trend_tags(lines).groupBy(slide, "tag").agg(F.count("*").alias("count"))), "window_start", "rank", "tag", "count")
+    assert rows(SP.top_tags(SP.sliding_counts(SP.current_counts(spark, f"{scratch}/changes"), 10)), "window_start", "rank", "tag", "count") == want
+    assert sorted(tuple(r) for r in shown if "rank" in r.asDict()) == sorted(tuple(r) for r in want)
