@@ -218,27 +218,24 @@ def _timely_day(swipes: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
 
 
 def daily_attendance(
-    swipe_lines: DataFrame, roster_lines: DataFrame, run_dates: Sequence[dt.date], prefix: str = "gate"
+    swipe_lines: DataFrame, roster_lines: DataFrame, run_dates: Sequence[dt.date]
 ) -> DataFrame:
     """Attendance of the day before each run date, from that day's and the run date's files.
 
-    Only lines of files ``yyyy/MM/<prefix>-<date>*`` for those dates are
-    read; the test is a prefix match on ``file_path`` that parquet
-    statistics can prune. Several run dates are computed in one pass.
+    Files are told by the date in their path, whatever else they are called;
+    lines of other files are dropped before they are parsed. Several run
+    dates are computed in one pass.
     """
-    files = set()
-    for run in run_dates:
-        for day in (run - dt.timedelta(days=1), run):
-            files.add(f"{day:%Y}/{day:%m}/{prefix}-{day:%Y-%m-%d}")
+    days = {day for run in run_dates for day in (run - dt.timedelta(days=1), run)}
     cond = F.lit(False)
-    for p in sorted(files):
-        cond = cond | F.col("file_path").startswith(p)
+    for day in sorted(days):
+        cond = cond | F.col("file_path").contains(f"{day:%Y-%m-%d}")
     swipes = _timely_day(swipe_rows(swipe_lines.filter(cond)), run_dates)
     return attendance(swipes, eligible_employees(roster_lines))
 
 
 def daily_attendance_from_files(
-    spark: SparkSession, root: str, roster_lines: DataFrame, run_date: dt.date, prefix: str = "gate"
+    spark: SparkSession, root: str, roster_lines: DataFrame, run_date: dt.date, prefix: str = "*"
 ) -> DataFrame:
     """The daily job over badge-reader text files under ``root/yyyy/MM/``.
 
@@ -279,14 +276,17 @@ def duration_quantiles(att: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 # --------------------------------------------------------------------------- table sinks
 
-def write_attendance(att: DataFrame, path: str, replace_days: bool = False) -> None:
+def write_attendance(att: DataFrame, path: str, replace_days: bool = False, days: Sequence[dt.date] = ()) -> None:
     """Write attendance rows to a parquet table partitioned by day.
 
     By default rows are appended. With ``replace_days`` only the day
     partitions present in ``att`` are replaced (dynamic partition
     overwrite), so rerunning a day never duplicates its rows and leaves
-    every other day untouched.
+    every other day untouched. ``days`` names the days that ``att`` covers:
+    those without rows are emptied too.
     """
+    if replace_days and days:
+        att = att.persist()
     # Rebalancing by day lets adaptive execution merge small days into one
     # file and split a very busy day over several writers.
     writer = att.select(*ATTENDANCE_COLUMNS).hint("rebalance", "entrydate").write.partitionBy("entrydate")
@@ -295,25 +295,37 @@ def write_attendance(att: DataFrame, path: str, replace_days: bool = False) -> N
     else:
         writer = writer.mode("append")
     writer.parquet(path)
+    if replace_days and days:
+        for day in _days_without_rows(att, days):
+            att.select(*ATTENDANCE_COLUMNS).drop("entrydate").filter("false").write.mode("overwrite").parquet(f"{path}/entrydate={day}")
+        att.unpersist()
+
+
+def _days_without_rows(att: DataFrame, days: Sequence[dt.date]) -> list[dt.date]:
+    found = {r["entrydate"] for r in att.filter(F.col("entrydate").isin(list(days))).select("entrydate").distinct().collect()}  # at most ``days``
+    return sorted(set(days) - found)
 
 
 def run_daily_from_files(
     spark: SparkSession, swipe_root: str, roster_path: str, run_date: dt.date, table: str, rerun: bool = False,
-    prefix: str = "gate",
+    prefix: str = "*",
 ) -> None:
     """The daily job over files: swipes under ``swipe_root/yyyy/MM/``, the roster CSV, a catalog table."""
     use_utc(spark)
     roster_lines = read_numbered_lines(spark, roster_path)
     att = daily_attendance_from_files(spark, swipe_root, roster_lines, run_date, prefix)
-    write_attendance_table(spark, att, table, replace_days=rerun)
+    write_attendance_table(spark, att, table, replace_days=rerun, days=[run_date - dt.timedelta(days=1)])
 
 
-def write_attendance_table(spark: SparkSession, att: DataFrame, table: str, replace_days: bool = False) -> None:
+def write_attendance_table(
+    spark: SparkSession, att: DataFrame, table: str, replace_days: bool = False, days: Sequence[dt.date] = ()
+) -> None:
     """Write attendance rows to a catalog table partitioned by day.
 
     The table is created on first use with the day as its last column, as
     ``INSERT INTO`` matches columns by position. Later writes append, or with
-    ``replace_days`` overwrite only the days present in ``att``.
+    ``replace_days`` overwrite only the days present in ``att`` and empty
+    those of ``days`` that have no rows in it.
     """
     ordered = att.select("empid", "indate", "outdate", "duration", "entrydate")
     if not spark.catalog.tableExists(table):
@@ -323,6 +335,9 @@ def write_attendance_table(spark: SparkSession, att: DataFrame, table: str, repl
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         ordered.write.insertInto(table, overwrite=replace_days)
+        for day in _days_without_rows(att, days) if replace_days and days else ():
+            none = ordered.drop("entrydate").filter("false")
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION (entrydate = DATE'{day}') SELECT * FROM {{none}}", none=none)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -338,14 +353,14 @@ def run_daily(
     run_dates: Sequence[dt.date],
     table: str,
     rerun: bool = False,
-    prefix: str = "gate",
 ) -> None:
     """Compute the daily attendance for the run dates and store it in ``table``.
 
     A first run appends; a rerun replaces exactly its own days.
     """
     use_utc(spark)
-    write_attendance(daily_attendance(swipe_lines, roster_lines, run_dates, prefix), table, replace_days=rerun)
+    days = [run - dt.timedelta(days=1) for run in run_dates]
+    write_attendance(daily_attendance(swipe_lines, roster_lines, run_dates), table, replace_days=rerun, days=days)
 
 
 def run_ingest(swipe_lines: DataFrame, typed_table: str, quarantine_table: str) -> None:

@@ -41,7 +41,7 @@ def _post_schema(id_type: T.DataType) -> T.StructType:
 
 POST_SCHEMA = _post_schema(T.LongType())
 _LOOSE_SCHEMA = _post_schema(T.StringType())
-_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 USER_SCHEMA = "id bigint"
 ENTITIES_SCHEMA = "hashtags array<struct<text: string>>"
 
@@ -71,8 +71,9 @@ def parse_posts(lines: DataFrame, json_col: str = "json") -> DataFrame:
         "_l", F.when(~F.col("_strict_ok"), F.from_json(raw, _LOOSE_SCHEMA, _OPTS))
     )
     # The JSON reader stops after the first value; trailing text makes the
-    # line something other than one object.
-    closed = F.coalesce(raw.rlike(r"\}\s*$"), F.lit(False))
+    # line something other than one object, and so no list of one value.
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    closed = F.coalesce(raw.rlike(r"\}\s*$") & alone, F.lit(False))
     loose_ok = F.coalesce(F.col("_l").isNotNull() & F.col(f"_l.{_CORRUPT}").isNull(), F.lit(False))
     is_object = (F.col("_strict_ok") | loose_ok) & closed
 

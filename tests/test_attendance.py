@@ -140,6 +140,15 @@ def test_rerun_replaces_only_its_days(spark, scratch):
     assert got == [(dt.date(2024, 3, 1), 10, 60.0), (dt.date(2024, 3, 2), 10, 120.0)]
     A.run_daily(spark, lines, ros, [dt.date(2024, 3, 3)], table)  # a plain append duplicates
     assert A.read_attendance(spark, table).count() == 3
+    A.run_daily(spark, lines.filter("line_id < 0"), ros, [dt.date(2024, 3, 3)], table, rerun=True)  # no swipes any more
+    assert rows(A.read_attendance(spark, table), "entrydate") == [(dt.date(2024, 3, 1),)]
+
+
+def test_daily_job_takes_files_of_any_name(spark):
+    lines = swipes(spark, [("2024-03-14", 1, 10, "2024-03-14 09:00:00.000", "in"), ("2024-03-14", 2, 10, "2024-03-14 10:00:00.000", "out")])
+    lines = lines.withColumn("file_path", F.regexp_replace("file_path", "gate", "lobby"))
+    got = A.daily_attendance(lines, roster(spark, [HEADER, roster_line(10)]), [dt.date(2024, 3, 15)])
+    assert rows(got, "entrydate", "duration") == [(dt.date(2024, 3, 14), 60.0)]
 
 
 def test_distinct_employee_estimates_within_bound(spark, sf001):
@@ -213,6 +222,8 @@ def test_catalog_table_append_and_day_rerun(spark, scratch):
     got = rows(spark.table(table), "entrydate", "empid", "duration")
     assert got == [(dt.date(2024, 3, 1), 10, 60.0), (dt.date(2024, 3, 2), 10, 5.0)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    A.write_attendance_table(spark, day2.filter("false"), table, replace_days=True, days=[dt.date(2024, 3, 2)])
+    assert rows(spark.table(table), "entrydate") == [(dt.date(2024, 3, 1),)]
 
 
 def test_daily_job_from_files_into_a_catalog_table(spark, scratch):

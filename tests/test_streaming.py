@@ -230,3 +230,10 @@ def test_sliding_trends_sum_ten_minutes(spark, sf001, scratch):
     want = rows(SP.top_tags(SP.trend_tags(lines).groupBy(slide, "tag").agg(F.count("*").alias("count"))), "window_start", "rank", "tag", "count")
     assert rows(SP.top_tags(SP.sliding_counts(SP.current_counts(spark, f"{scratch}/changes"), 10)), "window_start", "rank", "tag", "count") == want
     assert sorted(tuple(r) for r in shown if "rank" in r.asDict()) == sorted(tuple(r) for r in want)
+
+
+def test_only_single_json_objects_are_posts(spark):
+    """Lines made up for the test; the last two are posts."""
+    lines = ['{"id":1}{"id":2}', '{"id":1} x }', "{'id': 1}", '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1}', ' {"id":2, "entities": {"hashtags": [{"text": "a"}]}} ']
+    posts = P.parse_posts(spark.createDataFrame([(x,) for x in lines], "json string"))
+    assert [r["is_post"] for r in posts.collect()] == [False] * 5 + [True] * 2
