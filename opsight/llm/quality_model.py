@@ -24,6 +24,7 @@ from opsight.session import run_dir, table_path
 
 _SYMBOL = re.compile(r"[^\w\s.,;:!?'\"()\-]")
 _ENDS = str.maketrans("", "", ".,;:!?")
+_RUN = 200  # words among which distinct ones are counted; their share would fall with the length of a whole text
 N_STATISTICS = 9
 
 
@@ -42,6 +43,7 @@ def statistics(text: str | None) -> list[float]:
         return float(np.log((part + 20 * expected) / (whole - part + 20 * (1 - expected))))
 
     pairs = list(zip(words, words[1:], words[2:]))
+    bare = [w.translate(_ENDS) for w in words]
     return [
         share(len(_SYMBOL.findall(text)), len(letters), 0.01),
         share(sum(map(str.isupper, words)), n, 0.02),
@@ -50,7 +52,7 @@ def statistics(text: str | None) -> list[float]:
         share(len(pairs) - len(set(pairs)), len(pairs), 0.02),
         share(len(lines) - len(set(lines)), len(lines), 0.02),
         share(sum(w[-1] in ".,;:!?" for w in words), n, 0.15),
-        share(len({w.translate(_ENDS) for w in words[:200]}), min(n, 200), 0.7),
+        share(sum(len(set(bare[i : i + _RUN])) for i in range(0, n, _RUN)), n, 0.7),
         float(np.log((len(letters) + 100) / (n + 20))),
     ]
 

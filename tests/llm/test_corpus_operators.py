@@ -180,6 +180,15 @@ def test_binomial_bound(spark):
         assert row.p == pytest.approx(log(sum(comb(row.n, i) * 0.05**i * 0.95 ** (row.n - i) for i in range(row.k + 1))))
 
 
+def test_variety_of_words_is_that_of_the_whole_text():
+    def variety(*runs):
+        return quality_model.statistics(" ".join(w for run in runs for w in run))[7]
+
+    varied, dull = WORDS[:200], ["same", "words,"] * 100
+    assert variety(varied, dull, dull) == variety(dull, dull, varied) == pytest.approx(np.log((204 + 14) / (600 - 204 + 6)))
+    assert variety(varied, dull[:50]) == pytest.approx(np.log((202 + 14) / (250 - 202 + 6)))
+
+
 def test_classifier_on_labels_held_out(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = quality_model.score_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out").collect()
