@@ -8,36 +8,41 @@ from pyspark.sql import functions as F
 from opsight.llm.texts import read_documents
 from opsight.session import run_dir
 
-SITES = 10
+SITES = 10  # for very short lines, which unrelated texts share by chance; others need half as many
+_SHORT_WORDS, _SHORT_BYTES = 4, 20  # lines below both are very short; bytes tell where a script has no blanks
 _SKETCH = 10  # log2 of a sketch's slots; its estimates are off by about 3 %
 _NEAR = 0.15  # estimates this close to the limit are counted exactly
 
 
 def _line_key(line: Column) -> Column:
-    """A hash of a line without blanks at either end; null for blank lines."""
+    """A hash of a line without blanks at either end, even for very short lines and odd for others; null for blank lines."""
     bare = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
-    return F.when(bare != "", F.xxhash64(bare))
+    short = (F.octet_length(bare) < _SHORT_BYTES) & (F.size(F.split(bare, r"\s+")) < _SHORT_WORDS)
+    return F.when(bare != "", F.xxhash64(bare).bitwiseAND(F.lit(-2)) + F.when(short, 0).otherwise(1))
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """Lines found on at least ``sites`` sites: ``line`` and ``first``, the smallest document with it.
+    """Lines found on many sites: ``line`` and ``first``, the smallest document with it.
 
-    ``lines`` has ``line``, ``site`` and ``doc_id``. One sketch of the sites
+    Very short lines must be on at least ``sites`` sites, others on half as
+    many. ``lines`` has ``line``, ``site`` and ``doc_id``. One sketch of the sites
     of every line is merged from partial ones, so a line that fills a third
     of the corpus costs no more than others. Estimates near the limit are
     replaced by exact counts, which makes the result exact.
     """
+    needed = F.when(F.col("line") % 2 == 0, F.lit(float(sites))).otherwise(sites / 2)
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH))).alias("sites"), F.min("doc_id").alias("first"))
-    spread = spread.filter(F.col("sites") >= sites * (1 - _NEAR))
-    near = spread.filter(F.col("sites") <= sites * (1 + _NEAR) + 1).select("line")
+    spread = spread.filter(F.col("sites") >= needed * (1 - _NEAR))
+    near = spread.filter(F.col("sites") <= needed * (1 + _NEAR) + 1).select("line")
     exact = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
-    return spread.join(exact, "line", "left").filter(F.coalesce("exact", "sites") >= sites).select("line", "first")
+    return spread.join(exact, "line", "left").filter(F.coalesce("exact", "sites") >= needed).select("line", "first")
 
 
 def remove_widespread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
-    """Documents without the lines that at least ``sites`` sites share, and ``removed_lines``, their number.
+    """Documents without the lines that many sites share, and ``removed_lines``, their number.
 
-    A site is a value of ``source`` (null counts as one). The document with
+    Very short lines go when at least ``sites`` sites have them, others from
+    half as many. A site is a value of ``source`` (null counts as one). The document with
     the smallest id keeps such a line, so no text leaves the corpus for
     good, and groups of copies keep one whole copy. Every row stays, if need
     be with an empty text; null texts stay null. Rows without ``doc_id``

@@ -161,6 +161,16 @@ def test_lines_of_many_sites_stay_in_one_document(spark, nothing):
     assert line_dedup.remove_widespread_lines(nothing).count() == 0
 
 
+def test_only_very_short_lines_need_many_sites(spark):
+    five, four = ["Released under the MIT License.", "To be or not to be", "版权所有，保留所有权利"], "All of this was on four sites."
+    rows = [(i, "\n".join([*five, *[four] * (i < 4), "Read on", f"own {i}"]), f"s{i}") for i in range(5)]
+    rows += [(i, "Top of page", f"s{i}") for i in range(10, 20)] + [(i, "Go back", f"s{i}") for i in range(20, 29)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [got[i].split("\n") for i in range(1, 5)] == [[*[four] * (i < 4), "Read on", f"own {i}"] for i in range(1, 5)]
+    assert got[0] == rows[0][1]
+    assert [got[i] for i in range(10, 29)] == ["Top of page"] + [""] * 9 + ["Go back"] * 9
+
+
 def test_counts_of_the_quality_rules(docs):
     for row in quality_rules.with_counts(docs, "doc_id").collect():
         text = TEXTS[row.doc_id] or ""
