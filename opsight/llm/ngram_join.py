@@ -201,6 +201,19 @@ def _alike_parts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.withColumn("apart", apart("parts_a", "parts_b")).filter(100 * most >= LIKENESS * (total - most)).select("a", "b", "doc_a", "doc_b")
 
 
+def _texts_by_key(docs: DataFrame) -> DataFrame:
+    """Texts by ``doc_id`` as ``key``; of rows without one, a text for each set, by the set's number."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, _BATCH):
+            nodes = [_node(grams) for grams in shingles(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column("text")], ["key", "text"])
+
+    texts = ids_and_texts(docs)
+    without = texts.filter("doc_id is null").select("text").mapInArrow(number, "key long, text string").dropDuplicates(["key"])
+    return texts.filter("doc_id is not null").select(F.col("doc_id").alias("key"), "text").unionByName(without)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are alike enough.
 
@@ -213,7 +226,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("tasks"))
     salted = salted.join(sizes, "a").withColumn("salt", F.pmod("salt", F.least("tasks", F.lit(runs))))
     wanted = salted.select(F.col("doc_a").alias("doc"), "a", "salt", F.lit(None).cast("long").alias("b")).distinct().unionByName(salted.select(F.col("doc_b").alias("doc"), "a", "salt", "b"))
-    texts = ids_and_texts(docs).join(wanted, F.col("doc_id") == F.col("doc")).select("a", "salt", "b", "text")
+    texts = _texts_by_key(docs).join(wanted, F.col("key") == F.col("doc")).select("a", "salt", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, left = None, None
@@ -251,7 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for slot, times in described.filter("slot is not null").groupBy("slot").agg(F.sum("times")).collect():  # at most 2 ** 17 rows
         rarity[slot] = times
     members = described.filter("slot is null").select("doc_id", "node", "size", "parts")
-    nodes = members.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+    nodes = members.filter("size > 0").groupBy("node").agg(F.coalesce(F.min("doc_id"), "node").alias("doc"), F.first("size").alias("size"), F.first("parts").alias("parts"))
 
     shared = stored(with_hubs(prefixes(docs, rarity)), "prefixes")
     hubs = shared.filter("deals > 1 and node = hub").select("gram", "node", "size", "place", F.lit(1).cast("long").alias("deals"))

@@ -148,6 +148,14 @@ def test_near_duplicates_against_all_pairs(spark, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark):
+    base = _text(0, 100).split()
+    first, between, last = (" ".join(f"new{i}" if i in changed else w for i, w in enumerate(base)) for changed in ((), (20, 40), (20, 40, 60, 80)))
+    frame = spark.createDataFrame([(5, first), (None, between), (None, between), (7, last), (8, "another text")], "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in ngram_join.near_duplicates(frame).collect())
+    assert got == {(5, 5): 1, (None, 5): 2, (7, 5): 1, (8, 8): 1}
+
+
 def test_components_of_a_long_path(spark, scratch):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 90), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components.connected_components(links, f"{scratch}/c").collect()} == {i: 0 for i in range(1, 51)} | {100: 90}
