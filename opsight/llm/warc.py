@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -19,6 +18,10 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|a
 _TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?(?:\r?\n|\r?\Z)", re.I)
+_TRAILERS = re.compile(rb"(?:[^\r\n:]+:[^\r\n]*\r?\n)*(?:\r?\n)?")
+_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}  # as zlib names formats; some servers send deflate without its header
+
 Headers = list[tuple[str, str]]
 
 
@@ -60,12 +63,48 @@ def _record(fields: Headers, content: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + content + b"\r\n\r\n"
 
 
-def _payload(body: bytes, fields: Headers) -> str:
-    if (_get(fields, "content-encoding") or "").lower() in ("gzip", "x-gzip"):
+def _join_chunks(body: bytes) -> bytes:
+    """The data of a chunked body, as far as it goes. A body that was stored joined stays as it is."""
+    parts, at = [], 0
+    while found := _CHUNK.match(body, at):
+        start, size = found.end(), int(found[1], 16)
+        if not size:  # the end, but for trailers
+            return b"".join(parts) if parts or _TRAILERS.fullmatch(body, start) else body
+        end = min(start + size, len(body))
+        parts.append(body[start:end])
+        at = end + len(re.match(rb"\r?\n|", body[end : end + 2])[0])
+        if at == end < len(body):  # no chunk ends here
+            if len(parts) == 1:
+                return body
+            break
+    return b"".join([*parts, body[at:]]) or body
+
+
+def _unpack(body: bytes, windows: tuple[int, ...]) -> bytes:
+    """The data of a compressed body, as far as it goes. A body that was stored unpacked stays as it is."""
+    for window in windows:
+        out, rest = [], body
         try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            pass  # stored unpacked, or cut short
+            while rest:
+                stream, at = zlib.decompressobj(window), 0
+                while at < len(rest) and not stream.eof:
+                    out.append(stream.decompress(rest[at : at + 512]))  # in pieces, as a damaged one gives nothing
+                    at += 512
+                rest = stream.unused_data + rest[at:]
+        except zlib.error:
+            if window < 0 or not any(out):
+                continue
+        return b"".join(out)
+    return body
+
+
+def _payload(body: bytes, fields: Headers) -> str:
+    codings = [c.strip().lower() for name in ("content-encoding", "transfer-encoding") for n, v in fields if n.lower() == name for c in v.split(",")]
+    for coding in reversed(codings):  # the last one applied is undone first
+        if coding == "chunked":
+            body = _join_chunks(body)
+        elif coding in _WINDOWS:
+            body = _unpack(body, _WINDOWS[coding])
     named = _CHARSET.search(_get(fields, "content-type") or "")
     try:
         return body.decode(named[1] if named else "utf-8", "replace")

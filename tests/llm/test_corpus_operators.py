@@ -1,5 +1,6 @@
 """Every operator against a plain computation, on small tables with odd rows made up for the tests."""
 
+import gzip
 import hashlib
 import os
 import re
@@ -222,6 +223,31 @@ def test_derived_records_refer_to_their_response():
     assert warc.derive(None) == warc.derive(b"junk") == warc.derive(head.replace("response", "request").encode()) == []
 
 
+def test_text_of_chunked_and_compressed_responses():
+    """The responses, also the damaged ones, are made up for the test."""
+    page = ("<p>" + " ".join(hashlib.md5(b"%d" % i).hexdigest() for i in range(300))).encode()
+    whole = page[3:].decode()
+
+    def text(body, *headers):
+        http = "\r\n".join(["HTTP/1.1 200 OK", *headers]).encode() + b"\r\n\r\n" + body
+        return warc.derive(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\n\r\n" + http)[1]["content"]
+
+    def chunked(data):
+        return b"".join(b"%x;a=b\r\n%s\r\n" % (len(data[i : i + 999]), data[i : i + 999]) for i in range(0, len(data), 999)) + b"0\r\nX-Sum: 1\r\n\r\n"
+
+    chunks, raw = "Transfer-Encoding: chunked", zlib.compressobj(wbits=-15)
+    packed = {"gzip": [gzip.compress(page), gzip.compress(page[:99]) + gzip.compress(page[99:])], "deflate": [zlib.compress(page), raw.compress(page) + raw.flush()]}
+    assert text(chunked(page), chunks) == text(page, chunks) == whole
+    assert text(chunked(b""), chunks) == ""
+    for coding, bodies in packed.items():
+        named = f"Content-Encoding: {coding}"
+        assert text(page, named) == text(page, named, chunks) == whole
+        for body in bodies:
+            assert text(body, named) == text(chunked(body), named, chunks) == whole
+            part = text(chunked(body)[:3000], named, chunks)
+            assert len(part) > 2000 and whole.startswith(part)
+
+
 def test_filters_pass_on_all_columns(spark, docs, nothing):
     """With names that the operators use themselves, and labels that are null, repeated or contradictory."""
     labels = spark.createDataFrame([(5, 1), (5, 1), (6, 0), (6, 1), (7, None), (8, 0), (9, 0)], "doc_id long, quality int")
