@@ -135,7 +135,8 @@ def near_words(vocabulary: DataFrame, min_chars: int = 1, block: int = _BLOCK) -
         F.struct(other.alias("listed"), own.alias("asked"), F.lit(False).alias("lists"), F.lit(True).alias("asks")),
     ))))
     group = ["size", "by_head", "part", "listed", "asked"]
-    rows = placed.join(parts, "place", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    # Every such group has more than ``block`` words, so there are few of them.
+    rows = placed.join(F.broadcast(parts), "place", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
     rows = rows.select("word", "n", "place.*", F.inline(meets)).repartition(run_count(vocabulary.sparkSession), *group).sortWithinPartitions(*group)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
