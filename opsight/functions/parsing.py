@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 # An integer written with an optional sign and ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters Java's String.trim removes: every code point up to U+0020.
-JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Zero-padded millisecond timestamp, e.g. 2024-03-01 07:33:14.569.
-MILLIS_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+MILLIS_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 MILLIS_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Zero-padded second timestamp, e.g. 2024-03-01 00:05:11.
-SECONDS_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECONDS_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SECONDS_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # ISO-8601 UTC instant as posts carry it, e.g. 2024-03-01T01:03:04Z.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
@@ -57,7 +57,7 @@ def strict_long(c: Column | str) -> Column:
 
 
 # An integer surrounded by characters up to U+0020, captured without them.
-PADDED_INTEGER_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+PADDED_INTEGER_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 
 
 def lenient_long(c: Column | str) -> Column:
