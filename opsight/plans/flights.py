@@ -23,7 +23,8 @@ MEASURES = [
 MEASURE_NAMES = [m for m, _ in MEASURES]
 
 
-def _kept_lines(lines: DataFrame) -> DataFrame:
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """Flight lines split into fields (``_f``), without headers, short lines and lines without a flight number."""
     body = drop_header(lines, "line_no", "line")
     return (
         parse_once(body, ["line_no"], [split_fields("line").alias("_f")])
@@ -39,7 +40,7 @@ def clean_records(lines: DataFrame) -> DataFrame:
     Header lines (any case) and keys equal to NA (any case) are dropped.
     Text fields are never altered, so an airport code containing NA stays.
     """
-    kept = _kept_lines(lines)
+    kept = kept_lines(lines)
     f = F.col("_f")
     return kept.select(
         "line_no",
@@ -86,7 +87,7 @@ def first_rows(totals: DataFrame, n: int = 10) -> DataFrame:
 
 def route_totals(lines: DataFrame) -> DataFrame:
     """Flights, cancellations and arrival delay sum and mean per origin and destination."""
-    kept = _kept_lines(lines)
+    kept = kept_lines(lines)
     f = F.col("_f")
     arr = strict_long(field(f, 14))
     return (
@@ -114,7 +115,7 @@ def top_delayed(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def arrival_delay_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate median and 95th percentile of ArrDelay per origin."""
-    kept = _kept_lines(lines)
+    kept = kept_lines(lines)
     f = F.col("_f")
     q = F.percentile_approx("_arr", [0.5, 0.95], accuracy)
     return (
@@ -137,7 +138,7 @@ def carrier_delay_causes(lines: DataFrame) -> DataFrame:
     cause with the most minutes (ties to the earlier cause in report
     order), null when a carrier has no cause minutes.
     """
-    kept = _kept_lines(lines)
+    kept = kept_lines(lines)
     f = F.col("_f")
     arr = strict_long(field(f, 14))
     minutes = [
