@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.functions.parsing import (
@@ -27,16 +27,20 @@ from opsight.functions.parsing import (
     strict_long,
     strict_millis_ts,
 )
+from opsight.functions.render import format_event_time, to_delimited
 from opsight.operators.aggregates import first_in_last_out
 from opsight.operators.filters import drop_header, exclude_values
 from opsight.operators.joins import keep_members
 from opsight.session import run_dir, use_utc
-from opsight.sources.batch import read_dated_files, read_numbered_lines, read_table
+from opsight.sinks.batch import write_text
+from opsight.sources.batch import read_dated_files, read_lines, read_numbered_lines, read_table
 
 # Roster values that make an employee ineligible for attendance.
 EXCLUDED_DEPTS = ("Inside Sales", "Agency Staff")
 EXCLUDED_UNITS = ("Fraud Analysis",)
 
+_SKETCH_SIZE = 14  # log2 of a badge sketch's slots
+
 ATTENDANCE_COLUMNS = ["entrydate", "empid", "indate", "outdate", "duration"]
 
 
@@ -274,6 +278,54 @@ def duration_quantiles(att: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def long_days(att: DataFrame, limit: float = 600) -> DataFrame:
+    """Attendance rows of more than ``limit`` minutes, with the first day of their month."""
+    return att.filter(F.col("duration") > limit).select(F.trunc("entrydate", "month").alias("month"), "entrydate", "empid", "duration")
+
+
+def daily_badge_sketches(swipes: DataFrame) -> DataFrame:
+    """One summary per UTC day of the badges seen: ``day`` and ``badges``, a HyperLogLog sketch of 16 KB at most."""
+    return swipes.groupBy(F.to_date("swipe_ts").alias("day")).agg(F.hll_sketch_agg("emp_id", F.lit(_SKETCH_SIZE)).alias("badges"))
+
+
+def distinct_over_ranges(sketches: DataFrame, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct badges of the ranges of so many days that end on each day of ``sketches``.
+
+    Only the daily summaries are read. Estimates are off by less than 1 % as
+    a rule, and a badge seen on several days of a range counts once.
+    """
+    def ends(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda later: F.struct(F.date_add("day", later).alias("last_day"), F.lit(length).alias("days")))
+
+    ranges = F.flatten(F.array(*map(ends, lengths)))
+    merged = sketches.select("badges", F.inline(ranges)).groupBy("last_day", "days").agg(F.hll_sketch_estimate(F.hll_union_agg("badges")).cast("double").alias("employees"))
+    return merged.join(sketches.select(F.col("day").alias("last_day")), "last_day", "left_semi")
+
+
+def absences(swipes: DataFrame, eligible: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Unbroken runs of working days (Monday to Friday) from ``start`` to ``end`` on which an eligible employee has no swipe.
+
+    Columns: ``empid``, ``first_day``, ``last_day`` and ``days``. Working
+    days are numbered; an absence is a gap between the numbers of two days
+    with swipes, or before the first or after the last.
+    """
+    working = [day for day in date_range(start, end) if day.weekday() < 5]
+    calendar = F.array(*[F.lit(day) for day in working]).cast("array<date>")
+    number = F.array_position(calendar, F.to_date("swipe_ts"))
+    present = swipes.select("emp_id", number.alias("number")).filter("number > 0").groupBy("emp_id").agg(F.collect_set("number").alias("seen"))  # at most the working days
+    edges = [F.array(F.lit(n).cast("long")) for n in (0, len(working) + 1)]
+    seen = F.concat(edges[0], F.array_sort(F.coalesce("seen", F.array().cast("array<bigint>"))), edges[1])
+    gaps = F.zip_with(F.slice(seen, 1, F.size(seen) - 1), F.slice(seen, 2, F.size(seen) - 1), lambda a, b: F.struct((a + 1).cast("int").alias("first"), (b - 1).cast("int").alias("last")))
+    found = eligible.join(present, "emp_id", "left").select(F.col("emp_id").alias("empid"), F.inline(gaps)).filter("first <= last")
+    return found.select("empid", F.get(calendar, F.col("first") - 1).alias("first_day"), F.get(calendar, F.col("last") - 1).alias("last_day"), (F.col("last") - F.col("first") + 1).cast("long").alias("days"))
+
+
+def attendance_record(separator: str = ",") -> Column:
+    """An attendance row as text: times to the millisecond, minutes with one decimal place."""
+    times = [format_event_time(c) for c in ("indate", "outdate")]
+    return to_delimited(["entrydate", "empid", *times, F.format_string("%.1f", "duration")], separator)
+
+
 # --------------------------------------------------------------------------- table sinks
 
 def write_attendance(att: DataFrame, path: str, replace_days: bool = False, days: Sequence[dt.date] = ()) -> None:
@@ -439,7 +491,36 @@ def attendance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_employees_per_day(_valid(spark, data_dir))
+    # Repeated lines do not change a distinct count, so they need not be found first.
+    return distinct_employees_per_day(swipe_rows(_inputs(spark, data_dir)[0]))
+
+
+def attendance_distinct_employees_range(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Distinct badges over ranges of days, from stored daily summaries."""
+    path = f"{run_dir(spark, 'badge_sketches')}/days"
+    daily_badge_sketches(swipe_rows(_inputs(spark, data_dir)[0])).write.parquet(path)
+    return distinct_over_ranges(spark.read.parquet(path), lengths)
+
+
+def attendance_long_days(spark: SparkSession, data_dir: str, limit: float = 600) -> DataFrame:
+    """Employee-days with more than ``limit`` minutes between first entry and last exit."""
+    return long_days(_backfill(spark, data_dir), limit)
+
+
+def attendance_absences(
+    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 3, 1), end: dt.date = dt.date(2024, 4, 30)
+) -> DataFrame:
+    """Absences of all eligible employees."""
+    swipes, roster = _inputs(spark, data_dir)
+    return absences(swipe_rows(swipes), eligible_employees(roster), start, end)
+
+
+def attendance_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all attendance as text files and list the records with their day and employee, as read back."""
+    path = f"{run_dir(spark, 'attendance_export')}/records"
+    write_text(_backfill(spark, data_dir), path, attendance_record())
+    fields = split_fields("value")
+    return read_lines(spark, path).select(field(fields, 0).cast("date").alias("entrydate"), field(fields, 1).cast("long").alias("empid"), F.col("value").alias("record"))
 
 
 def attendance_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.parsing import field, parse_once, split_fields, strict_seconds_ts
@@ -25,7 +25,8 @@ DEFAULT_END = dt.datetime(2024, 3, 20, 0, 0, 0)
 # long before arrival and no more than the lead after it.
 LATENESS = "60 minutes"
 LEAD = "5 minutes"
-_SPACE_EDGES = r"^\s+|\s+$"
+INCIDENT_GAP_MINUTES = 30
+_SPACE_EDGES = r"^\s+|\s+\z"
 
 
 def line_time(line: Column | str = "line") -> Column:
@@ -112,6 +113,71 @@ def top_error_patterns(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("lines"), F.asc("pattern")], k).select("rank", "pattern", "lines")
 
 
+def node_name(file_name: Column) -> Column:
+    """The node that wrote a log file: its name up to the last '-', or all of it."""
+    return F.regexp_replace(file_name, r"-[^-]*\z", "")
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` of every row, with ``log``, its typed fields; null if it cannot be read.
+
+    A readable line has three tab-separated fields or more, the first a real
+    time. ``log`` holds ``node``, ``logged_at``, ``level``, ``message`` and
+    ``frames``, the stack trace that follows the message, divided by ' | '.
+    """
+    trim = lambda text: F.regexp_replace(text, _SPACE_EDGES, "")
+    rest = F.substring("line", F.length(F.substring_index("line", "\t", 2)) + 2, F.length("line"))
+    parts = F.transform(F.split(rest, r" \| ", -1), trim)
+    level = field(split_fields("line", "\t"), 1)
+    parsed = parse_once(
+        lines.select("file_name", "line"),
+        ["file_name", "line"],
+        [
+            (F.size(split_fields("line", "\t")) >= 3).alias("_whole"),
+            line_time().alias("logged_at"),
+            F.upper(trim(level)).alias("level"),
+            parts.alias("_parts"),
+        ],
+    )
+    frames = F.filter(F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0))), lambda frame: frame != "")
+    log = F.struct(node_name(F.col("file_name")).alias("node"), "logged_at", "level", F.get("_parts", 0).alias("message"), frames.alias("frames"))
+    return parsed.select("file_name", "line", F.when(F.col("_whole") & F.col("logged_at").isNotNull(), log).alias("log"))
+
+
+def error_lines(lines: DataFrame) -> DataFrame:
+    """ERROR lines that arrived in time: ``line_id``, ``node``, ``event_ts`` and ``pattern``."""
+    errors = in_time(parsed_levels(lines)).filter(F.col("level") == "ERROR")
+    return errors.select("line_id", node_name(F.col("file_name")).alias("node"), "event_ts", message_pattern(F.col("message")).alias("pattern"))
+
+
+def error_moments(errors: DataFrame) -> DataFrame:
+    """``error_lines`` as incidents of one moment: ``node``, ``started_at``, ``ended_at``, ``lines`` and ``patterns``.
+
+    A node has at most one row a second, however many lines it writes.
+    """
+    moments = errors.groupBy("node", F.col("event_ts").alias("started_at")).agg(F.count(F.lit(1)).alias("lines"), F.collect_set("pattern").alias("patterns"))
+    return moments.select("node", "started_at", F.col("started_at").alias("ended_at"), "lines", "patterns")
+
+
+def join_incidents(parts: DataFrame, gap_minutes: int = INCIDENT_GAP_MINUTES) -> DataFrame:
+    """Put incidents of a node together that lie at most ``gap_minutes`` apart.
+
+    ``parts`` may hold single moments and longer incidents, in any order.
+    """
+    in_order = Window.partitionBy("node").orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_seconds("started_at") - F.unix_seconds(before) > 60 * gap_minutes, F.lit(True))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn("_number", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        numbered.groupBy("node", "_number")
+        .agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("lines").alias("lines"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("patterns")))).alias("patterns"),
+        )
+        .drop("_number")
+    )
+
+
 def error_rate_by_node(lines: DataFrame) -> DataFrame:
     """Per node (``nodeN`` in the file name) and hour of event time: lines, ERROR lines and their share.
 

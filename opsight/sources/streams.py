@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _as_stream_path(path: str) -> str:
@@ -40,11 +41,12 @@ def stream_table(
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines (column ``value``) of text files as they appear in ``folder``."""
-    reader = spark.readStream.format("text")
+    """Lines (``value``) of text files as they appear in ``folder`` or below it, with the ``file_path`` they come from."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # given as a URI
+    return reader.load(folder).select("value", path.alias("file_path"))
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -14,13 +14,18 @@ from opsight.plans.logs import (
     DEFAULT_KEYWORD,
     DEFAULT_LEVEL,
     DEFAULT_START,
+    INCIDENT_GAP_MINUTES,
     _ts_literal,
+    error_lines,
+    error_moments,
     in_time,
+    join_incidents,
     line_time,
     parsed_levels,
+    typed_lines,
 )
 from opsight.session import run_dir, table_path, use_utc
-from opsight.sinks.streams import BATCH_COL, first_batch, latest_by_key, not_stored, print_rows, read_batches, run, write_batch, write_batch_text
+from opsight.sinks.streams import BATCH_COL, first_batch, last_batch, latest_by_key, not_stored, print_rows, read_batches, run, write_batch, write_batch_text
 from opsight.sources.streams import stream_table
 
 WATERMARK = "65 minutes"
@@ -29,6 +34,10 @@ SEARCH_METRICS = "log_search"
 LINES_SCHEMA = "line_id bigint, line string, batch_id bigint"
 COUNTS_SCHEMA = "level_lines bigint, matched bigint, rejected bigint, batch_id bigint"
 TAIL_SCHEMA = "line_id bigint, file_name string, line string, batch_id bigint"
+LOG_SCHEMA = "node string, logged_at timestamp, level string, message string, frames array<string>, day date, batch_id bigint"
+QUARANTINE_SCHEMA = "file_name string, line string, batch_id bigint"
+ERROR_SCHEMA = "line_id bigint, node string, event_ts timestamp, pattern string, batch_id bigint"
+INCIDENT_SCHEMA = "node string, started_at timestamp, ended_at timestamp, lines bigint, patterns array<string>, day date, batch_id bigint"
 LEVEL_SCHEMA = "window_start timestamp, level string, lines bigint, batch_id bigint"
 
 
@@ -120,6 +129,97 @@ def run_level_counts(
     return run(writer, checkpoint, trigger_seconds, state_partitions)
 
 
+def run_log_ingest(lines: DataFrame, out: str, checkpoint: str, trigger_seconds: int | None = 60) -> StreamingQuery:
+    """Load text log files into a typed table (``out/log``, by day) and unreadable lines into ``out/quarantine``.
+
+    ``lines`` has ``value``, ``file_path`` and ``file_name``. A micro-batch
+    holds whole files; when both tables have its lines, its files are listed
+    in ``out/files``. Read the tables with ``read_log_table`` and
+    ``read_quarantine``, which leave out batches that were never finished.
+    A restart goes on where the checkpoint ends; with a new checkpoint,
+    files that are listed already are skipped.
+    """
+    spark = lines.sparkSession
+    first = first_batch(spark, checkpoint, f"{out}/log", f"{out}/quarantine", f"{out}/files")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch, batch_id = not_stored(batch, f"{out}/files", first, "file_path"), first + batch_id
+        batch = batch.persist()
+        typed = typed_lines(batch.withColumnRenamed("value", "line"))
+        readable = typed.filter("log is not null").select("log.*", F.to_date("log.logged_at").alias("day"))
+        write_batch(readable, f"{out}/log", batch_id, partition_by=["day"])
+        write_batch(typed.filter("log is null").select("file_name", "line"), f"{out}/quarantine", batch_id)
+        write_batch(batch.select("file_path").distinct(), f"{out}/files", batch_id)
+        batch.unpersist()
+
+    return run(lines.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
+
+
+def _finished(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
+    finished = read_batches(spark, f"{out}/files", "file_path string, batch_id bigint").select(BATCH_COL).distinct()
+    return read_batches(spark, f"{out}/{table}", schema).join(finished, BATCH_COL, "left_semi").drop(BATCH_COL)
+
+
+def read_log_table(spark: SparkSession, out: str) -> DataFrame:
+    """The lines that ``run_log_ingest`` has loaded."""
+    return _finished(spark, out, "log", LOG_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The lines that ``run_log_ingest`` could not read, unchanged."""
+    return _finished(spark, out, "quarantine", QUARANTINE_SCHEMA)
+
+
+def run_log_incidents(
+    lines: DataFrame, out: str, checkpoint: str, gap_minutes: int = INCIDENT_GAP_MINUTES, trigger_seconds: int | None = 60
+) -> StreamingQuery:
+    """Keep the incidents of every node current: ERROR lines at most ``gap_minutes`` apart.
+
+    Each micro-batch stores its error lines (``out/lines``), joins them with
+    the incidents near them and logs what changed (``out/incidents``, by the
+    day an incident ends). A late line can extend an incident, give it an
+    earlier start or join two; incidents that this replaces are logged with
+    0 lines. ``current_incidents`` gives the result, which does not depend
+    on the order of arrival. With a new checkpoint, lines that are stored
+    already are left out.
+    """
+    spark = lines.sparkSession
+    first = first_batch(spark, checkpoint, f"{out}/lines", f"{out}/incidents")
+    unmerged = range(last_batch(spark, f"{out}/incidents") + 1, last_batch(spark, f"{out}/lines") + 1)
+    for batch_id in unmerged:  # stored just before a stop
+        _merge_incidents(spark, out, batch_id, gap_minutes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(not_stored(error_lines(batch), f"{out}/lines", first), f"{out}/lines", first + batch_id)
+        _merge_incidents(spark, out, first + batch_id, gap_minutes)
+
+    return run(lines.writeStream.foreachBatch(handle), checkpoint, trigger_seconds)
+
+
+def _merge_incidents(spark: SparkSession, out: str, batch_id: int, gap_minutes: int) -> None:
+    """Join the error lines of one stored batch with the incidents of earlier ones, and log the changes."""
+    moments = error_moments(read_batches(spark, f"{out}/lines", ERROR_SCHEMA).filter(F.col(BATCH_COL) == batch_id)).persist()
+    day = moments.agg(F.to_date(F.min("started_at") - F.expr(f"INTERVAL {gap_minutes} MINUTES"))).first()[0]
+    if day is not None:
+        # An incident's end only moves forward, so its newest row is never on an earlier day than older ones.
+        logged = read_batches(spark, f"{out}/incidents", INCIDENT_SCHEMA).filter((F.col(BATCH_COL) < batch_id) & (F.col("day") >= F.lit(day)))
+        known = latest_by_key(logged.drop("day"), ["node", "started_at"]).filter("lines > 0").persist()
+        joined = join_incidents(known.unionByName(moments), gap_minutes).persist()
+        changed = joined.join(known, ["node", "started_at", "lines"], "left_anti")
+        replaced = known.join(joined, ["node", "started_at"], "left_anti").withColumn("lines", F.lit(0).cast("long"))
+        changes = changed.unionByName(replaced).withColumn("day", F.to_date("ended_at"))
+        write_batch(changes, f"{out}/incidents", batch_id, partition_by=["day"])
+        joined.unpersist()
+        known.unpersist()
+    moments.unpersist()
+
+
+def current_incidents(spark: SparkSession, out: str) -> DataFrame:
+    """All incidents as they stand: ``node``, ``started_at``, ``ended_at``, ``lines`` and ``patterns``."""
+    logged = read_batches(spark, f"{out}/incidents", INCIDENT_SCHEMA).drop("day")
+    return latest_by_key(logged, ["node", "started_at"]).filter("lines > 0")
+
+
 # --------------------------------------------------------------------------- replay forms
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +255,10 @@ def log_level_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
         state_partitions=spark.sparkContext.defaultParallelism,
     )
     return latest_by_key(read_batches(spark, f"{base}/changes", LEVEL_SCHEMA), ["window_start", "level"])
+
+
+def log_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = INCIDENT_GAP_MINUTES) -> DataFrame:
+    """The incidents of every node after a replay of all log lines."""
+    base = run_dir(spark, "log_incidents")
+    run_log_incidents(_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", gap_minutes, trigger_seconds=None)
+    return current_incidents(spark, f"{base}/out")

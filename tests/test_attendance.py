@@ -243,3 +243,22 @@ def test_daily_job_from_files_into_a_catalog_table(spark, scratch):
     A.run_daily_from_files(spark, f"{scratch}/swipes", f"{scratch}/roster.csv", dt.date(2024, 3, 15), "test_files.attendance")
     got = rows(spark.table("test_files.attendance"), "entrydate", "empid", "duration")
     assert got == [(dt.date(2024, 3, 14), 10, 510.0)]
+
+
+def test_badges_of_a_range_of_days_come_from_daily_summaries(spark, sf001):
+    days = A.swipe_rows(spark.read.parquet(f"{sf001}/swipe_lines.parquet")).select(F.to_date("swipe_ts").alias("day"), "emp_id").distinct().collect()
+    found = A.attendance_distinct_employees_range(spark, sf001, lengths=(1, 3, 30)).collect()
+    assert {(r.last_day, r.days) for r in found} == {(d.day, n) for d in days for n in (1, 3, 30)}
+    for r in found:
+        exact = len({d.emp_id for d in days if 0 <= (r.last_day - d.day).days < r.days})
+        assert abs(r.employees - exact) <= 0.05 * exact
+
+
+def test_absences_skip_weekends(spark):
+    day = "2024-03-01"  # a Friday
+    items = [(day, 1, 1, "2024-03-04 09:00:00.000", "in"), (day, 2, 1, "2024-03-03 09:00:00.000", "in"), (day, 3, 1, "2024-03-08 09:00:00.000", "out"), (day, 4, 1, "2024-02-01 09:00:00.000", "out")]
+    employees = spark.createDataFrame([(1,), (2,)], "emp_id long")
+    got = rows(A.absences(A.swipe_rows(swipes(spark, items)), employees, dt.date(2024, 3, 1), dt.date(2024, 3, 10)))
+    march = lambda d: dt.date(2024, 3, d)
+    assert got == [(1, march(1), march(1), 1), (1, march(5), march(7), 3), (2, march(1), march(8), 6)]
+    assert A.absences(A.swipe_rows(swipes(spark, items)), employees, march(2), march(3)).count() == 0  # no working day
