@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from opsight.functions.render import text_value_line
 from opsight.plans.posts import english_posts, read_posts
 from opsight.session import run_dir
+from opsight.sinks.batch import store
 from opsight.sources.batch import read_table
 
 CUTOFF = 2
@@ -104,8 +105,8 @@ def load(path: str, spark: SparkSession | None = None) -> PipelineModel:
 
 
 def run_classify(model: PipelineModel, posts: DataFrame, out_path: str) -> DataFrame:
-    """Label English posts and export ``text,label`` lines."""
-    labelled = classify_posts(model, posts)
+    """Label English posts, store the labels as ``out_path`` with ``_rows`` and export ``text,label`` lines from there."""
+    labelled = store(classify_posts(model, posts), f"{out_path}_rows")
     labelled.select(text_value_line("text", "label").alias("value")).write.mode("errorifexists").text(out_path)
     return labelled
 
@@ -114,9 +115,10 @@ def run_classify_report(model: PipelineModel, posts: DataFrame, out_path: str) -
     """Label English posts, print each label and save only the texts to a text folder.
 
     Labels are printed by the tasks that compute them (to each executor's
-    output), so no label passes through the driver.
+    output), so no label passes through the driver. Posts are labelled once;
+    the labels are stored as ``out_path`` with ``_rows``.
     """
-    labelled = classify_posts(model, posts)
+    labelled = store(classify_posts(model, posts), f"{out_path}_rows")
 
     def print_labels(rows) -> None:  # runs in the tasks; shipped with the job, no package needed there
         for row in rows:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from opsight.functions.parsing import field, parse_once, split_fields, strict_long
 from opsight.operators.filters import drop_header, drop_missing_key
 from opsight.operators.topk import top_k
+from opsight.session import run_dir
+from opsight.sinks.batch import store
 from opsight.sources.batch import read_table
 
 # Delay measures and their 0-based field positions.
@@ -162,11 +164,10 @@ def carrier_delay_causes(lines: DataFrame) -> DataFrame:
 def run_delay_totals(records: DataFrame, show=print) -> DataFrame:
     """Report the distinct key count and ten rows of the totals; return the totals.
 
-    The totals have one row per key, so they are computed once and cached;
-    they give the key count and the ten rows, and the returned frame is
-    still cached (call ``unpersist`` when done with it).
+    The totals have one row per key. They are stored once, and the key
+    count, the ten rows and the returned frame are read from there.
     """
-    totals = delay_totals(records).persist()
+    totals = store(delay_totals(records), f"{run_dir(records.sparkSession, 'flight_delay_totals')}/totals")
     show(f"distinct flight numbers: {totals.count()}")
     for row in first_rows(totals).collect():  # ten rows
         show(row)

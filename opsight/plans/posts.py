@@ -18,6 +18,7 @@ from opsight.operators.aggregates import funnel_counts
 from opsight.operators.filters import keyword_match
 from opsight.operators.topk import top_k_per_group
 from opsight.session import run_dir, use_utc
+from opsight.sinks.batch import store
 from opsight.sources.batch import read_table
 
 _CORRUPT = "_corrupt"
@@ -71,8 +72,9 @@ def parse_posts(lines: DataFrame, json_col: str = "json") -> DataFrame:
         "_l", F.when(~F.col("_strict_ok"), F.from_json(raw, _LOOSE_SCHEMA, _OPTS))
     )
     # The JSON reader stops after the first value; trailing text makes the
-    # line something other than one object, and so no list of one value.
-    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    # line something other than one object, and so neither the only value of
+    # a list nor of an object. Either test alone misses some closing brackets.
+    alone = (F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1) & F.json_object_keys(F.concat(F.lit('{"a":'), raw, F.lit("}"))).isNotNull()
     closed = F.coalesce(raw.rlike(r"\}\s*$") & alone, F.lit(False))
     loose_ok = F.coalesce(F.col("_l").isNotNull() & F.col(f"_l.{_CORRUPT}").isNull(), F.lit(False))
     is_object = (F.col("_strict_ok") | loose_ok) & closed
@@ -262,6 +264,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_posts(read_table(spark, data_dir, "post_lines"))
 
 
+def stored_posts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Id, language and text of every feed line, parsed once and stored for the several outputs of a job."""
+    return store(read_posts(spark, data_dir).select("line_id", "is_object", "lang", "text"), f"{folder}/posts")
+
+
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(typed_posts(read_posts(spark, data_dir)))
 
@@ -272,12 +279,12 @@ def post_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_search(spark: SparkSession, data_dir: str, keyword: str = "delay", lang: str = "en") -> DataFrame:
     """Matching texts, after exporting them and printing the funnel and per-language counts."""
-    out = f"{run_dir(spark, 'post_search')}/texts"
-    return run_post_search(spark, read_posts(spark, data_dir), out, keyword, lang=lang)
+    folder = run_dir(spark, "post_search")
+    return run_post_search(spark, stored_posts(spark, data_dir, folder), f"{folder}/texts", keyword, lang=lang)
 
 
-def post_search_funnel(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
-    return search_funnel(read_posts(spark, data_dir), keyword)
+def post_search_funnel(spark: SparkSession, data_dir: str, keyword: str = "delay", lang: str = "en") -> DataFrame:
+    return search_funnel(read_posts(spark, data_dir), keyword, lang)
 
 
 def post_text_count_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from opsight.functions.render import text_value_line
 from opsight.functions.text import letter_words, longest, sentences
 from opsight.operators.filters import keyword_match, label_polarity
-from opsight.plans.posts import english_posts, read_posts
+from opsight.plans.posts import english_posts, read_posts, stored_posts
 from opsight.session import run_dir
+from opsight.sinks.batch import store
 from opsight.sources.batch import read_table
 
 def score_class(total: Column) -> Column:
@@ -99,12 +100,11 @@ def polarity_counts(labelled: DataFrame) -> DataFrame:
 def run_post_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, show=print) -> DataFrame:
     """Report the number of English posts and export ``text,score`` lines (UTF-8).
 
-    The count is a separate small aggregate; an ``Observation`` on the export
-    would save that pass, but in this Spark version it leaves the session
-    unable to ship fitted MLlib models to tasks afterwards.
+    The scores are stored beside the export, as ``out_path`` with ``_rows``;
+    the number, the export and the returned frame are read from there.
     """
-    scored = post_scores(posts, lexicon)
-    show(f"english posts: {english_posts(posts, with_text=False).count()}")
+    scored = store(post_scores(posts, lexicon), f"{out_path}_rows")
+    show(f"english posts: {scored.count()}")
     lines = scored.select(text_value_line(F.coalesce("text", F.lit("")), "score").alias("value"))
     lines.write.mode("errorifexists").text(out_path)
     return scored
@@ -113,10 +113,10 @@ def run_post_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, show
 def run_keyword_sentiment(posts: DataFrame, lexicon: DataFrame, out_path: str, keyword: str = "delay", show=print) -> DataFrame:
     """Print the count of each polarity and export the scored texts.
 
-    Only keyword matches remain, so they are cached once for the counts,
-    the export and the returned frame (call ``unpersist`` when done).
+    The matches are stored beside the export, as ``out_path`` with
+    ``_rows``; the counts, the export and the returned frame come from there.
     """
-    labelled = keyword_scores(post_scores(posts, lexicon), keyword).persist()
+    labelled = store(keyword_scores(post_scores(posts, lexicon), keyword), f"{out_path}_rows")
     show(polarity_counts(labelled).first())
     labelled.select(text_value_line("text", "score").alias("value")).write.mode("errorifexists").text(out_path)
     return labelled
@@ -142,14 +142,14 @@ def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of English posts, after reporting their number and exporting ``text,score`` lines."""
-    out = f"{run_dir(spark, 'post_sentiment')}/scores"
-    return run_post_sentiment(read_posts(spark, data_dir), _lexicon(spark, data_dir), out)
+    folder = run_dir(spark, "post_sentiment")
+    return run_post_sentiment(stored_posts(spark, data_dir, folder), _lexicon(spark, data_dir), f"{folder}/scores")
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:
     """Scored keyword posts, after printing the polarity counts and exporting the texts."""
-    out = f"{run_dir(spark, 'keyword_sentiment')}/scores"
-    return run_keyword_sentiment(read_posts(spark, data_dir), _lexicon(spark, data_dir), out, keyword)
+    folder = run_dir(spark, "keyword_sentiment")
+    return run_keyword_sentiment(stored_posts(spark, data_dir, folder), _lexicon(spark, data_dir), f"{folder}/scores", keyword)
 
 
 def keyword_polarity_counts(spark: SparkSession, data_dir: str, keyword: str = "delay") -> DataFrame:

@@ -15,6 +15,7 @@ from opsight.operators.joins import keep_members
 from opsight.operators.ordered import LARGE_KEY, cut_large_keys, with_last_known, with_neighbour
 from opsight.plans.attendance import eligible_employees, valid_swipes
 from opsight.session import run_dir, use_utc
+from opsight.sinks.batch import store
 from opsight.sources.batch import read_table
 
 LONGEST_STAY_HOURS = 16
@@ -23,11 +24,6 @@ _HOUR = 3_600_000  # milliseconds
 _ORDER = ["seq", "swipe_ts", "line_id"]
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def stays(swipes: DataFrame, folder: str, longest_hours: float = LONGEST_STAY_HOURS, large_key: int = LARGE_KEY) -> DataFrame:
     """Stays of every badge, stored below ``folder``.
 
@@ -36,11 +32,11 @@ def stays(swipes: DataFrame, folder: str, longest_hours: float = LONGEST_STAY_HO
     ``line_id``, ``seq`` and time (``swipe_ts``), ``left_at``, and the
     ``part`` of a badge with very many swipes.
     """
-    stored = _stored(swipes.select("emp_id", "seq", "swipe_ts", "line_id", "is_entry"), f"{folder}/swipes")
+    stored = store(swipes.select("emp_id", "seq", "swipe_ts", "line_id", "is_entry"), f"{folder}/swipes")
     paired = with_neighbour(cut_large_keys(stored, "emp_id", "seq", large_key), "emp_id", _ORDER, F.struct("is_entry", "swipe_ts"), "next", 1)
     length = F.unix_millis("next.swipe_ts") - F.unix_millis("swipe_ts")
     kept = paired.filter(F.col("is_entry") & ~F.col("next.is_entry") & length.between(0, int(longest_hours * _HOUR)))
-    return _stored(kept.select("emp_id", *_ORDER, F.col("next.swipe_ts").alias("left_at"), "part", "cut"), f"{folder}/stays")
+    return store(kept.select("emp_id", *_ORDER, F.col("next.swipe_ts").alias("left_at"), "part", "cut"), f"{folder}/stays")
 
 
 def shifts(found: DataFrame, gap_hours: float = SHIFT_GAP_HOURS) -> DataFrame:

@@ -19,6 +19,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back, so that several outputs come from one computation, also after a lost executor."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def export_records(df: DataFrame, cols: Sequence[str], path: str, mode: str = "errorifexists") -> None:
     """Store rows rendered as comma-joined records in a columnar file set."""
     df.select(to_delimited(cols).alias("record")).write.mode(mode).parquet(path)

@@ -107,3 +107,10 @@ def test_letter_words(spark):
 def test_to_delimited_keeps_positions_for_nulls(spark):
     df = spark.createDataFrame([("a", None, -3)], "x string, y string, z long")
     assert df.select(to_delimited(["x", "y", "z"])).first()[0] == "a,,-3"
+
+
+def test_integers_end_with_their_digits(spark):
+    values = ["25", "25\u0085", "25\n", " 25 ", "+25", "2 5"]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(strict_long("v").alias("strict"), lenient_long("v").alias("lenient")).collect()
+    assert [r.strict for r in got] == [25, None, None, None, 25, None]
+    assert [r.lenient for r in got] == [25, None, 25, 25, 25, None]

@@ -234,6 +234,6 @@ def test_sliding_trends_sum_ten_minutes(spark, sf001, scratch):
 
 def test_only_single_json_objects_are_posts(spark):
     """Lines made up for the test; the last two are posts."""
-    lines = ['{"id":1}{"id":2}', '{"id":1} x }', "{'id': 1}", '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1}', ' {"id":2, "entities": {"hashtags": [{"text": "a"}]}} ']
+    lines = ['{"id":1}{"id":2}', '{"id":1} x }', "{'id': 1}", '{"id":1},{"id":2}', '[{"id":1}]', '{"id":1} ] }', '{"id":1}}', '{"id":1},"b":{}', '{"id":1}', ' {"id":2, "entities": {"hashtags": [{"text": "a"}]}} ']
     posts = P.parse_posts(spark.createDataFrame([(x,) for x in lines], "json string"))
-    assert [r["is_post"] for r in posts.collect()] == [False] * 5 + [True] * 2
+    assert [r["is_post"] for r in posts.collect()] == [False] * 8 + [True] * 2
