@@ -26,26 +26,47 @@ from opsight.session import run_dir
 _TAKEN = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit ``numbers``."""
+def _within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... for each of several lists of so many entries."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def pack_lists(numbers: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of several lists of unsigned 32-bit ``numbers``, which follow each other with ``counts`` entries."""
     numbers = np.ascontiguousarray(numbers, dtype="<u4")
     more = (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    fours = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    fours[: len(numbers)] = more
-    control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    fours = -(-counts // 4)
+    codes = np.zeros(4 * fours.sum(), np.uint8)
+    codes[np.repeat(4 * (np.cumsum(fours) - fours), counts) + _within(counts)] = more
+    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
-    return control.tobytes(), data.tobytes()
+    taken = np.concatenate([[0], np.cumsum(more + np.int64(1))])[np.concatenate([[0], np.cumsum(counts)])]
+    return binary_array(control, np.concatenate([[0], np.cumsum(fours)])), binary_array(data, taken)
 
 
-def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers that ``pack_numbers`` packed."""
-    taken = _TAKEN[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    packed = np.frombuffer(data, np.uint8)
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < taken[:, None]] = packed
+def unpack_lists(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all lists that ``pack_lists`` packed, one after another."""
+    codes = _TAKEN[_bytes_of(control)].reshape(-1)
+    fours = -(-counts // 4)
+    taken = codes[np.repeat(4 * (np.cumsum(fours) - fours), counts) + _within(counts)]
+    out = np.zeros((len(taken), 4), np.uint8)
+    out[np.arange(4) < taken[:, None]] = _bytes_of(data)
     return out.view("<u4").reshape(-1)
 
 
+def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column of bytes: row i holds ``data`` from ``ends[i]`` to ``ends[i + 1]`` (in bytes)."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _bytes_of(column: pa.Array) -> np.ndarray:
+    """All bytes of a column without nulls, one row after another."""
+    if not len(column):
+        return np.zeros(0, np.uint8)
+    ends = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset)
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+
+
 def encode_and_count(docs: DataFrame, vocabulary: str, end_id: int, width: str = "<u4") -> DataFrame:
     """The ids of every document, ``end_id`` after each, and rows that count them.
 
@@ -64,7 +85,7 @@ def encode_and_count(docs: DataFrame, vocabulary: str, end_id: int, width: str =
             found[: len(total)] += total
             total = found
             ids = ids.astype(width)
-            tokens = pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+            tokens = binary_array(ids, ends * ids.itemsize)
             none = pa.nulls(batch.num_rows, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, none, none], names)
         seen = np.flatnonzero(total)
@@ -97,10 +118,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         for batch in by_bytes(batches, column="tokens"):
-            ids = [np.frombuffer(t, width) for t in batch.column("tokens").to_pylist()]
-            packed = [pack_numbers(ranks[i]) for i in ids]
-            columns = [pa.array(list(map(len, ids)), pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "control", "data"])
+            tokens = batch.column("tokens")
+            counts = pa.compute.binary_length(tokens).to_numpy().astype(np.int64) // np.dtype(width).itemsize
+            packed = pack_lists(ranks[_bytes_of(tokens).view(width)], counts)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), *packed], ["doc_id", "n_tokens", "control", "data"])
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_KEY))
     runs = run_count(spark)
@@ -111,7 +132,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         .select("doc_id", "tokens")
         .mapInArrow(rank, "doc_id long, n_tokens long, control binary, data binary")
         .withColumn("run", run_of(cuts)(key))
-        .repartition(runs, "run")
+        .repartitionById(runs, "run")  # so that files follow each other, too
         .withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
         .write.option("compression", "zstd")
         .parquet(f"{folder}/tokens")
@@ -133,11 +154,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, before = shared.value
         for batch in by_bytes(batches, column="data"):
-            control, data, counts = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
-            tokens = [order[unpack_numbers(*x)].tobytes() for x in zip(control, data, counts)]
+            counts = batch.column("n_tokens").to_numpy()
+            ids = order[unpack_lists(batch.column("control"), batch.column("data"), counts)]
+            tokens = binary_array(ids, 4 * np.concatenate([[0], np.cumsum(counts)]))
             starts = [before[r] + s for r, s in zip(batch.column("run").to_pylist(), batch.column("start").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(starts, pa.int64()), batch.column("n_tokens"), pa.array(tokens, pa.binary())],
+                [batch.column("doc_id"), pa.array(starts, pa.int64()), batch.column("n_tokens"), tokens],
                 ["doc_id", "start", "n_tokens", "tokens"],
             )
 

@@ -56,8 +56,12 @@ def test_token_counts_are_those_of_the_library(docs, nothing):
 
 def test_numbers_are_unpacked_as_they_were_packed():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
-    for n in range(len(numbers) + 1):
-        assert token_files.unpack_numbers(*token_files.pack_numbers(numbers[:n]), n).tolist() == numbers[:n].tolist()
+    for first in range(len(numbers) + 1):  # lists of any length, empty ones included
+        counts = np.array([first, 0, len(numbers) - first, 0])
+        control, data = token_files.pack_lists(numbers, counts)
+        assert token_files.unpack_lists(control, data, counts).tolist() == numbers.tolist()
+        assert token_files.unpack_lists(control[2:], data[2:], counts[2:]).tolist() == numbers[first:].tolist()
+        assert [len(c) for c in control.to_pylist()] == (-(-counts // 4)).tolist()
 
 
 def test_token_files_hold_all_ids_in_order(spark, docs, scratch):
