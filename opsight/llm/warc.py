@@ -13,9 +13,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|header|footer|nav|main|aside|blockquote|pre|form|hr)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+from opsight.llm.texts import by_bytes
+
+_TAG = re.compile(r"</?([a-z][a-z0-9]*|[!?])", re.I)
+_BLOCKS = set("p div br li ul ol dl dt dd h1 h2 h3 h4 h5 h6 tr table section article header footer nav main aside blockquote pre form hr".split())
+_UNSEEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "head")}
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 _CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?(?:\r?\n|\r?\Z)", re.I)
@@ -53,8 +55,41 @@ def digest(data: bytes) -> str:
 
 
 def page_text(page: str) -> str:
-    """The visible text of an HTML page, a line for each block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page))))
+    """The visible text of an HTML page, a line for each block.
+
+    The page is read once from left to right, so the time grows with its
+    length whatever it holds. A comment, script or style that never ends
+    takes the rest of the page with it, as in a browser.
+    """
+    parts, at, endless = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        parts.append(page[at:start])
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            parts.append(" ")
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        tag = _TAG.match(page, start)
+        end = page.find(">", start) if tag else start
+        if end < 0:  # no tag ends from here on
+            at = start
+            break
+        if not tag:
+            parts.append("<")
+            at = start + 1
+            continue
+        name, at = tag[1].lower(), end + 1
+        if name in _UNSEEN and page[start + 1] != "/" and name not in endless:
+            if close := _UNSEEN[name].search(page, at):
+                parts.append(" ")
+                at = close.end()
+                continue
+            endless.add(name)
+            if name in ("script", "style"):
+                at = len(page)
+        if name in _BLOCKS:
+            parts.append("\n")
+    text = html.unescape("".join([*parts, page[at:]]))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
@@ -107,9 +142,10 @@ def _payload(body: bytes, fields: Headers) -> str:
             body = _unpack(body, _WINDOWS[coding])
     named = _CHARSET.search(_get(fields, "content-type") or "")
     try:
-        return body.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:  # an unknown character set
-        return body.decode("utf-8", "replace")
+        text = body.decode(named[1] if named else "utf-8", "replace")
+    except (LookupError, UnicodeError):  # an unknown character set, or one that is not for pages
+        text = body.decode("utf-8", "replace")
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")  # some sets give halves of characters
 
 
 def derive(record: bytes | None) -> list[dict]:
@@ -126,7 +162,7 @@ def derive(record: bytes | None) -> list[dict]:
     if not version.startswith("WARC/") or (_get(fields, "warc-type") or "").lower() != "response" or not source_id:
         return []
     length = _get(fields, "content-length") or ""
-    block = rest[: int(length)] if length.isdecimal() else rest
+    block = rest[: int(length)] if length.isdecimal() and len(length) < 19 else rest
     http_head, body = _split(block)
     status, sent = parse_headers(http_head)
     payload = _get(fields, "warc-payload-digest") or digest(body)
@@ -160,10 +196,9 @@ def derived_records(responses: DataFrame) -> DataFrame:
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = [row for record in batch.column("record").slice(start, 500).to_pylist() for row in derive(record)]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(_COLUMNS))
+        for batch in by_bytes(batches, column="record"):
+            rows = [row for record in batch.column("record").to_pylist() for row in derive(record)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(_COLUMNS))
 
     schema = ", ".join(f"{c} {'binary' if c == 'record' else 'string'}" for c in _COLUMNS)
     return responses.select("record").mapInArrow(convert, schema)

@@ -261,3 +261,29 @@ def test_filters_pass_on_all_columns(spark, docs, nothing):
         assert keep(more).count() > 0
         assert keep(nothing).count() == 0
     assert line_dedup.remove_widespread_lines(more).select(*more.columns).count() == len(TEXTS)
+
+
+def _response(body, media="text/html"):
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: "
+    return head + media.encode() + b"\r\n\r\n" + body
+
+
+def test_any_page_gives_records(spark):
+    """Pages made up for the test: odd character sets, tags that never end, repeated and missing records."""
+    odd = [_response(b"<p>plain +2AA- \\ud800 text</p>", f"text/html; charset={c}") for c in ("idna", "undefined", "utf-7", "unicode_escape", "hex", "none-such")]
+    endless = [_response(b"<p>seen</p>" + part * (1_000_000 // len(part))) for part in (b"<!--", b"<script ", b"<script>", b"<noscript>", b"<head><b>", b"<a", b"<", b"</script ")]
+    records = [*odd, *endless, odd[0], odd[0], None, b"", b"junk", _response(b"x").replace(b"\r\n\r\nHTTP", b"\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\nHTTP")]
+    table = spark.createDataFrame([(r, "x") for r in records], "record binary, type string").repartition(2)
+    got = warc.derived_records(table).collect()
+    assert len(got) == 2 * (len(odd) + len(endless) + 2 + 1)
+    texts = [r.content for r in got if r.type == "conversion"]
+    assert sum(t.startswith("plain") for t in texts) == len(odd) + 2 and sum(t.startswith("seen") for t in texts) == len(endless)
+    assert warc.derived_records(table.limit(0)).count() == 0
+
+
+def test_page_text_leaves_out_what_is_not_seen():
+    cases = {
+        "a<!-- b -->c": "a c", "a<script>x < 1</SCRIPT >b": "a b", "a<script>var code": "a", "1 < 2 <b>x</b>": "1 < 2 x", "<p>a<br/>b": "a\nb",
+        "<head><title>t</title></head>x": "x", "<head>kept": "kept", "<header>h</header>x": "h\nx", "a &amp; b<i": "a & b<i", "<!doctype html>d": "d", "": "",
+    }
+    assert {page: warc.page_text(page) for page in cases} == cases
