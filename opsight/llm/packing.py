@@ -13,6 +13,7 @@ on the number of documents.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -106,16 +107,17 @@ def configurations(counts: np.ndarray, rounds: int = 6, rate: float = 4.0) -> Co
     return use
 
 
-def whole_sequences(counts: np.ndarray, use: Counter) -> Counter:
+def whole_sequences(counts: np.ndarray, use: Counter, up: bool = True) -> Counter:
     """Round a fractional packing to whole sequences that hold every piece exactly once.
 
     The fullest configurations go first, as often as pieces are left for
-    them; the rest is placed by best fit, longest pieces first.
+    them, their numbers rounded ``up`` or down; the rest is placed by best
+    fit, longest pieces first.
     """
     capacity, left, packed = len(counts) - 1, counts.astype(np.int64).tolist(), Counter()
     for chosen, times in sorted(use.items(), key=lambda x: (-sum(x[0]), -x[1], x[0])):
         own = Counter(chosen)
-        if (times := min(round(times + 0.49), *(left[k] // n for k, n in own.items()))) > 0:
+        if (times := min(math.ceil(times - 0.01) if up else math.floor(times + 0.01), *(left[k] // n for k, n in own.items()))) > 0:
             packed[chosen] += times
             for k, n in own.items():
                 left[k] -= n * times
@@ -145,6 +147,28 @@ def whole_sequences(counts: np.ndarray, use: Counter) -> Counter:
     return packed
 
 
+def fewest_sequences(counts: np.ndarray) -> Counter:
+    """The best whole packing found for pieces of these lengths: how often each content of a sequence occurs.
+
+    The linear program is solved in more and more rounds, and each solution
+    rounded up and down, until the packing is within 0.05 % of the fewest
+    sequences that could hold all tokens. If some lengths leave a wider gap,
+    rounding no configuration at all, which is plain best fit, counts too.
+    """
+    tokens = int((counts * np.arange(len(counts))).sum())
+    enough = -(-tokens // (len(counts) - 1)) * 1.0005
+    best = None
+    for rounds in (6, 24, 80):
+        use = configurations(counts, rounds)
+        for up in (True, False):
+            found = whole_sequences(counts, use, up)
+            if best is None or found.total() < best.total():
+                best = found
+            if best.total() <= enough:
+                return best
+    return min(best, whole_sequences(counts, Counter()), key=Counter.total)
+
+
 def _places(packed: Counter) -> dict[str, np.ndarray]:
     """Where the pieces of each length go: for a run of their numbers, the sequences and offsets."""
     next_number, rows, sequence = Counter(), [], 0
@@ -170,7 +194,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most ``capacity`` rows
         counts[row["length"]] = row["n"]
-    places = pieces.sparkSession.sparkContext.broadcast(_places(whole_sequences(counts, configurations(counts))))
+    places = pieces.sparkSession.sparkContext.broadcast(_places(fewest_sequences(counts)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to = places.value

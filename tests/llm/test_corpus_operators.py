@@ -287,3 +287,15 @@ def test_page_text_leaves_out_what_is_not_seen():
         "<head><title>t</title></head>x": "x", "<head>kept": "kept", "<header>h</header>x": "h\nx", "a &amp; b<i": "a & b<i", "<!doctype html>d": "d", "": "",
     }
     assert {page: warc.page_text(page) for page in cases} == cases
+
+
+@pytest.mark.parametrize("low, high", [(350, 1200), (900, 1500), (683, 1100), (1, 700), (2048, 2049)])
+def test_packing_needs_no_more_sequences_than_best_fit(low, high):
+    counts = np.bincount(np.random.default_rng(low).integers(low, high, 5000), minlength=2049)
+    packed = packing.fewest_sequences(counts)
+    held = np.zeros(2049, np.int64)
+    for content, times in packed.items():
+        assert sum(content) <= 2048
+        np.add.at(held, list(content), times)
+    assert (held == counts).all()
+    assert packed.total() <= packing.whole_sequences(counts, Counter()).total()
