@@ -10,9 +10,10 @@ vocabulary's size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from opsight.sources.batch import read_table
 PENALTY = 0.001
 TOLERANCE = 0.005  # share by which the loss may exceed the lowest possible
 MEMORY = 5  # steps remembered
-_SIZES = [2.0 ** (i / 2) for i in range(-12, 9)]  # lengths of a step that are tried
+_SIZES = [2.0 ** (i / 2) for i in range(-12, 13)]  # lengths of a step that are tried
 
 
 def _combined(classes: int, parts: Mapping[str, float]) -> Column:
@@ -37,14 +38,18 @@ def _log_sum(scores: Column) -> Column:
     return top + F.log(F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top)))
 
 
-def _dots(state: DataFrame, names: Sequence[str], classes: int) -> np.ndarray:
-    """The dot product of every two columns, in one pass."""
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    found = state.agg(*[F.sum(sum((F.get(names[i], k) * F.get(names[j], k) for k in range(classes)), F.lit(0.0))) for i, j in pairs]).first()
-    dots = np.zeros((len(names), len(names)))
-    for (i, j), value in zip(pairs, found):
-        dots[i, j] = dots[j, i] = value or 0.0
-    return dots
+def _dots(state: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """The dot product of every two columns, in one pass; each task sends one small matrix."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), len(names)))
+        for batch in batches:
+            values = np.stack([batch.column(name).flatten().to_numpy() for name in names])
+            total += values @ values.T
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], ["dots"])
+
+    parts = state.select(*names).mapInArrow(multiply, "dots array<double>").select(F.posexplode("dots")).groupBy("pos").agg(F.sum("col").alias("dot"))
+    return np.array([r["dot"] for r in parts.orderBy("pos").collect()]).reshape(len(names), len(names))
 
 
 def direction(dots: np.ndarray, steps: int) -> np.ndarray:
@@ -96,7 +101,7 @@ def learn_term_weights(
     loss, past = float(np.log(classes)), []
     for step in range(1, most_steps + 1):
         columns = [*(f"step{i}" for i in past), *(f"change{i}" for i in past), "gradient", "weights"]
-        dots = _dots(state, columns, classes)
+        dots = _dots(state, columns)
         # The penalty bends the loss at least this much, which bounds how far it can still fall.
         above = dots[-2, -2] / (4 * penalty)
         if above <= tolerance * (loss - above):
@@ -107,13 +112,12 @@ def learn_term_weights(
         scored = scored.join(moved, "sample", "left").select("sample", "category", "scores", F.coalesce("moved", zeros).alias("moved"))
         scored = store(scored, f"{folder}/scores{step}")
 
-        def mean_loss(size: float) -> Column:
-            scores = _combined(classes, {"scores": 1.0, "moved": size})
-            own = F.get(scores, F.array_position(F.array(*map(F.lit, names)), F.col("category")).cast("int") - 1)
-            return F.avg(_log_sum(scores) - own)
-
+        tried = scored.withColumn("size", F.explode(F.array(*map(F.lit, _SIZES))))
+        tried = tried.withColumn("scores", F.zip_with("scores", "moved", lambda score, more: score + F.col("size") * more))
+        own = F.get("scores", F.array_position(F.array(*map(F.lit, names)), F.col("category")).cast("int") - 1)
+        means = dict(tried.groupBy("size").agg(F.avg(_log_sum(F.col("scores")) - own)).collect())  # one row a size
         squares = [dots[-1, -1] + 2 * size * (factors @ dots[:, -1]) + size**2 * (factors @ dots @ factors) for size in _SIZES]
-        losses = np.array(scored.agg(*map(mean_loss, _SIZES)).first()) + penalty * np.array(squares)
+        losses = np.array([means[size] for size in _SIZES]) + penalty * np.array(squares)
         size, loss = _SIZES[int(losses.argmin())], float(losses.min())
         scored = scored.select("sample", "category", _combined(classes, {"scores": 1.0, "moved": size}).alias("scores"))
         kept = past[-(MEMORY - 1) :]
