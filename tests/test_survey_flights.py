@@ -118,7 +118,7 @@ def test_flight_approximations(spark, sf001):
     lines = FL._lines(spark, sf001)
     q = {r["origin"]: r for r in FL.arrival_delay_quantiles(lines).collect()}
     values = {}
-    kept = FL._kept_lines(lines)
+    kept = FL.kept_lines(lines)
     for r in kept.select(F.get("_f", 16).alias("o"), F.get("_f", 14).alias("a")).collect():
         if r["a"] is not None and r["a"].lstrip("+-").isdigit():
             values.setdefault(r["o"], []).append(int(r["a"]))
