@@ -123,13 +123,14 @@ def describe(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(rows, "doc_id long, node long, size long, parts binary, slot long, times long")
 
 
-def prefixes(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, rarity: np.ndarray, hot: int = HOT) -> DataFrame:
     """The rarest n-grams of each distinct set: ``gram``, ``node``, ``size`` and ``place`` in the set's order.
 
     ``deals`` is over 1 for an n-gram that many more sets share than is
-    usual for its slot: its group is then dealt over so many tasks.
+    usual for its slot: its group is then dealt over so many tasks, about
+    ``hot`` sets to each.
     """
-    deals = 1 + np.maximum(rarity - 2 * int(np.median(rarity)), 0) // HOT
+    deals = 1 + np.maximum(rarity - 2 * int(np.median(rarity)), 0) // hot
     shared = docs.sparkSession.sparkContext.broadcast((rarity, deals))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +202,32 @@ def _alike_parts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.withColumn("apart", apart("parts_a", "parts_b")).filter(100 * most >= LIKENESS * (total - most)).select("a", "b", "doc_a", "doc_b")
 
 
+def _side(frame: DataFrame, side: str, *shared: str) -> DataFrame:
+    """``frame`` with its columns, but for the ``shared`` ones, named for one side of a pair."""
+    return frame.select(*shared, *(F.col(c).alias(f"{c}_{side}") for c in frame.columns if c not in shared))
+
+
+def between_groups(grouped: DataFrame) -> DataFrame:
+    """Pairs of sets (``a`` < ``b``) that share an n-gram, can be alike by size and place, and have different roots.
+
+    ``grouped`` holds ``gram``, ``node``, ``size``, ``place`` and ``root``.
+    For each n-gram the sizes and places that occur are compared first, then
+    the groups that have fitting ones, and last their sets. So neither a
+    large group of copies nor many texts from one template, not alike enough
+    to link, are paired among themselves.
+    """
+    shapes = grouped.select("gram", "size", "place").distinct()
+    groups = grouped.select("gram", "size", "place", "root").distinct()
+    fitting = _side(shapes, "a", "gram").join(_side(shapes, "b", "gram"), "gram").filter(_possible(*map(F.col, ("size_a", "place_a", "size_b", "place_b"))))
+    pairs = fitting.join(_side(groups, "a", "gram"), ["gram", "size_a", "place_a"]).join(_side(groups, "b", "gram"), ["gram", "size_b", "place_b"]).filter("root_a < root_b")
+    # Where two sets also share the n-gram before, the pair has been found there.
+    sets = grouped.withColumn("before", F.lag("gram").over(Window.partitionBy("node").orderBy("place")))
+    for side in "ab":
+        pairs = pairs.join(_side(sets, side, "gram"), ["gram", *(f"{c}_{side}" for c in ("size", "place", "root"))])
+    pairs = pairs.filter("before_a <> before_b or before_a is null or before_b is null")
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def _texts_by_key(docs: DataFrame) -> DataFrame:
     """Texts by ``doc_id`` as ``key``; of rows without one, a text for each set, by the set's number."""
 
@@ -245,13 +272,15 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.repartition(runs, "a", "salt").sortWithinPartitions("a", "salt", F.asc_nulls_first("b")).mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, hot: int = HOT) -> DataFrame:
     """For every document its ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
     Two documents link when their sets of five-word n-grams have a Jaccard
     likeness of at least 0.8. Null and blank texts have no n-grams and link
     with nothing. Repeated rows link like any copies. A row without
-    ``doc_id`` links too but lends its component no id.
+    ``doc_id`` links too but lends its component no id. ``hot`` is the
+    number of sets with one n-gram from which several tasks share them; it
+    doesn't change the result.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near_duplicates")
 
@@ -266,20 +295,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = described.filter("slot is null").select("doc_id", "node", "size", "parts")
     nodes = members.filter("size > 0").groupBy("node").agg(F.coalesce(F.min("doc_id"), "node").alias("doc"), F.first("size").alias("size"), F.first("parts").alias("parts"))
 
-    shared = stored(with_hubs(prefixes(docs, rarity)), "prefixes")
+    shared = stored(with_hubs(prefixes(docs, rarity, hot)), "prefixes")
     hubs = shared.filter("deals > 1 and node = hub").select("gram", "node", "size", "place", F.lit(1).cast("long").alias("deals"))
     to_hubs = shared.unionByName(with_hubs(hubs)).filter("node <> hub").filter(_possible(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     first = stored(_verified(_alike_parts(to_hubs, nodes), docs), "first_links")
     groups = connected_components(first, f"{folder}/first_groups")
 
     grouped = shared.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most").select("gram")
-    # Where two sets also share the n-gram before, the pair has been found there.
-    before = F.lag("gram").over(Window.partitionBy("node").orderBy("place"))
-    rest = stored(grouped.join(apart, "gram").withColumn("before", before), "apart")
-    left, right = (rest.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "root", "before"))) for side in "ab")
-    between = left.join(right, "gram").filter("node_a < node_b and root_a <> root_b and (before_a <> before_b or before_a is null or before_b is null)")
-    between = between.filter(_possible(*(F.col(f"{c}_{side}") for side in "ab" for c in ("size", "place")))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    # In a pair that can be alike, the smaller set could also be alike to one of its own size and place.
+    open_ended = F.bool_or(_possible(*map(F.col, ("size", "place", "size", "place"))))
+    apart = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), open_ended.alias("open")).filter("least <> most and open").select("gram")
+    between = between_groups(stored(grouped.join(apart, "gram"), "apart"))
     tried = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = stored(_verified(_alike_parts(between.join(tried, ["a", "b"], "left_anti"), nodes), docs), "second_links")
 

@@ -135,9 +135,12 @@ def test_neighbours_by_descending_id(docs, nothing):
     assert fingerprints.compare_neighbours(nothing).count() == 0
 
 
-def test_near_duplicates_against_all_pairs(spark, nothing):
+@pytest.mark.parametrize("hot", [ngram_join.HOT, 3])
+def test_near_duplicates_against_all_pairs(spark, nothing, hot):
+    """Also with n-grams whose sets are dealt over several tasks, and texts from one template."""
     base = _text(0, 100).split()
     texts = [*TEXTS, *(" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 100, 9)), " ".join(base[:-8]), "ONE two\nthree"]
+    texts += [" ".join([*base[::-1][:n], f"own{i}", *base[::-1][n : 2 * n]]) for n in (17, 25) for i in range(12)]  # too different, and alike
     sets = []
     for t in texts:
         words = (t or "").encode().lower().split()
@@ -148,11 +151,19 @@ def test_near_duplicates_against_all_pairs(spark, nothing):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(frame).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(frame, hot).collect()}
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_texts_from_one_template_are_not_paired(spark):
+    """Sets of 31 n-grams can share at most 26 from the sixth on, which is too few; from the first on, all can be alike."""
+    columns = "gram long, node long, size long, place long, root long"
+    late, early = ([(gram, node, 31, place, node) for node in range(50)] for gram, place in ((1, 5), (2, 0)))
+    assert ngram_join.between_groups(spark.createDataFrame(late, columns)).count() == 0
+    assert ngram_join.between_groups(spark.createDataFrame(early, columns)).count() == 50 * 49 / 2
+
+
 def test_rows_without_an_id_link_others(spark):
     base = _text(0, 100).split()
     first, between, last = (" ".join(f"new{i}" if i in changed else w for i, w in enumerate(base)) for changed in ((), (20, 40), (20, 40, 60, 80)))
