@@ -87,6 +87,7 @@ class _Document:
     doc_id: int | None
     text: str
     hashes: np.ndarray
+    positions: np.ndarray
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     edited copy the last third of the characters is replaced by the first
     as many of the next document. Returns ``doc_id``, ``n_chars``,
     ``edited_sha256``, the fingerprints as hexadecimal text, eight digits a
-    hash, and the two likenesses.
+    hash, the two likenesses, and for each hash of the document's own
+    fingerprint the character where its gram starts (``positions``).
 
     The table is cut into runs of ids; the first document of a run is also
     sent to the run before it. Runs are read as streams, two texts at a time.
@@ -111,17 +113,17 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     last = max(len(heads) - 1, 0)
     own = run_of(heads)(key) - 1
     # A head's copy goes to the run before it; that of the first document to the last run.
-    before = F.when(F.array_contains(F.lit(heads.tolist()), key), F.when(own == 0, last).otherwise(own - 1)) if len(heads) else F.lit(None).cast("int")
+    before = F.when(F.get(F.lit(heads.tolist()), own) == key, F.when(own == 0, last).otherwise(own - 1)) if len(heads) else F.lit(None).cast("int")
     sent = F.array_compact(F.array(F.struct(own.alias("run"), F.lit(False).alias("copy")), F.when(before.isNotNull(), F.struct(before.alias("run"), F.lit(True).alias("copy")))))
     dealt = (
         ids_and_texts(docs)
         .withColumn("sent", F.explode(sent))
         .select("doc_id", "text", "sent.run", "sent.copy")
-        .repartition(runs, "run")
+        .repartitionById(runs, "run")
         .sortWithinPartitions("run", "copy", F.desc_nulls_last("doc_id"), "text")
     )
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    names, kinds = [c.split()[0] for c in schema.split(", ")], [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, positions array<long>"
+    names, kinds = [c.split()[0] for c in schema.split(", ")], [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.int64())]
 
     def compared(doc: _Document, following: _Document) -> tuple:
         third = len(doc.text) // 3
@@ -129,14 +131,14 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
         hashes = winnow(edited)[0]
         digest = hashlib.sha256(edited.encode()).hexdigest()
         shown = (h.astype(">u4").tobytes().hex() for h in (doc.hashes, hashes))
-        return (doc.doc_id, len(doc.text), digest, *shown, likeness(doc.hashes, hashes), likeness(doc.hashes, following.hashes))
+        return (doc.doc_id, len(doc.text), digest, *shown, likeness(doc.hashes, hashes), likeness(doc.hashes, following.hashes), doc.positions)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for batch in by_bytes(batches):
             rows = []
             for doc_id, text, run, copy in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "run", "copy"))):
-                doc = _Document(run, doc_id, text, winnow(text)[0])
+                doc = _Document(run, doc_id, text, *winnow(text))
                 if waiting and waiting.run == run:
                     rows.append(compared(waiting, doc))
                 waiting = None if copy else doc

@@ -131,6 +131,10 @@ def test_neighbours_by_descending_id(docs, nothing):
     for row, own, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
         third = len(own) // 3
         assert row.edited_sha256 == hashlib.sha256((own[: len(own) - third] + following[:third]).encode()).hexdigest()
+        (hashes, places), *others = (fingerprints.winnow(t) for t in (own, own[: len(own) - third] + following[:third], following))
+        assert (row.n_chars, row.fingerprint, row.positions) == (len(own), "".join(f"{h:08x}" for h in hashes), places.tolist())
+        near = [len({*hashes} & {*o}) / len({*hashes} | {*o}) if len(hashes) or len(o) else 1 for o, _ in others]
+        assert [row.near_edited, row.near_next] == near
     assert {r.doc_id: r.fingerprint for r in rows}[5] == {r.doc_id: r.fingerprint for r in rows}[6]
     assert fingerprints.compare_neighbours(nothing).count() == 0
 
