@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 
 from opsight.llm.components import connected_components
 from opsight.llm.texts import by_bytes, ids_and_texts, read_documents, run_count
-from opsight.session import run_dir
+from opsight.session import run_dir, shuffles_dropped_after_use
 
 WORDS = 5
 LIKENESS = 80  # per cent
@@ -272,16 +272,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.repartition(runs, "a", "salt").sortWithinPartitions("a", "salt", F.asc_nulls_first("b")).mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, hot: int = HOT) -> DataFrame:
-    """For every document its ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
-
-    Two documents link when their sets of five-word n-grams have a Jaccard
-    likeness of at least 0.8. Null and blank texts have no n-grams and link
-    with nothing. Repeated rows link like any copies. A row without
-    ``doc_id`` links too but lends its component no id. ``hot`` is the
-    number of sets with one n-gram from which several tasks share them; it
-    doesn't change the result.
-    """
+def _members_and_roots(docs: DataFrame, hot: int) -> tuple[DataFrame, DataFrame]:
+    """The set of every document, and for every set that is not the smallest of its group that one; both stored."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near_duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -298,7 +290,7 @@ def near_duplicates(docs: DataFrame, hot: int = HOT) -> DataFrame:
     shared = stored(with_hubs(prefixes(docs, rarity, hot)), "prefixes")
     hubs = shared.filter("deals > 1 and node = hub").select("gram", "node", "size", "place", F.lit(1).cast("long").alias("deals"))
     to_hubs = shared.unionByName(with_hubs(hubs)).filter("node <> hub").filter(_possible(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    first = stored(_verified(_alike_parts(to_hubs, nodes), docs), "first_links")
+    first = stored(_verified(stored(_alike_parts(to_hubs, nodes), "first_pairs"), docs), "first_links")
     groups = connected_components(first, f"{folder}/first_groups")
 
     grouped = shared.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -307,10 +299,25 @@ def near_duplicates(docs: DataFrame, hot: int = HOT) -> DataFrame:
     apart = grouped.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), open_ended.alias("open")).filter("least <> most and open").select("gram")
     between = between_groups(stored(grouped.join(apart, "gram"), "apart"))
     tried = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = stored(_verified(_alike_parts(between.join(tried, ["a", "b"], "left_anti"), nodes), docs), "second_links")
+    untried = stored(_alike_parts(between.join(tried, ["a", "b"], "left_anti"), nodes), "second_pairs")
+    second = stored(_verified(untried, docs), "second_links")
 
     links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(second)
-    roots = connected_components(links, f"{folder}/groups")
+    return members, connected_components(links, f"{folder}/groups")
+
+
+def near_duplicates(docs: DataFrame, hot: int = HOT) -> DataFrame:
+    """For every document its ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
+
+    Two documents link when their sets of five-word n-grams have a Jaccard
+    likeness of at least 0.8. Null and blank texts have no n-grams and link
+    with nothing. Repeated rows link like any copies. A row without
+    ``doc_id`` links too but lends its component no id. ``hot`` is the
+    number of sets with one n-gram from which several tasks share them; it
+    doesn't change the result.
+    """
+    with shuffles_dropped_after_use(docs.sparkSession):
+        members, roots = _members_and_roots(docs, hot)
     placed = members.join(roots, "node", "left").withColumn("root", F.when(F.col("size") > 0, F.coalesce("root", "node")))
     smallest = placed.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "root", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_dropped_after_use(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of every query run meanwhile as soon as that query ends.
+
+    Otherwise they stay until the driver's garbage collector finds them. For
+    jobs of many steps that each store their result.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

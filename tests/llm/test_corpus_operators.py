@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -176,6 +177,24 @@ def test_rows_without_an_id_link_others(spark):
     assert got == {(5, 5): 1, (None, 5): 2, (7, 5): 1, (8, 8): 1}
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    """Each step's are deleted when it ends, without waiting for garbage collection; later queries keep the session's settings."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if os.path.basename(f).startswith("shuffle_")}
+
+    before, value = shuffle_files(), spark.conf.get(setting)
+    texts = [_text(0, 100), _text(0, 99), _text(1, 100), _text(1, 99) + " end"]
+    ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2))
+    end = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(setting) == value
+
+
 def test_components_of_a_long_path(spark, scratch):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 90), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components.connected_components(links, f"{scratch}/c").collect()} == {i: 0 for i in range(1, 51)} | {100: 90}
