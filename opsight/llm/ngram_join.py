@@ -29,7 +29,8 @@ from opsight.session import run_dir, shuffles_dropped_after_use
 
 WORDS = 5
 LIKENESS = 80  # per cent
-_RARITY_BITS = 17  # n-grams are counted in 2 ** 17 slots by hash; the counts only order them
+_RARITY_BITS = 20  # n-grams are counted in 2 ** 20 slots by hash; the counts only order them
+_BLOCK = 1 << 14  # slots whose counts are kept together
 _PARTS = 32
 _BATCH = 1 << 20  # bytes of text hashed at once
 HOT = 20_000  # sets with an n-gram that one task looks after
@@ -104,23 +105,42 @@ def describe(docs: DataFrame) -> DataFrame:
 
     ``doc_id``, ``node`` (equal for equal sets), ``size`` and ``parts`` (how
     many n-grams fall into each of 32 ranges of hashes) describe a document.
-    ``slot`` and ``times`` count the n-grams of one task and are null there.
+    ``block`` and ``times`` count the n-grams of one task, for so many slots
+    of hashes together, and are null there.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, slots = ["doc_id", "node", "size", "parts", "slot", "times"], np.zeros(1 << _RARITY_BITS, np.int64)
+        names, slots = ["doc_id", "node", "size", "parts", "block", "times"], np.zeros(1 << _RARITY_BITS, np.int64)
         for batch in by_bytes(batches, _BATCH):
             sets = shingles(batch.column("text"))
             slots += np.bincount(_rarity_slot(np.concatenate(sets)), minlength=len(slots))
             parts = [np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=_PARTS).astype("<u4").tobytes() for g in sets]
-            none = pa.nulls(len(sets), pa.int64())
+            none = [pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())]
             columns = [pa.array([_node(g) for g in sets]), pa.array([len(g) for g in sets], pa.int64()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, none, none], names)
-        seen = np.flatnonzero(slots)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *none], names)
+        blocks = slots.astype("<u4").reshape(-1, _BLOCK)
+        seen = np.flatnonzero(blocks.any(axis=1))
         none = pa.nulls(len(seen), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array(slots[seen])], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(seen), pa.binary()), pa.array(seen), pa.array([b.tobytes() for b in blocks[seen]], pa.binary())], names)
 
-    return ids_and_texts(docs).mapInArrow(rows, "doc_id long, node long, size long, parts binary, slot long, times long")
+    return ids_and_texts(docs).mapInArrow(rows, "doc_id long, node long, size long, parts binary, block long, times binary")
+
+
+def rarities(described: DataFrame) -> np.ndarray:
+    """How many n-grams of all documents fall into each slot."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, times in zip(batch.column("block").to_pylist(), batch.column("times")):
+                sums[block] = sums.get(block, 0) + np.frombuffer(times.as_buffer(), "<u4").astype("<i8")
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([t.tobytes() for t in sums.values()], pa.binary())], ["block", "times"])
+
+    counts = described.filter("block is not null").select("block", "times").repartition(run_count(described.sparkSession), "block")
+    rarity = np.zeros(((1 << _RARITY_BITS) // _BLOCK, _BLOCK), np.int64)
+    for block, times in counts.mapInArrow(add, "block long, times binary").collect():  # 8 MB at most
+        rarity[block] = np.frombuffer(times, "<i8")
+    return rarity.reshape(-1)
 
 
 def prefixes(docs: DataFrame, rarity: np.ndarray, hot: int = HOT) -> DataFrame:
@@ -130,16 +150,16 @@ def prefixes(docs: DataFrame, rarity: np.ndarray, hot: int = HOT) -> DataFrame:
     usual for its slot: its group is then dealt over so many tasks, about
     ``hot`` sets to each.
     """
-    deals = 1 + np.maximum(rarity - 2 * int(np.median(rarity)), 0) // hot
-    shared = docs.sparkSession.sparkContext.broadcast((rarity, deals))
+    usual = int(np.median(rarity))
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, deals = shared.value
+        rarity = shared.value
         for batch in by_bytes(batches, _BATCH):
             sets = [g for g in shingles(batch.column("text")) if len(g)]
             first = [g[np.argsort(rarity[_rarity_slot(g)], kind="stable")[: len(g) - -(-len(g) * LIKENESS // 100) + 1]] for g in sets]
             columns = [pa.array([_node(g) for g in sets], pa.int64()), pa.array([len(g) for g in sets], pa.int64())]
-            lists = [_lists(first, np.int64), _lists([deals[_rarity_slot(f)] for f in first], np.int64)]
+            lists = [_lists(first, np.int64), _lists([1 + np.maximum(rarity[_rarity_slot(f)] - 2 * usual, 0) // hot for f in first], np.int64)]
             yield pa.RecordBatch.from_arrays([*columns, *lists], ["node", "size", "grams", "deals"])
 
     found = ids_and_texts(docs).mapInArrow(rows, "node long, size long, grams array<long>, deals array<long>")
@@ -281,13 +301,10 @@ def _members_and_roots(docs: DataFrame, hot: int) -> tuple[DataFrame, DataFrame]
         return spark.read.parquet(f"{folder}/{name}")
 
     described = stored(describe(docs), "documents")
-    rarity = np.zeros(1 << _RARITY_BITS, np.int64)
-    for slot, times in described.filter("slot is not null").groupBy("slot").agg(F.sum("times")).collect():  # at most 2 ** 17 rows
-        rarity[slot] = times
-    members = described.filter("slot is null").select("doc_id", "node", "size", "parts")
+    members = described.filter("block is null").select("doc_id", "node", "size", "parts")
     nodes = members.filter("size > 0").groupBy("node").agg(F.coalesce(F.min("doc_id"), "node").alias("doc"), F.first("size").alias("size"), F.first("parts").alias("parts"))
 
-    shared = stored(with_hubs(prefixes(docs, rarity, hot)), "prefixes")
+    shared = stored(with_hubs(prefixes(docs, rarities(described), hot)), "prefixes")
     hubs = shared.filter("deals > 1 and node = hub").select("gram", "node", "size", "place", F.lit(1).cast("long").alias("deals"))
     to_hubs = shared.unionByName(with_hubs(hubs)).filter("node <> hub").filter(_possible(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     first = stored(_verified(stored(_alike_parts(to_hubs, nodes), "first_pairs"), docs), "first_links")

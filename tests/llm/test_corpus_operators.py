@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opsight.llm import components, fingerprints, line_dedup, ngram_join, packing, pieces, quality_model, quality_rules, token_counts, token_files, warc
@@ -177,6 +178,15 @@ def test_rows_without_an_id_link_others(spark):
     assert got == {(5, 5): 1, (None, 5): 2, (7, 5): 1, (8, 8): 1}
 
 
+def test_ngrams_are_counted_finely(spark, docs, nothing):
+    """Over all tasks, and in so many slots that an n-gram of 25 texts stands out among a hundred million others."""
+    grams = np.concatenate(ngram_join.shingles(pa.array([t or "" for t in TEXTS])))
+    found = ngram_join.rarities(ngram_join.describe(docs))
+    assert 25 > 2 * (1e8 / len(found)) ** 0.5
+    assert (found == np.bincount((grams >> np.uint64(65 - len(found).bit_length())).astype(np.int64), minlength=len(found))).all()
+    assert not ngram_join.rarities(ngram_join.describe(nothing)).any()
+
+
 def test_near_duplicates_leave_no_shuffle_files(spark):
     """Each step's are deleted when it ends, without waiting for garbage collection; later queries keep the session's settings."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
