@@ -33,6 +33,8 @@ _RARITY_BITS = 20  # n-grams are counted in 2 ** 20 slots by hash; the counts on
 _BLOCK = 1 << 14  # slots whose counts are kept together
 _PARTS = 32
 _BATCH = 1 << 20  # bytes of text hashed at once
+_KEY_BITS = 25  # keys are marked in 2 ** 25 slots by hash, 4 MB
+_KEY_BLOCK = 1 << 15  # slots in one bitmap of Spark
 HOT = 20_000  # sets with an n-gram that one task looks after
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WORDS)], np.uint64)
 
@@ -261,6 +263,27 @@ def _texts_by_key(docs: DataFrame) -> DataFrame:
     return texts.filter("doc_id is not null").select(F.col("doc_id").alias("key"), "text").unionByName(without)
 
 
+def sift_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with a ``key`` (bigint) that ``keys`` has, and few others.
+
+    A join still has to drop those others. But most texts that it would drop
+    are gone before it, and need not be shuffled for it.
+    """
+    slot = F.pmod(F.xxhash64("key"), F.lit(1 << _KEY_BITS))
+    marked = keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / _KEY_BLOCK).alias("block")).agg(F.bitmap_construct_agg(F.col("slot") % _KEY_BLOCK).alias("bits"))
+    marks = np.zeros(((1 << _KEY_BITS) // _KEY_BLOCK, _KEY_BLOCK // 8), np.uint8)
+    for block, bits in marked.collect():  # 4 MB at most
+        marks[block] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+
+    @pandas_udf("boolean")
+    def is_marked(slots: pd.Series) -> pd.Series:
+        slots = slots.to_numpy(np.int64)
+        return pd.Series((shared.value[slots >> 3] >> (slots & 7) & 1).astype(bool))
+
+    return texts.filter(is_marked(slot))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are alike enough.
 
@@ -273,7 +296,8 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("tasks"))
     salted = salted.join(sizes, "a").withColumn("salt", F.pmod("salt", F.least("tasks", F.lit(runs))))
     wanted = salted.select(F.col("doc_a").alias("doc"), "a", "salt", F.lit(None).cast("long").alias("b")).distinct().unionByName(salted.select(F.col("doc_b").alias("doc"), "a", "salt", "b"))
-    texts = _texts_by_key(docs).join(wanted, F.col("key") == F.col("doc")).select("a", "salt", "b", "text")
+    compared = sift_texts(_texts_by_key(docs), pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("key")))
+    texts = compared.join(wanted, F.col("key") == F.col("doc")).select("a", "salt", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, left = None, None

@@ -187,6 +187,15 @@ def test_ngrams_are_counted_finely(spark, docs, nothing):
     assert not ngram_join.rarities(ngram_join.describe(nothing)).any()
 
 
+def test_few_texts_but_those_to_compare_are_shuffled(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id as key", "string(id) as text")
+    wanted = {-5000, -77, 0, 1, 4999}
+    keys = spark.createDataFrame([(k,) for k in [*wanted, 1, 10**12]], "key long")
+    got = [(r.key, r.text) for r in ngram_join.sift_texts(texts, keys).collect()]
+    assert {(k, str(k)) for k in wanted} <= set(got) and len(got) < 20
+    assert ngram_join.sift_texts(texts, keys.limit(0)).count() == 0
+
+
 def test_near_duplicates_leave_no_shuffle_files(spark):
     """Each step's are deleted when it ends, without waiting for garbage collection; later queries keep the session's settings."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
