Posts table (post_ingest): cache each batch once and pick first deliveries once

Symptom: post_ingest cached every batch twice, once as parsed lines with their raw text and once as posts, and read the caches several times; on an existing table it also ranked the new posts twice.
Evidence: 259,000 posts: plan with 5 cached scans, 2 windows, 4 exchanges. 2.1 million lines in local mode, one batch: 1563 MB cached, 3126 MB read, 12 stages; four batches: 1706 MB shuffled, 54 stages.
Fix: stored and new posts are ranked together in one step, a new table is written without a pass to list its partitions, and raw text is cached only for quarantined lines. The upsert no longer caches its input; attendance_stream now does so itself.
Effect: at 1 GB of input CPU 357 -> 270 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.77 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 151 -> 185 MB; at 6 GB of input CPU 1194 -> 1000 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 28.74 -> 10.62 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 337 -> 282 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 1.77 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 151 -> 185 MB.

@@ -189,7 +189,7 @@ def upsert_partitions(
     keys: Sequence[str],
     partition_col: str,
     staging: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace rows of ``table`` by key with ``updates``, rewriting only touched partitions.
 
@@ -198,31 +198,30 @@ def upsert_partitions(
     partition overwrite. ``staging`` must be unique to the micro-batch: if
     a retry finds it committed, the swap is redone from it rather than from
     a table the failed attempt may have half replaced. Running the same
-    update twice therefore gives the same table. ``merge`` combines stored
-    rows and updates in another way than replacing by key.
+    update twice therefore gives the same table. ``keep`` picks the rows to
+    keep from stored rows and updates together, instead of replacing by key;
+    the updates may then hold a key several times. ``updates`` is read more
+    than once, so the caller caches what is costly to compute.
     """
     if not committed(spark, staging):
-        updates = updates.persist()
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]  # one row per partition value
-        if not touched:
-            updates.unpersist()
-            return
         if not path_exists(spark, table):
             # The folder may be left from an interrupted attempt, so it may exist without data.
-            first = updates.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = keep(updates) if keep else updates
+            first = rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             first.partitionBy(partition_col).parquet(table)
-            updates.unpersist()
+            return
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]  # one row per partition value
+        if not touched:
             return
         current = spark.read.parquet(table).filter(F.col(partition_col).isin(touched))
-        if merge:
-            merged = merge(current, updates.select(*current.columns))
+        if keep:
+            merged = keep(current.unionByName(updates.select(*current.columns)))
         else:
             kept = current.join(updates.select(*keys), list(keys), "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
         # Rebalancing by partition value writes few files per touched partition
         # and splits a partition that holds a large share of the rows.
         merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        updates.unpersist()
     columns = spark.read.parquet(table).columns
     (
         spark.read.parquet(staging)

@@ -49,8 +49,9 @@ def run_attendance_stream(
     agg = first_in_last_out(days, ["entrydate", "emp_id"]).withColumnRenamed("emp_id", "empid")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = complete_days(batch)
+        rows = complete_days(batch).persist()  # the upsert reads them more than once
         upsert_partitions(batch.sparkSession, rows, table, ["entrydate", "empid"], "entrydate", f"{checkpoint}/staging/{batch_id}")
+        rows.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(handle)
     return run(writer, checkpoint, trigger_seconds, state_partitions, state_provider)

@@ -236,11 +236,11 @@ def run_post_ingest(
     first = first_batch(lines.sparkSession, checkpoint, quarantine)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_posts(batch).persist()
-        fresh = first_deliveries(typed_posts(parsed)).withColumn(RANGE_COL, F.floor(F.col("post_id") / range_width).cast("int"))
+        # Both outputs read the parsed lines. The raw text is cached only for the lines that go to quarantine.
+        parsed = parse_posts(batch).withColumn("json", F.when(~F.col("is_post"), F.col("json"))).drop("is_object", "created_at_raw").persist()
+        posts = typed_posts(parsed).withColumn(RANGE_COL, F.floor(F.col("post_id") / range_width).cast("int"))
         upsert_partitions(
-            batch.sparkSession, fresh, table, ["post_id"], RANGE_COL, f"{checkpoint}/staging/{batch_id}",
-            merge=lambda stored, new: first_deliveries(stored.unionByName(new)),
+            batch.sparkSession, posts, table, ["post_id"], RANGE_COL, f"{checkpoint}/staging/{batch_id}", keep=first_deliveries
         )
         write_batch(not_stored(malformed(parsed), quarantine, first), quarantine, first + batch_id)
         parsed.unpersist()

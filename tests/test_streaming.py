@@ -1,8 +1,10 @@
 """Streams replayed over several files and micro-batches, stopped and restarted, equal the batch results."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from opsight.plans import attendance as A
 from opsight.plans import logs as L
@@ -99,6 +101,29 @@ def test_post_ingest_stream_keeps_first_delivery(spark, sf001, scratch):
     assert rows(read_batches(spark, quarantine), "line_id") == rows(P.malformed(P.parse_posts(lines)), "line_id")
 
 
+def test_post_ingest_caches_and_ranks_each_batch_once(spark, scratch, monkeypatch):
+    """Lines made up for the test: bad lines alone, then posts sent twice or with empty fields, then an earlier delivery."""
+    at = lambda minute: dt.datetime(2024, 3, 1, 12, minute)
+    batches = [
+        [(1, at(1), "no post"), (2, None, None), (3, at(1), '{"id":"x"}')],
+        [(4, at(5), '{"id":7,"text":"late"}'), (5, at(5), '{"id":7,"text":"later"}'), (6, None, '{"id":8}'), (7, at(5), '{"id":-9,"lang":null}'), (8, at(5), "{")],
+        [(9, at(2), '{"id":7,"text":"first"}'), (10, at(6), '{"id":8,"text":"a"}'), (11, at(6), '{"id":10}'), (11, at(6), '{"id":10}')],
+    ]
+    cached, ranked = [], []
+    persist, rank = DataFrame.persist, SP.first_deliveries
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    monkeypatch.setattr(SP, "first_deliveries", lambda df: ranked.append(df) or rank(df))
+    schema = "line_id long, received_at timestamp, json string"
+    for lines in batches:
+        spark.createDataFrame(lines, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        SP.run_post_ingest(stream_parquet(spark, f"{scratch}/landing", schema), f"{scratch}/posts", f"{scratch}/bad", f"{scratch}/ck", trigger_seconds=None)
+    assert (len(cached), len(ranked)) == (3, 3)
+    got = read_batches(spark, f"{scratch}/posts", SP.POSTS_SCHEMA)
+    assert rows(got, "post_id", "line_id", "text") == [(-9, 7, None), (7, 9, "first"), (8, 6, None), (10, 11, None)]
+    bad = read_batches(spark, f"{scratch}/bad")
+    assert rows(bad, "line_id", "received_at", "json") == [(1, at(1), "no post"), (2, None, None), (3, at(1), '{"id":"x"}'), (8, at(5), "{")]
+
+
 def test_log_search_stream_equals_batch(spark, sf001, scratch):
     lines = read_table(spark, sf001, "log_lines")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
@@ -133,8 +158,6 @@ def test_hashtag_ingest_table_exactly_once(spark, sf001, scratch):
 
 
 def test_upsert_is_idempotent_and_reuses_committed_staging(spark, scratch):
-    import datetime as dt
-
     from opsight.sinks.streams import upsert_partitions
 
     table = f"{scratch}/t"
